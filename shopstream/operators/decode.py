@@ -30,10 +30,11 @@ from shopstream.schema import JSON_NAMES, MAX_STRING_LENGTH, STRING_FIELDS, TRAN
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
-# Accepted text shapes of transactionDate.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-PLAIN_DATE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-BARE_DATE = r"^\d{4}-\d{2}-\d{2}$"
+# Accepted text shapes of transactionDate: a bare date, optionally followed
+# by an ISO time (optional seconds, fraction and zone) or by a plain
+# " HH:mm:ss" time; or epoch milliseconds.
+READABLE_DATE = (r"^\d{4}-\d{2}-\d{2}"
+                 r"(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?| \d{2}:\d{2}:\d{2})?$")
 EPOCH_MILLIS = r"^-?\d{1,15}$"
 # Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z,
 # the range Spark timestamps format and compare without overflow.
@@ -48,14 +49,15 @@ def _raw(fields: Column, name: str) -> Column:
 
 
 def parse_event_time(raw: Column) -> Column:
-    """Timestamp of a raw ``transactionDate`` text; null when unreadable."""
-    millis = raw.try_cast("bigint")
-    from_millis = F.when(
-        millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
-    readable = raw.rlike(ISO_DATE_TIME) | raw.rlike(PLAIN_DATE_TIME) | raw.rlike(BARE_DATE)
-    parsed = (F.when(raw.rlike(EPOCH_MILLIS), from_millis)
-              .when(readable, F.try_to_timestamp(raw)))
-    return F.date_trunc("millisecond", parsed).cast("timestamp")
+    """Timestamp of a raw ``transactionDate`` text; null when unreadable.
+
+    Each conversion only sees text whose shape it accepts (others get null),
+    so no conversion fails and throws per row.
+    """
+    millis = F.when(raw.rlike(EPOCH_MILLIS), raw).cast("bigint")
+    from_millis = F.timestamp_millis(F.when(millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis))
+    from_text = F.try_to_timestamp(F.when(raw.rlike(READABLE_DATE), raw))
+    return F.date_trunc("millisecond", F.coalesce(from_millis, from_text)).cast("timestamp")
 
 
 def _finite_amount(raw: Column) -> tuple[Column, Column]:
@@ -95,8 +97,8 @@ def parse_transaction_fields(fields: Column) -> tuple[dict[str, Column], list[tu
             columns[column] = value
             numeric_checks.append((raw[json_name].isNotNull() & value.isNull(),
                                    f"bad {json_name}"))
-    unknown = F.size(F.array_except(
-        F.map_keys(fields), F.array(*[F.lit(n) for n in JSON_NAMES]))) > 0
+    known = sum(F.map_contains_key(fields, F.lit(n)).cast("int") for n in JSON_NAMES)
+    unknown = F.size(fields) > known
     too_long = F.greatest(*[F.coalesce(F.length(raw[j]), F.lit(0))
                             for j, _ in STRING_FIELDS]) > MAX_STRING_LENGTH
     checks = [
@@ -108,6 +110,18 @@ def parse_transaction_fields(fields: Column) -> tuple[dict[str, Column], list[tu
     return columns, checks
 
 
+def parse_once(df: DataFrame, json_col: str, alias: str) -> DataFrame:
+    """Add ``alias``: the JSON text in ``json_col`` parsed once into a map of
+    raw field texts.
+
+    The map comes out of a one-element ``explode``.  A filter on columns
+    derived from it then stays above the generator instead of being pushed
+    below it, where Catalyst would inline the parse into every reference.
+    """
+    return df.select("*", F.explode(F.array(
+        F.from_json(F.col(json_col), "map<string,string>"))).alias(alias))
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Decode every message and say whether it is accepted, skipped or rejected.
 
@@ -115,24 +129,25 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Output: the twelve transaction columns, partition, offset, message_ts,
     value_text, status and reason (null unless rejected).
     """
-    parsed = messages.select(
-        "partition", "offset", "message_ts", "value_text",
-        F.from_json("value_text", "map<string,string>").alias("_fields"))
+    parsed = parse_once(messages.select("partition", "offset", "message_ts", "value_text"),
+                        "value_text", "_fields")
     columns, checks = parse_transaction_fields(F.col("_fields"))
+    is_null_literal = F.col("value_text").rlike(r"^\s*null\s*$")
     reason = (F.when(F.col("value_text").isNull(), F.lit("null payload"))
-              .when(F.col("value_text").rlike(r"^\s*null\s*$"), F.lit(None))
+              .when(is_null_literal, F.lit(None))
               .when(F.col("_fields").isNull(), F.lit("not a JSON object")))
     for condition, text in checks:
         reason = reason.when(condition, F.lit(text))
-    status = (F.when(F.col("value_text").isNotNull()
-                     & F.col("value_text").rlike(r"^\s*null\s*$"), F.lit(SKIPPED))
-              .when(F.col("_reason").isNull(), F.lit(ACCEPTED))
+    status = (F.when(F.col("value_text").isNotNull() & is_null_literal, F.lit(SKIPPED))
+              .when(F.col("reason").isNull(), F.lit(ACCEPTED))
               .otherwise(F.lit(REJECTED)))
-    with_reason = parsed.select(
-        "*", *[c.alias(name) for name, c in columns.items()], reason.alias("_reason"))
-    return with_reason.select(
-        *columns.keys(), "partition", "offset", "message_ts", "value_text",
-        status.alias("status"), F.col("_reason").alias("reason"))
+    # The failed check is computed once per row (a second one-element
+    # explode keeps it from being re-inlined into the status filter).
+    checked = parsed.select("*", F.explode(F.array(reason.cast("string"))).alias("reason"))
+    return checked.select(
+        *[c.alias(name) for name, c in columns.items()],
+        "partition", "offset", "message_ts", "value_text",
+        status.alias("status"), "reason")
 
 
 def accepted_transactions(classified: DataFrame) -> DataFrame:

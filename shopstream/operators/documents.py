@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.codec import document_json
 from shopstream.functions.dates import iso_second_text, readable_date_text
 from shopstream.functions.money import cents, to_money
-from shopstream.operators.decode import parse_transaction_fields
+from shopstream.operators.decode import parse_once, parse_transaction_fields
 from shopstream.schema import COLUMNS, JSON_NAMES
 
 DATE_FIELD = "transactionDate"
@@ -37,7 +37,7 @@ def documents_to_transactions(docs: DataFrame) -> DataFrame:
     fields and passing the message checks, with ``transactionDate`` as epoch
     milliseconds or null; other documents are left out.
     """
-    parsed = docs.select("doc_id", F.from_json("source", "map<string,string>").alias("_f"))
+    parsed = parse_once(docs.select("doc_id", "source"), "source", "_f")
     columns, checks = parse_transaction_fields(F.col("_f"))
     raw_date = F.try_element_at(F.col("_f"), F.lit(DATE_FIELD))
     all_fields = F.size(F.array_except(F.array(*[F.lit(n) for n in JSON_NAMES]),
@@ -45,7 +45,8 @@ def documents_to_transactions(docs: DataFrame) -> DataFrame:
     ok = F.col("_f").isNotNull() & all_fields & (raw_date.isNull() | raw_date.rlike(r"^-?\d+$"))
     for condition, _ in checks:
         ok = ok & ~F.coalesce(condition, F.lit(False))
-    return parsed.where(ok).select("doc_id", *[columns[c].alias(c) for c in COLUMNS])
+    checked = parsed.select("*", F.explode(F.array(ok)).alias("_ok"))
+    return checked.where(F.col("_ok")).select("doc_id", *[columns[c].alias(c) for c in COLUMNS])
 
 
 def document_schema(docs: DataFrame) -> DataFrame:

@@ -14,10 +14,25 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Largest generated method HotSpot still compiles to native code.  Plans whose
+# fused whole-stage method is larger run without whole-stage fusion instead
+# of running interpreted (the message checks generate such a method).
+JIT_METHOD_LIMIT = "8000"
+_SPARK_DEFAULT_METHOD_LIMIT = "65535"
+
+
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (dates, months and parsing rely on it)."""
+    """Prepare the session for the jobs.
+
+    Pins the time zone to UTC (dates, months and parsing rely on it) and,
+    unless configured otherwise, keeps generated methods small enough for
+    the JIT compiler.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    limit = spark.conf.get("spark.sql.codegen.hugeMethodLimit", _SPARK_DEFAULT_METHOD_LIMIT)
+    if limit == _SPARK_DEFAULT_METHOD_LIMIT:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", JIT_METHOD_LIMIT)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
