@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shopstream.operators.decode import ACCEPTED, REJECTED, SKIPPED
 
-# Relative standard deviation of the distinct-customer sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Size of the distinct-customer sketch: a Theta sketch keeps up to 2^14 hashes,
+# so days with fewer customers are counted exactly and larger ones with
+# about 0.8% relative standard error.
+DISTINCT_SKETCH_LG_ENTRIES = 14
 # Accuracy of the quantile sketch: rank error about n / accuracy.
 QUANTILE_ACCURACY = 1000
 # Two totals within this much of each other agree.
@@ -44,11 +46,17 @@ def lateness_quantiles(tx: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9,
                       *[F.col("_q")[i].alias(n) for i, n in enumerate(named)], "max_delay")
 
 
-def approx_distinct_customers(tx: DataFrame, day: Column, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-null customer ids per day (HyperLogLog++)."""
+def approx_distinct_customers(tx: DataFrame, day: Column,
+                              lg_entries: int = DISTINCT_SKETCH_LG_ENTRIES) -> DataFrame:
+    """Estimated distinct non-null customer ids per day.
+
+    One Theta sketch per day, merged map-side, so memory per day is bounded
+    whatever the number of customers and a repeated message changes nothing.
+    """
     return (tx.groupBy(day.alias("transaction_date"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
-                 .alias("customers_estimate")))
+            .agg(F.theta_sketch_agg("customer_id", lg_entries).alias("_sketch"))
+            .select("transaction_date",
+                    F.theta_sketch_estimate("_sketch").cast("double").alias("customers_estimate")))
 
 
 def consumer_lag(messages: DataFrame, offsets: DataFrame, topic: str) -> DataFrame:
