@@ -99,23 +99,39 @@ def running_totals(tx: DataFrame, key_cols: list[Column], key_names: list[str],
     all earlier slices.  A key holding a third of all rows is thus spread over
     its slices instead of landing in one task.
 
+    Both windows and the join use the same non-nullable grouping columns
+    (the key's text and a null flag), so the rows are shuffled once, the
+    slice sums reuse that shuffle, and the join needs no further exchange.
+
     Returns partition, offset, the key columns and running_total.
     """
     slice_micros = slice_seconds * 1_000_000
+    key_types = tx.select(*[c.alias(n) for c, n in zip(key_cols, key_names)]).schema
+    group_cols, group_keys = [], []
+    for c, n in zip(key_cols, key_names):
+        group_cols += [F.coalesce(c.cast("string"), F.lit("")).alias(f"_key_{n}"),
+                       c.isNull().alias(f"_null_{n}")]
+        group_keys += [f"_key_{n}", f"_null_{n}"]
     rows = tx.select(
-        *[c.alias(n) for c, n in zip(key_cols, key_names)],
-        F.floor(F.unix_micros(F.col(order_cols[0]).cast("timestamp")) / slice_micros).alias("_slice"),
+        *group_cols,
+        F.coalesce(F.floor(F.unix_micros(F.col(order_cols[0]).cast("timestamp")) / slice_micros),
+                   F.lit(0)).alias("_slice"),
         cents("total_amount").alias("_amount"),
         *order_cols)
-    slice_keys = key_names + ["_slice"]
+    slice_keys = group_keys + ["_slice"]
     in_slice = Window.partitionBy(*slice_keys).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     within = rows.withColumn("_within", F.sum("_amount").over(in_slice))
-    earlier = Window.partitionBy(*key_names).orderBy("_slice").rowsBetween(
+    # A slice's sum is its last running value, taken from ``within`` so both
+    # branches share one shuffle of ``rows``.
+    slices = within.groupBy(*slice_keys).agg(
+        F.max_by("_within", F.struct(*order_cols)).alias("_slice_sum"))
+    earlier = Window.partitionBy(*group_keys).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
-    before = (rows.groupBy(*slice_keys).agg(F.sum("_amount").alias("_slice_sum"))
-              .select(*slice_keys,
-                      F.coalesce(F.sum("_slice_sum").over(earlier), F.lit(0)).alias("_before")))
+    before = slices.select(*slice_keys,
+                           F.coalesce(F.sum("_slice_sum").over(earlier), F.lit(0)).alias("_before"))
+    keys_out = [F.when(~F.col(f"_null_{f.name}"), F.col(f"_key_{f.name}").cast(f.dataType)).alias(f.name)
+                for f in key_types.fields]
     return (within.join(before, slice_keys)
-            .select("partition", "offset", *key_names,
+            .select("partition", "offset", *keys_out,
                     to_money(F.col("_before") + F.col("_within")).alias("running_total")))

@@ -8,10 +8,13 @@ load, and replaces exactly those buckets with dynamic partition overwrite;
 other buckets are not rewritten.  The bucket is a hash of the key, never a
 date, because a correction may move a row to another date.
 
-Before the rewrite the new rows are checkpointed into the session's
-checkpoint folder, which cuts their lineage from the files being replaced.
-An upsert is idempotent: repeating it, or resuming it after a failure during
-the rewrite, yields the same table, as long as one writer runs at a time.
+The load is checkpointed into the session's checkpoint folder first: it is
+used three times (touched buckets, keys to replace, new rows) and would
+otherwise be recomputed from its source each time.  Stored files of a
+touched bucket are replaced only when the write job commits, after every
+task has read them.  An upsert is idempotent: repeating it, or resuming it
+after a failure during the commit, yields the same table, as long as one
+writer runs at a time.
 """
 
 from __future__ import annotations
@@ -67,14 +70,14 @@ class KeyedTable:
 
         A key present in the load takes all the load's values, nulls included.
         """
-        load = self._conform(load).withColumn(BUCKET, self.bucket_of())
+        checkpoint_root(self.spark)
+        load = self._conform(load).withColumn(BUCKET, self.bucket_of()).checkpoint(eager=True)
+        # At most ``buckets`` numbers: safe to broadcast at any table size.
         touched = F.broadcast(load.select(BUCKET).distinct())
         stored = (self.spark.read.schema(self._stored_schema).parquet(self.path)
                   .join(touched, BUCKET))
         kept = stored.join(load.select(*self.keys, BUCKET), self.keys + [BUCKET], "left_anti")
-        merged = kept.unionByName(load)
-        checkpoint_root(self.spark)
-        self._write(merged.checkpoint(eager=True), mode="overwrite", dynamic=True)
+        self._write(kept.unionByName(load), mode="overwrite", dynamic=True)
 
     def _conform(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
