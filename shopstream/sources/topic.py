@@ -54,8 +54,17 @@ def messages_from_records(records: DataFrame, topic: str = TOPIC) -> DataFrame:
 def read_topic_table(spark: SparkSession, tables_dir: str, name: str = "tx_messages",
                      topic: str = TOPIC) -> DataFrame:
     """Every message of ``topic`` kept in ``<tables_dir>/<name>.parquet``,
-    from the earliest offset, as message columns."""
+    from the earliest offset, as message columns.
+
+    Decoding is CPU-heavy.  When the files give fewer input splits than the
+    cluster has cores (a small topic in a few large row groups), the records
+    are spread round-robin over all cores first; a large topic has far more
+    splits than cores and is decoded where it is read, with no shuffle.
+    """
     records = spark.read.schema(TOPIC_FILE_SCHEMA).parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        records = records.repartition(cores)
     return messages_from_records(records, topic)
 
 
