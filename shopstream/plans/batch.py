@@ -10,8 +10,9 @@ from shopstream.operators import documents as docs_ops
 from shopstream.operators import quality, sales
 from shopstream.operators.decode import accepted_transactions, classify_messages, rejected_messages as quarantine_rows
 from shopstream.operators.latest import latest_transactions as latest_rows, transaction_versions as version_audit
-from shopstream.schema import TOPIC
-from shopstream.session import ensure_utc
+from shopstream.schema import KEYED_TABLES, REJECTED_SCHEMA, TOPIC
+from shopstream.session import ensure_utc, run_folder
+from shopstream.sinks.keyed_table import KeyedTable
 from shopstream.sources.tables import read_table
 from shopstream.sources.topic import read_topic_table
 
@@ -47,8 +48,11 @@ def decode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine: every message that fails decoding, with the failed check."""
-    return quarantine_rows(classify_messages(messages(spark, tables_dir)))
+    """Quarantine: every message that fails decoding, with the failed check,
+    written to its own table and read back."""
+    path = f"{run_folder(spark, 'rejected_messages')}/rejected_messages"
+    quarantine_rows(classify_messages(messages(spark, tables_dir))).write.parquet(path)
+    return spark.read.schema(REJECTED_SCHEMA).parquet(path)
 
 
 def latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,14 +215,24 @@ def document_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs_ops.document_schema(documents(spark, tables_dir))
 
 
+def _write_index(spark: SparkSession, name: str, docs: DataFrame) -> DataFrame:
+    schema, keys = KEYED_TABLES["index_transactions"]
+    index = KeyedTable(spark, f"{run_folder(spark, name)}/{name}", schema, keys)
+    return index.create_if_absent(docs).read()
+
+
 def reindex_readable_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Index copy with transactionDate as readable text."""
-    return docs_ops.reindex_readable_date(documents(spark, tables_dir))
+    """Index copy ``transaction_part1`` with transactionDate as readable text,
+    written under the same ids and read back."""
+    return _write_index(spark, "transaction_part1",
+                        docs_ops.reindex_readable_date(documents(spark, tables_dir)))
 
 
 def reindex_iso_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Index copy with transactionDate as ISO text to the second."""
-    return docs_ops.reindex_iso_date(documents(spark, tables_dir))
+    """Index copy ``transaction_part2`` with transactionDate as ISO text to the
+    second, written under the same ids and read back."""
+    return _write_index(spark, "transaction_part2",
+                        docs_ops.reindex_iso_date(documents(spark, tables_dir)))
 
 
 def search_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

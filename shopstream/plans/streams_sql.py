@@ -5,7 +5,7 @@ with the table the batch query computes over the whole topic.
 """
 
 from shopstream.plans.batch_sql import (
-    CATEGORY_TOTALS_SQL, CUMULATIVE_CATEGORY_SALES_SQL, DECODE_TRANSACTIONS_SQL,
+    CATEGORY_TOTALS_SQL, REJECTED_MESSAGES_SQL, CUMULATIVE_CATEGORY_SALES_SQL, DECODE_TRANSACTIONS_SQL,
     RUNNING_CATEGORY_TOTALS_SQL, SALES_PER_DAY_SQL, SALES_PER_MONTH_OF_YEAR_SQL, SALES_PER_MONTH_SQL,
     UPSERT_TRANSACTIONS_SQL)
 
@@ -18,3 +18,4 @@ STREAM_MONTH_OF_YEAR_TOTALS_SQL = SALES_PER_MONTH_OF_YEAR_SQL
 STREAM_RUNNING_CATEGORY_TOTALS_SQL = RUNNING_CATEGORY_TOTALS_SQL
 STREAM_CUMULATIVE_CATEGORY_SALES_SQL = CUMULATIVE_CATEGORY_SALES_SQL
 RESTART_CATEGORY_TOTALS_STREAM_SQL = CATEGORY_TOTALS_SQL
+STREAM_QUARANTINE_SQL = REJECTED_MESSAGES_SQL
