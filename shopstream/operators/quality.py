@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions.money import cents, to_money
 from shopstream.operators.decode import ACCEPTED, REJECTED, SKIPPED
+from shopstream.schema import ARRIVAL_ORDER
 
 # Size of the distinct-customer sketch: a Theta sketch keeps up to 2^14 hashes,
 # so days with fewer customers are counted exactly and larger ones with
@@ -92,16 +94,27 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame, topic: str) -> DataFra
                     .otherwise(F.coalesce(F.col("behind"), F.lit(0))).cast("bigint").alias("lag")))
 
 
-def duplicate_sales_impact(stream_totals: DataFrame, dedup_totals: DataFrame) -> DataFrame:
-    """Per category: stream total (repeats counted), total counting each
-    transaction once, and the overcount between them."""
-    s = stream_totals.select("category", F.col("total_sales").alias("stream_total"))
-    d = dedup_totals.select("category", F.col("total_sales").alias("dedup_total"))
-    return (s.join(d, "category", "full")
-            .select("category",
-                    F.coalesce("stream_total", F.lit(0.0)).alias("stream_total"),
-                    F.coalesce("dedup_total", F.lit(0.0)).alias("dedup_total"))
-            .withColumn("overcount", F.col("stream_total") - F.col("dedup_total")))
+def duplicate_sales_impact(tx: DataFrame, order_cols: list[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Per category: stream total (every accepted message), total counting
+    each transaction once with its latest values, and the overcount.
+
+    One pass over the transactions: amounts are summed per (id, category)
+    with map-side partial aggregation, keeping each group's last arrival;
+    a window over the few groups of each id then marks the group holding
+    the id's latest message.
+    """
+    order = F.struct(*order_cols)
+    groups = (tx.groupBy("transaction_id", F.col("product_category").alias("category"))
+              .agg(F.sum(cents("total_amount")).alias("stream_sum"),
+                   F.max(order).alias("last_order"),
+                   F.max_by(cents("total_amount"), order).alias("last_amount")))
+    latest = F.col("last_order") == F.max("last_order").over(Window.partitionBy("transaction_id"))
+    per_category = (groups.select("category", "stream_sum",
+                                  F.when(latest, F.col("last_amount")).alias("dedup_sum"))
+                    .groupBy("category")
+                    .agg(to_money(F.sum("stream_sum")).alias("stream_total"),
+                         to_money(F.coalesce(F.sum("dedup_sum"), F.lit(0))).alias("dedup_total")))
+    return per_category.withColumn("overcount", F.col("stream_total") - F.col("dedup_total"))
 
 
 def reconcile(stored: DataFrame, computed: DataFrame, keys: list[str],

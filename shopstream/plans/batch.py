@@ -171,9 +171,7 @@ def dedup_sales_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_sales_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much repeated and corrected messages inflate category totals."""
-    tx = accepted(spark, tables_dir)
-    return quality.duplicate_sales_impact(sales.category_totals(tx),
-                                          sales.category_totals(latest_rows(tx)))
+    return quality.duplicate_sales_impact(accepted(spark, tables_dir))
 
 
 # --- reconciliation of stored tables ---------------------------------------
