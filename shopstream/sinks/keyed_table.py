@@ -49,8 +49,10 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
+        """Whether the table folder exists (resolving the path raises when it
+        does not; no job runs)."""
         try:
-            self.spark.read.schema(self._stored_schema).parquet(self.path).limit(0).collect()
+            self.spark.read.schema(self._stored_schema).parquet(self.path)
             return True
         except AnalysisException:
             return False

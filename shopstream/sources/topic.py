@@ -80,7 +80,8 @@ def kafka_topic(spark: SparkSession, brokers: str, topic: str = TOPIC,
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
-              .option("endingOffsets", ending_offsets))
+              .option("endingOffsets", ending_offsets)
+              .option("minPartitions", str(spark.sparkContext.defaultParallelism)))
     for key, value in options.items():
         reader = reader.option(key, value)
     return messages_from_records(reader.load(), topic)
@@ -89,17 +90,21 @@ def kafka_topic(spark: SparkSession, brokers: str, topic: str = TOPIC,
 def topic_stream(spark: SparkSession, brokers: str, topic: str = TOPIC,
                  starting_offsets: str = "earliest",
                  max_offsets_per_trigger: int | None = None,
+                 min_partitions: int | None = None,
                  group_id_prefix: str = "shopstream", **options: str) -> DataFrame:
     """Unbounded read of a live topic, from the earliest offset by default.
 
     ``max_offsets_per_trigger`` bounds each micro-batch, which bounds the
-    memory of every per-batch step downstream.
+    memory of every per-batch step downstream.  ``min_partitions`` (default:
+    the cluster's cores) splits each micro-batch's offset ranges so that
+    decoding uses every core rather than one task per topic partition.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
               .option("groupIdPrefix", group_id_prefix)
+              .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
               .option("failOnDataLoss", "true"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
