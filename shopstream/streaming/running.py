@@ -28,31 +28,34 @@ OUTPUT_SCHEMA = "partition int, offset bigint, category string, running_total do
 STATE_SCHEMA = "total_cents decimal(38,0)"
 
 
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    total = int(state.get[0]) if state.exists else 0
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL_ORDER, kind="stable")
-    running = [0] * len(rows)
-    for i, amount in enumerate(rows["amount_cents"].tolist()):
-        total += int(amount)
-        running[i] = total / 100
-    state.update((Decimal(total),))
-    yield pd.DataFrame({
-        "partition": rows["partition"].to_numpy(),
-        "offset": rows["offset"].to_numpy(),
-        "category": key[0],
-        "running_total": running,
-    })
-
-
 def running_category_stream(messages: DataFrame, output_path: str, checkpoint: str,
                             available_now: bool = True,
                             processing_time: str | None = None) -> StreamingQuery:
     """Emit, for every accepted message, its category's running total."""
+    order = list(ARRIVAL_ORDER)
+
+    # Defined here so it is shipped to the Python workers by value; they
+    # need pandas but not this package.
+    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        total = int(state.get[0]) if state.exists else 0
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        running = [0.0] * len(rows)
+        for i, amount in enumerate(rows["amount_cents"].tolist()):
+            total += int(amount)
+            running[i] = total / 100
+        state.update((Decimal(total),))
+        yield pd.DataFrame({
+            "partition": rows["partition"].to_numpy(),
+            "offset": rows["offset"].to_numpy(),
+            "category": key[0],
+            "running_total": running,
+        })
+
     tx = decode_transactions(messages).select(
         "product_category", *ARRIVAL_ORDER,
         (cents("total_amount") * 100).cast("bigint").alias("amount_cents"))
     emitted = (tx.groupBy("product_category")
-               .applyInPandasWithState(_advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+               .applyInPandasWithState(advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                        GroupStateTimeout.NoTimeout))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
