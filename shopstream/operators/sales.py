@@ -61,6 +61,20 @@ def totals_per_month_of_year(tx: DataFrame, time_col: Column | None = None,
             .select("first_year", "month", "total_sales"))
 
 
+def totals_per_day_and_currency(tx: DataFrame, time_col: Column | None = None) -> DataFrame:
+    """Sales and transaction count per UTC day and currency code.
+
+    Amounts in different currencies are never converted, so this is the
+    split behind every mixed-currency total.  Codes are compared trimmed and
+    upper-cased (``usd`` and ``USD `` are one currency); a missing code is
+    its own group.
+    """
+    code = F.upper(F.trim(F.col("currency")))
+    return (tx.groupBy(F.to_date(_time(time_col)).alias("transaction_date"), code.alias("currency"))
+            .agg(to_money(F.sum(cents("total_amount"))).alias("total_sales"),
+                 F.count(F.lit(1)).alias("transactions")))
+
+
 def daily_category_sums(tx: DataFrame, time_col: Column | None = None) -> DataFrame:
     """Decimal sales per (UTC date, category): the state behind cumulative totals."""
     return (tx.groupBy(F.to_date(_time(time_col)).alias("transaction_date"),

@@ -110,6 +110,11 @@ def sales_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.totals_per_day(accepted(spark, tables_dir))
 
 
+def sales_per_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and transaction count per sale day and currency code."""
+    return sales.totals_per_day_and_currency(accepted(spark, tables_dir))
+
+
 def sales_per_arrival_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total sales per UTC day of message arrival."""
     return sales.totals_per_day(accepted(spark, tables_dir), F.col("message_ts"))

@@ -178,6 +178,9 @@ CUMULATIVE_CATEGORY_SALES_BY_ARRIVAL_SQL = _cumulative("message_ts")
 
 SALES_PER_DAY_SQL = CLASSIFIED_CTE + f"""SELECT CAST({_SALE_TS} AS DATE) AS transaction_date,
   {_MONEY} AS total_sales FROM accepted GROUP BY 1"""
+SALES_PER_CURRENCY_SQL = CLASSIFIED_CTE + f"""SELECT CAST({_SALE_TS} AS DATE) AS transaction_date,
+  upper(trim(currency)) AS currency, {_MONEY} AS total_sales, count(*) AS transactions
+FROM accepted GROUP BY 1, 2"""
 SALES_PER_ARRIVAL_DAY_SQL = CLASSIFIED_CTE + f"""SELECT CAST(message_ts AS DATE) AS transaction_date,
   {_MONEY} AS total_sales FROM accepted GROUP BY 1"""
 SALES_PER_MONTH_SQL = CLASSIFIED_CTE + f"""SELECT CAST(year({_SALE_TS}) AS INTEGER) AS year,

@@ -102,3 +102,15 @@ def test_sale_date_falls_back_to_message_time(spark):
     msg = record(payload(transactionDate=None), 0, ts=dt.datetime(2024, 3, 1, 23, 0, tzinfo=UTC))
     tx = decode_transactions(messages_df(spark, [msg]))
     assert tx.select(sale_date().alias("d")).first()["d"] == D(2024, 3, 1)
+
+
+def test_sales_per_currency(spark):
+    from messages import payload, record
+    ensure_utc(spark)
+    values = [payload(currency="usd", totalAmount=1.25), payload(currency="USD ", totalAmount=2.0),
+              payload(currency="GBP", totalAmount=3.0), payload(currency=None, totalAmount=4.0)]
+    tx = decode_transactions(messages_df(spark, [record(v, i) for i, v in enumerate(values)]))
+    got = rows(sales.totals_per_day_and_currency(tx).fillna("none", ["currency"]),
+               "transaction_date", "currency", "total_sales", "transactions")
+    day = D(2023, 12, 31)
+    assert got == [(day, "GBP", 3.0, 1), (day, "USD", 3.25, 2), (day, "none", 4.0, 1)]
