@@ -31,11 +31,15 @@ from shopstream.streaming.facts import fact_stream
 from shopstream.streaming.totals import DAILY_SUMS_KEYS, DAILY_SUMS_SCHEMA, sales_stream
 
 SALES_GROUP = "sales-ingest"
+# Files of a landed topic taken per micro-batch: bounds the work of each
+# batch (a live topic is bounded with maxOffsetsPerTrigger instead).
+FILES_PER_TRIGGER = 64
 
 
 def topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic kept as ``tx_messages`` in ``tables_dir``, read as a stream."""
-    return topic_file_stream(spark, single_file_glob(table_path(tables_dir, "tx_messages")))
+    return topic_file_stream(spark, single_file_glob(table_path(tables_dir, "tx_messages")),
+                             max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 # --- tables seeded from the stored state of an earlier run ------------------
