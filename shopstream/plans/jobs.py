@@ -141,7 +141,8 @@ def run_fact_job(spark: SparkSession, tables_dir: str, root: str, facts: bool, i
         topic_source(spark, tables_dir), f"{root}/_checkpoints/facts",
         facts=facts_table(spark, root, tables_dir) if facts else None,
         index=index_table(spark, root, tables_dir) if index else None,
-        quarantine_path=f"{root}/rejected_messages"))
+        quarantine_path=f"{root}/rejected_messages",
+        bulk_path=f"{root}/bulk_requests" if index else None))
 
 
 def run_sales_job(spark: SparkSession, tables_dir: str, root: str,

@@ -103,3 +103,22 @@ def test_transaction_line(spark):
                     "paymentMethod=card)")
     whole = row.withColumn("transaction_date", F.lit(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)))
     assert "transactionDate=2024-01-01 00:00:00.0," in whole.select(transaction_line()).first()[0]
+
+
+def test_bulk_requests(spark, scratch_dir):
+    import glob
+    from shopstream.sinks.bulk import write_bulk_requests
+    sources = [json.dumps({"transactionId": f"t{i}", "n": i}) for i in range(5)]
+    frame = spark.createDataFrame([(f"t{i}", s) for i, s in enumerate(sources)], "doc_id string, source string")
+    out = f"{scratch_dir}/bulk"
+    write_bulk_requests(frame, out, "transactions", docs_per_request=2)
+    write_bulk_requests(frame, out, "transactions", docs_per_request=2)
+    seen = {}
+    for name in glob.glob(f"{out}/part-*"):
+        lines = open(name).read().splitlines()
+        assert len(lines) <= 4 and len(lines) % 2 == 0
+        for action, source in zip(lines[::2], lines[1::2]):
+            meta = json.loads(action)["index"]
+            assert meta["_index"] == "transactions"
+            seen[meta["_id"]] = json.loads(source)
+    assert seen == {f"t{i}": {"transactionId": f"t{i}", "n": i} for i in range(5)}
