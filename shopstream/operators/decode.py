@@ -139,15 +139,16 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     for condition, text in checks:
         reason = reason.when(condition, F.lit(text))
     status = (F.when(F.col("value_text").isNotNull() & is_null_literal, F.lit(SKIPPED))
-              .when(F.col("reason").isNull(), F.lit(ACCEPTED))
+              .when(reason.isNull(), F.lit(ACCEPTED))
               .otherwise(F.lit(REJECTED)))
-    # The failed check is computed once per row (a second one-element
-    # explode keeps it from being re-inlined into the status filter).
-    checked = parsed.select("*", F.explode(F.array(reason.cast("string"))).alias("reason"))
-    return checked.select(
-        *[c.alias(name) for name, c in columns.items()],
-        "partition", "offset", "message_ts", "value_text",
-        status.alias("status"), "reason")
+    # Typed values and the failed check are computed in one code-generated
+    # projection (shared parts evaluated once), then unpacked through a
+    # one-element explode so the status filter cannot be pushed below it.
+    row = F.struct(*[c.alias(name) for name, c in columns.items()],
+                   "partition", "offset", "message_ts", "value_text",
+                   status.alias("status"), reason.cast("string").alias("reason"))
+    checked = parsed.select(row.alias("_row"))
+    return checked.select(F.explode(F.array("_row")).alias("_r")).select("_r.*")
 
 
 def accepted_transactions(classified: DataFrame) -> DataFrame:
