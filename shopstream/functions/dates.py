@@ -27,6 +27,16 @@ def arrival_date(message_ts: str = "message_ts") -> Column:
     return F.to_date(F.col(message_ts))
 
 
+def ingest_time(clock: bool = False, message_ts: str = "message_ts") -> Column:
+    """The processing-time stamp the original job dated its totals with.
+
+    ``clock=True`` stamps the wall clock at processing, as the original job
+    did (a rerun then dates everything to the rerun's day); the default
+    uses the message time, which replays the same way every time.
+    """
+    return F.current_timestamp() if clock else F.col(message_ts)
+
+
 def readable_date_text(ts: Column) -> Column:
     """Text like ``Tue Nov 14 22:13:20 UTC 2023`` (English names, UTC)."""
     return F.date_format(ts, "EEE MMM dd HH:mm:ss 'UTC' yyyy")

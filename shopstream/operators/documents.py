@@ -45,8 +45,9 @@ def documents_to_transactions(docs: DataFrame) -> DataFrame:
     ok = F.col("_f").isNotNull() & all_fields & (raw_date.isNull() | raw_date.rlike(r"^-?\d+$"))
     for condition, _ in checks:
         ok = ok & ~F.coalesce(condition, F.lit(False))
-    checked = parsed.select("*", F.explode(F.array(ok)).alias("_ok"))
-    return checked.where(F.col("_ok")).select("doc_id", *[columns[c].alias(c) for c in COLUMNS])
+    row = F.struct(F.col("doc_id"), *[columns[c].alias(c) for c in COLUMNS], ok.alias("_ok"))
+    typed = parsed.select(F.explode(F.array(row)).alias("_r")).select("_r.*")
+    return typed.where(F.col("_ok")).drop("_ok")
 
 
 def document_schema(docs: DataFrame) -> DataFrame:

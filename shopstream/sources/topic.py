@@ -62,8 +62,13 @@ def read_topic_table(spark: SparkSession, tables_dir: str, name: str = "tx_messa
     splits than cores and is decoded where it is read, with no shuffle.
     """
     records = spark.read.schema(TOPIC_FILE_SCHEMA).parquet(table_path(tables_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = records.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) keep the splits.
+        cores = splits = 0
+    if splits < cores:
         records = records.repartition(cores)
     return messages_from_records(records, topic)
 

@@ -114,3 +114,10 @@ def test_sales_per_currency(spark):
                "transaction_date", "currency", "total_sales", "transactions")
     day = D(2023, 12, 31)
     assert got == [(day, "GBP", 3.0, 1), (day, "USD", 3.25, 2), (day, "none", 4.0, 1)]
+
+
+def test_ingest_time(tx):
+    from shopstream.functions.dates import ingest_time
+    row = tx.select(ingest_time().alias("a"), F.col("message_ts"), ingest_time(clock=True).alias("c")).first()
+    assert row["a"] == row["message_ts"]
+    assert abs((row["c"] - dt.datetime.now()).total_seconds()) < 600
