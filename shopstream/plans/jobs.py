@@ -28,6 +28,7 @@ from shopstream.sources.tables import read_table, single_file_glob, table_path
 from shopstream.sources.topic import topic_file_stream
 from shopstream.streaming.common import BATCH_COLUMN
 from shopstream.streaming.facts import fact_stream
+from shopstream.streaming.fanout import fanout_stream
 from shopstream.streaming.totals import DAILY_SUMS_KEYS, DAILY_SUMS_SCHEMA, sales_stream
 
 SALES_GROUP = "sales-ingest"
@@ -212,19 +213,14 @@ def fanout_outputs(spark: SparkSession, root: str, tables_dir: str) -> DataFrame
     return result
 
 
-def run_fanout(spark: SparkSession, tables_dir: str, root: str, checkpoints: str) -> None:
-    """The deployed job: one decoded stream into the transaction table, the
-    index and the quarantine, and one stateful stream into the three sales
-    tables; each query has its own checkpoint under ``checkpoints``."""
-    facts = fact_stream(
-        topic_source(spark, tables_dir), f"{checkpoints}/facts",
+def run_fanout(spark: SparkSession, tables_dir: str, root: str, checkpoint: str) -> None:
+    """The deployed job: one read of the topic feeding the transaction table,
+    the index, the quarantine and the three sales tables."""
+    _await(fanout_stream(
+        topic_source(spark, tables_dir), checkpoint,
         facts=facts_table(spark, root, tables_dir), index=index_table(spark, root, tables_dir),
-        quarantine_path=f"{root}/rejected_messages")
-    _await(facts)
-    _await(sales_stream(
-        topic_source(spark, tables_dir), f"{checkpoints}/sales", daily_sums_table(spark, root),
         category=category_table(spark, root, tables_dir), day=day_table(spark, root, tables_dir),
-        month=month_table(spark, root, tables_dir)))
+        month=month_table(spark, root, tables_dir), quarantine_path=f"{root}/rejected_messages"))
 
 
 def fanout_job(spark: SparkSession, tables_dir: str) -> DataFrame:

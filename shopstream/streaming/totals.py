@@ -66,6 +66,27 @@ def month_of_year_stream(messages: DataFrame, table: KeyedTable, checkpoint: str
     return start(for_each_batch(state, handle, "update"), checkpoint, available_now, processing_time)
 
 
+def refresh_sales_tables(changed: DataFrame, daily: KeyedTable, category: KeyedTable | None,
+                         day: KeyedTable | None, month: KeyedTable | None) -> None:
+    """Recompute the sales rows that ``changed`` (date, category pairs) touch
+    from the table of daily sums, and upsert them."""
+    sums = daily.read()
+    if category is not None:
+        touched = changed.select("category").distinct()
+        category.upsert(cumulate_daily_sums(sums.join(touched, "category")))
+    if day is not None:
+        dates = changed.select("transaction_date").distinct()
+        day.upsert(sums.join(dates, "transaction_date").groupBy("transaction_date")
+                   .agg(to_money(F.sum("day_sum")).alias("total_sales")))
+    if month is not None:
+        def ym(df: DataFrame) -> DataFrame:
+            return df.withColumn("year", F.year("transaction_date").cast("int")) \
+                     .withColumn("month", F.month("transaction_date").cast("int"))
+        months = ym(changed).select("year", "month").distinct()
+        month.upsert(ym(sums).join(months, ["year", "month"]).groupBy("year", "month")
+                     .agg(to_money(F.sum("day_sum")).alias("total_sales")))
+
+
 def sales_stream(messages: DataFrame, checkpoint: str, daily: KeyedTable,
                  category: KeyedTable | None = None, day: KeyedTable | None = None,
                  month: KeyedTable | None = None, available_now: bool = True,
@@ -81,22 +102,42 @@ def sales_stream(messages: DataFrame, checkpoint: str, daily: KeyedTable,
         changed = batch.persist()
         try:
             daily.upsert(changed)
-            sums = daily.read()
-            if category is not None:
-                touched = changed.select("category").distinct()
-                category.upsert(cumulate_daily_sums(sums.join(touched, "category")))
-            if day is not None:
-                dates = changed.select("transaction_date").distinct()
-                day.upsert(sums.join(dates, "transaction_date").groupBy("transaction_date")
-                           .agg(to_money(F.sum("day_sum")).alias("total_sales")))
-            if month is not None:
-                def ym(df: DataFrame) -> DataFrame:
-                    return df.withColumn("year", F.year("transaction_date").cast("int")) \
-                             .withColumn("month", F.month("transaction_date").cast("int"))
-                months = ym(changed).select("year", "month").distinct()
-                month.upsert(ym(sums).join(months, ["year", "month"]).groupBy("year", "month")
-                             .agg(to_money(F.sum("day_sum")).alias("total_sales")))
+            refresh_sales_tables(changed, daily, category, day, month)
         finally:
             changed.unpersist()
 
     return start(for_each_batch(state, handle, "update"), checkpoint, available_now, processing_time)
+
+
+# Daily sums kept by a stateless query: each row remembers the last
+# micro-batch added to it, so a replayed batch is not added twice.
+BATCH_DAILY_SUMS_SCHEMA = T.StructType(list(DAILY_SUMS_SCHEMA.fields)
+                                       + [T.StructField("last_batch", T.LongType())])
+
+
+def batch_daily_sums(spark, checkpoint: str) -> KeyedTable:
+    """The daily-sums state of a stateless sales query, kept beside its
+    checkpoint: a fresh checkpoint starts from empty sums."""
+    return KeyedTable(spark, f"{checkpoint}/daily_sums", BATCH_DAILY_SUMS_SCHEMA,
+                      DAILY_SUMS_KEYS).create_if_absent()
+
+
+def add_batch_to_daily_sums(tx: DataFrame, daily: KeyedTable, batch_id: int) -> DataFrame:
+    """Add one micro-batch's sales to the daily sums, once per batch id.
+
+    Returns the (date, category) pairs the batch touched.  Rows already
+    carrying this batch id (a replay after a failure during the write) keep
+    their sums.
+    """
+    delta = (tx.groupBy(F.to_date(sale_time()).alias("transaction_date"),
+                        F.col("product_category").alias("category"))
+             .agg(F.sum(cents("total_amount")).alias("_delta")))
+    stored = daily.read()
+    merged = (delta.join(stored, DAILY_SUMS_KEYS, "left")
+              .select(*DAILY_SUMS_KEYS,
+                      F.when(F.col("last_batch") >= batch_id, F.col("day_sum"))
+                      .otherwise(F.coalesce(F.col("day_sum"), F.lit(0)) + F.col("_delta"))
+                      .alias("day_sum"),
+                      F.lit(batch_id).cast("bigint").alias("last_batch")))
+    daily.upsert(merged)
+    return delta.select(*DAILY_SUMS_KEYS)

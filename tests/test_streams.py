@@ -149,3 +149,46 @@ def test_fact_and_index_stream(spark, scratch_dir, landing):
     assert as_set(facts.read(), "transaction_id", "total_amount") == as_set(latest, "transaction_id", "total_amount")
     assert facts.read().where("transaction_id = 't2'").first()["total_amount"] == 40.5
     assert index.read().count() == 7
+
+
+def test_daily_sums_add_each_batch_once(spark, scratch_dir):
+    from shopstream.streaming.totals import add_batch_to_daily_sums, batch_daily_sums
+    ensure_utc(spark)
+    daily = batch_daily_sums(spark, f"{scratch_dir}/ckpt")
+    first = batch_tx(spark, golden_records(range(0, 4)))
+    add_batch_to_daily_sums(first, daily, 0)
+    once = as_set(daily.read(), "transaction_date", "category", "day_sum")
+    add_batch_to_daily_sums(first, daily, 0)
+    assert as_set(daily.read(), "transaction_date", "category", "day_sum") == once
+    add_batch_to_daily_sums(batch_tx(spark, golden_records(range(4, 8))), daily, 1)
+    expected = sales.daily_category_sums(batch_tx(spark, golden_records()))
+    assert as_set(daily.read(), "transaction_date", "category", "day_sum") == \
+        as_set(expected, "transaction_date", "category", "day_sum")
+
+
+def test_fanout_over_micro_batches_and_replay(spark, scratch_dir, landing):
+    from shopstream.streaming.fanout import fanout_stream
+    folder, records = landing
+    tables = {name: KeyedTable(spark, f"{scratch_dir}/{name}", *KEYED_TABLES[name]).create_if_absent()
+              for name in KEYED_TABLES}
+
+    def run_once(ckpt):
+        run(fanout_stream(source(spark, folder), f"{scratch_dir}/{ckpt}", facts=tables["transactions"],
+                          index=tables["index_transactions"], category=tables["sales_per_category"],
+                          day=tables["sales_per_day"], month=tables["sales_per_month"],
+                          quarantine_path=f"{scratch_dir}/bad"))
+
+    def snapshot():
+        return {name: sorted(tuple(r) for r in t.read().collect()) for name, t in tables.items()}
+
+    run_once("c1")
+    tx = batch_tx(spark, records)
+    assert as_set(tables["sales_per_category"].read(), "transaction_date", "category", "total_sales", "day_sales") \
+        == as_set(sales.cumulative_category_sales(tx), "transaction_date", "category", "total_sales", "day_sales")
+    assert as_set(tables["sales_per_month"].read(), "year", "month", "total_sales") \
+        == as_set(sales.totals_per_month(tx), "year", "month", "total_sales")
+    assert tables["transactions"].read().count() == 7
+    assert spark.read.parquet(f"{scratch_dir}/bad").count() == 2
+    first = snapshot()
+    run_once("c2")
+    assert snapshot() == first
