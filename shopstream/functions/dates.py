@@ -1,9 +1,9 @@
 """Time columns and date texts.
 
 Sale time is the transaction's own date; where a message carries none, the
-message time stands in.  The reference job dated its totals by the clock at
-arrival instead, which the ``arrival_*`` helpers reproduce from the message
-time so that reruns give the same answer.
+message time stands in.  Totals can also be dated by arrival: the
+``arrival_*`` helpers use the message time rather than a wall clock, so
+reruns give the same answer.
 """
 
 from __future__ import annotations
@@ -28,10 +28,10 @@ def arrival_date(message_ts: str = "message_ts") -> Column:
 
 
 def ingest_time(clock: bool = False, message_ts: str = "message_ts") -> Column:
-    """The processing-time stamp the original job dated its totals with.
+    """A processing-time stamp for dating totals by arrival.
 
-    ``clock=True`` stamps the wall clock at processing, as the original job
-    did (a rerun then dates everything to the rerun's day); the default
+    ``clock=True`` stamps the wall clock at processing (a rerun then dates
+    everything to the rerun's day); the default
     uses the message time, which replays the same way every time.
     """
     return F.current_timestamp() if clock else F.col(message_ts)

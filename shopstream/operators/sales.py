@@ -3,7 +3,7 @@
 Every total is an exact decimal sum of amounts rounded to cents, returned as
 a double.  Totals are grouped by a time column given as an expression, so the
 same operator serves sale time (``functions.sale_time``) and arrival time
-(``message_ts``), the clock the original job used.
+(``message_ts``), for totals dated by arrival.
 
 Grouped sums are hash aggregates with map-side partial aggregation, so a
 category or day holding a large share of all rows is reduced on every
@@ -49,7 +49,7 @@ def totals_per_month(tx: DataFrame, time_col: Column | None = None) -> DataFrame
 
 def totals_per_month_of_year(tx: DataFrame, time_col: Column | None = None,
                              order_cols: list[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The original month reducer: one total per month number, all years
+    """Month-of-year totals: one total per month number, all years
     merged, labelled with the year of the earliest-arriving row of that month.
     """
     t = _time(time_col)

@@ -136,7 +136,7 @@ def sales_per_month_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_per_month_of_year_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The month reducer as deployed: month number of arrival time."""
+    """Month-number totals across years, by month number of arrival time."""
     return sales.totals_per_month_of_year(accepted(spark, tables_dir), F.col("message_ts"))
 
 

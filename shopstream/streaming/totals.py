@@ -52,7 +52,7 @@ def keyed_totals_stream(messages: DataFrame, keys: list[Column], table: KeyedTab
 
 def month_of_year_stream(messages: DataFrame, table: KeyedTable, checkpoint: str,
                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """The original month reducer as a stream: per month number, the sum over
+    """Month-of-year totals as a stream: per month number, the sum over
     all years and the year of the earliest-arriving sale of that month."""
     t = sale_time()
     state = (decode_transactions(messages)

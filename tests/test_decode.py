@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from messages import BASE, messages_df, payload, record
-from reference_decoder import decode as reference_decode
+from plain_decoder import decode as plain_decode
 from shopstream.operators.decode import (accepted_transactions, classify_messages,
                                          rejected_messages)
 from shopstream.session import ensure_utc
@@ -111,14 +111,14 @@ def test_other_topics_are_ignored(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference_decoder(spark, scale):
+def test_matches_plain_decoder(spark, scale):
     """Every message of the test tables is classified and typed like the
     plain-Python statement of the rules."""
     tables = data_dir(scale)
     expected = {}
     for r in pq.read_table(f"{tables}/tx_messages.parquet").to_pylist():
         if r["topic"] == "shop_transactions":
-            expected[(r["partition"], r["offset"])] = reference_decode(r["value"])
+            expected[(r["partition"], r["offset"])] = plain_decode(r["value"])
     ensure_utc(spark)
     got = {(r["partition"], r["offset"]): r
            for r in classify_messages(read_topic_table(spark, tables)).collect()}

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from reference_decoder import decode as reference_decode
+from plain_decoder import decode as plain_decode
 from shopstream.functions.dates import sale_date
 from shopstream.plans import batch
 
@@ -44,7 +44,7 @@ def test_reject_rate_law(spark):
     tables = data_dir("odd")
     rows = batch.reject_rate_per_day(spark, tables).collect()
     assert all(r["messages"] == r["accepted"] + r["rejected"] + r["skipped"] for r in rows)
-    statuses = [reference_decode(r["value"])[0]
+    statuses = [plain_decode(r["value"])[0]
                 for r in pq.read_table(f"{tables}/tx_messages.parquet").to_pylist()]
     assert sum(r["rejected"] for r in rows) == statuses.count("rejected")
     assert sum(r["skipped"] for r in rows) == statuses.count("skipped")
