@@ -2,10 +2,10 @@
 
 Rows are spread over ``buckets`` folders by a hash of the key
 (``key_bucket=N``).  An upsert reads only the buckets its load touches
-(dynamic partition pruning on a broadcast list of at most ``buckets``
-numbers), keeps the stored rows whose key the load does not carry, adds the
-load, and replaces exactly those buckets with dynamic partition overwrite;
-other buckets are not rewritten.  The bucket is a hash of the key, never a
+(partition pruning on the list of touched bucket numbers, at most
+``buckets`` of them), keeps the stored rows whose key the load does not
+carry, adds the load, and replaces exactly those buckets with dynamic
+partition overwrite; other buckets are not rewritten.  The bucket is a hash of the key, never a
 date, because a correction may move a row to another date.
 
 The load is checkpointed into the session's checkpoint folder first: it is
@@ -74,10 +74,13 @@ class KeyedTable:
         """
         checkpoint_root(self.spark)
         load = self._conform(load).withColumn(BUCKET, self.bucket_of()).checkpoint(eager=True)
-        # At most ``buckets`` numbers: safe to broadcast at any table size.
-        touched = F.broadcast(load.select(BUCKET).distinct())
+        # At most ``buckets`` small numbers: the stored scan is then pruned to
+        # the touched bucket folders before any file is read.
+        touched = [r[0] for r in load.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
         stored = (self.spark.read.schema(self._stored_schema).parquet(self.path)
-                  .join(touched, BUCKET))
+                  .where(F.col(BUCKET).isin(touched)))
         kept = stored.join(load.select(*self.keys, BUCKET), self.keys + [BUCKET], "left_anti")
         self._write(kept.unionByName(load), mode="overwrite", dynamic=True)
 
