@@ -121,3 +121,26 @@ def test_ingest_time(tx):
     row = tx.select(ingest_time().alias("a"), F.col("message_ts"), ingest_time(clock=True).alias("c")).first()
     assert row["a"] == row["message_ts"]
     assert abs((row["c"] - dt.datetime.now()).total_seconds()) < 600
+
+
+def test_month_of_year_breaks_time_ties_by_position(spark):
+    """Two messages in the same millisecond: the lower partition arrived first."""
+    from golden import UTC
+    from messages import payload, record
+    ensure_utc(spark)
+    same = dt.datetime(2024, 5, 1, 12, tzinfo=UTC)
+    rows_ = [record(payload(transactionDate="2023-05-02", totalAmount=1.0), 7, partition=3, ts=same),
+             record(payload(transactionDate="2024-05-02", totalAmount=2.0), 9, partition=1, ts=same)]
+    tx = decode_transactions(messages_df(spark, rows_))
+    assert rows(sales.totals_per_month_of_year(tx), "first_year", "month", "total_sales") == [(2024, 5, 3.0)]
+
+
+def test_running_totals_keep_null_keys(spark):
+    ensure_utc(spark)
+    df = spark.createDataFrame(
+        [(None, 1.0, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), 0, 0),
+         (None, 2.0, dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc), 0, 1),
+         ("a", 4.0, dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc), 0, 2)],
+        "k string, total_amount double, message_ts timestamp, partition int, offset bigint")
+    out = sales.running_totals(df, [F.col("k")], ["k"])
+    assert rows(out, "offset", "k", "running_total") == [(0, None, 1.0), (1, None, 3.0), (2, "a", 4.0)]
