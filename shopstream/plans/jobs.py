@@ -26,7 +26,7 @@ from shopstream.session import ensure_utc, run_folder
 from shopstream.sinks.keyed_table import KeyedTable
 from shopstream.sources.tables import read_table, single_file_glob, table_path
 from shopstream.sources.topic import topic_file_stream
-from shopstream.streaming.common import BATCH_COLUMN
+from shopstream.streaming.common import BATCH_COLUMN, await_query
 from shopstream.streaming.facts import fact_stream
 from shopstream.streaming.fanout import fanout_stream
 from shopstream.streaming.totals import DAILY_SUMS_KEYS, DAILY_SUMS_SCHEMA, sales_stream
@@ -131,14 +131,8 @@ def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streaming jobs -----------------------------------------------------------
 
-def _await(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def run_fact_job(spark: SparkSession, tables_dir: str, root: str, facts: bool, index: bool) -> None:
-    _await(fact_stream(
+    await_query(fact_stream(
         topic_source(spark, tables_dir), f"{root}/_checkpoints/facts",
         facts=facts_table(spark, root, tables_dir) if facts else None,
         index=index_table(spark, root, tables_dir) if index else None,
@@ -148,7 +142,7 @@ def run_fact_job(spark: SparkSession, tables_dir: str, root: str, facts: bool, i
 
 def run_sales_job(spark: SparkSession, tables_dir: str, root: str,
                   category: bool, day: bool, month: bool) -> None:
-    _await(sales_stream(
+    await_query(sales_stream(
         topic_source(spark, tables_dir), f"{root}/_checkpoints/sales", daily_sums_table(spark, root),
         category=category_table(spark, root, tables_dir) if category else None,
         day=day_table(spark, root, tables_dir) if day else None,
@@ -216,7 +210,7 @@ def fanout_outputs(spark: SparkSession, root: str, tables_dir: str) -> DataFrame
 def run_fanout(spark: SparkSession, tables_dir: str, root: str, checkpoint: str) -> None:
     """The deployed job: one read of the topic feeding the transaction table,
     the index, the quarantine and the three sales tables."""
-    _await(fanout_stream(
+    await_query(fanout_stream(
         topic_source(spark, tables_dir), checkpoint,
         facts=facts_table(spark, root, tables_dir), index=index_table(spark, root, tables_dir),
         category=category_table(spark, root, tables_dir), day=day_table(spark, root, tables_dir),
@@ -278,6 +272,6 @@ def console_job(spark: SparkSession, tables_dir: str, rows_per_batch: int = 20)
              .writeStream.format("console").option("numRows", str(rows_per_batch))
              .option("truncate", "false").option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
-    _await(query)
+    await_query(query)
     return batch.accepted(spark, tables_dir)
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.functions.dates import sale_date, sale_time
-from shopstream.plans.jobs import (_await, category_table, daily_sums_table, facts_table, index_table,
+from shopstream.plans.jobs import (category_table, daily_sums_table, facts_table, index_table,
                                    read_quarantine, topic_source)
 from shopstream.schema import TRANSACTION_SCHEMA
 from shopstream.session import ensure_utc, run_folder
 from shopstream.sinks.keyed_table import KeyedTable
-from shopstream.streaming.common import BATCH_COLUMN
+from shopstream.streaming.common import BATCH_COLUMN, await_query
 from shopstream.streaming.facts import fact_stream
 from shopstream.streaming.ingest import ingest_with_quarantine
 from shopstream.streaming.running import read_emitted, running_category_stream
@@ -32,7 +32,7 @@ def _root(spark: SparkSession, name: str) -> str:
 def stream_ingest_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded transactions of the stream; bad messages went to the quarantine."""
     root = _root(spark, "stream_ingest_with_quarantine")
-    _await(ingest_with_quarantine(topic_source(spark, tables_dir), f"{root}/transactions",
+    await_query(ingest_with_quarantine(topic_source(spark, tables_dir), f"{root}/transactions",
                                   f"{root}/rejected_messages", f"{root}/_checkpoint"))
     return spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{root}/transactions").drop(BATCH_COLUMN)
 
@@ -40,7 +40,7 @@ def stream_ingest_with_quarantine(spark: SparkSession, tables_dir: str) -> DataF
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine output of the streaming ingest."""
     root = _root(spark, "stream_quarantine")
-    _await(ingest_with_quarantine(topic_source(spark, tables_dir), f"{root}/transactions",
+    await_query(ingest_with_quarantine(topic_source(spark, tables_dir), f"{root}/transactions",
                                   f"{root}/rejected_messages", f"{root}/_checkpoint"))
     return read_quarantine(spark, f"{root}/rejected_messages")
 
@@ -49,7 +49,7 @@ def stream_fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transaction table after upserting each micro-batch's latest versions."""
     root = _root(spark, "stream_fact_upsert")
     table = facts_table(spark, root, tables_dir)
-    _await(fact_stream(topic_source(spark, tables_dir), f"{root}/_checkpoint", facts=table,
+    await_query(fact_stream(topic_source(spark, tables_dir), f"{root}/_checkpoint", facts=table,
                        quarantine_path=f"{root}/rejected_messages"))
     return table.read()
 
@@ -58,7 +58,7 @@ def stream_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index after writing each micro-batch's latest versions as documents."""
     root = _root(spark, "stream_index_documents")
     table = index_table(spark, root, tables_dir)
-    _await(fact_stream(topic_source(spark, tables_dir), f"{root}/_checkpoint", index=table,
+    await_query(fact_stream(topic_source(spark, tables_dir), f"{root}/_checkpoint", index=table,
                        quarantine_path=f"{root}/rejected_messages"))
     return table.read()
 
@@ -67,7 +67,7 @@ def _totals(spark: SparkSession, tables_dir: str, name: str, keys, schema: T.Str
             key_names: list[str]) -> DataFrame:
     root = _root(spark, name)
     table = KeyedTable(spark, f"{root}/{name}", schema, key_names).create_if_absent()
-    _await(keyed_totals_stream(topic_source(spark, tables_dir), keys, table, f"{root}/_checkpoint"))
+    await_query(keyed_totals_stream(topic_source(spark, tables_dir), keys, table, f"{root}/_checkpoint"))
     return table.read()
 
 
@@ -104,7 +104,7 @@ def stream_month_of_year_totals(spark: SparkSession, tables_dir: str) -> DataFra
                            T.StructField("month", T.IntegerType()),
                            T.StructField("total_sales", T.DoubleType())])
     table = KeyedTable(spark, f"{root}/month_of_year", schema, ["month"]).create_if_absent()
-    _await(month_of_year_stream(topic_source(spark, tables_dir), table, f"{root}/_checkpoint"))
+    await_query(month_of_year_stream(topic_source(spark, tables_dir), table, f"{root}/_checkpoint"))
     return table.read()
 
 
@@ -112,7 +112,7 @@ def stream_cumulative_category_sales(spark: SparkSession, tables_dir: str) -> Da
     """The cumulative day-and-category table maintained from the stream."""
     root = _root(spark, "stream_cumulative_category_sales")
     table = category_table(spark, root, None)
-    _await(sales_stream(topic_source(spark, tables_dir), f"{root}/_checkpoint",
+    await_query(sales_stream(topic_source(spark, tables_dir), f"{root}/_checkpoint",
                         daily_sums_table(spark, root), category=table))
     return table.read().select("transaction_date", "category", "day_sales", "total_sales")
 
@@ -120,7 +120,7 @@ def stream_cumulative_category_sales(spark: SparkSession, tables_dir: str) -> Da
 def stream_running_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every emitted per-message category total of the stream."""
     root = _root(spark, "stream_running_category_totals")
-    _await(running_category_stream(topic_source(spark, tables_dir), f"{root}/emitted",
+    await_query(running_category_stream(topic_source(spark, tables_dir), f"{root}/emitted",
                                    f"{root}/_checkpoint"))
     return read_emitted(spark, f"{root}/emitted")
 

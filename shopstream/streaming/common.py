@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH_COLUMN = "batch_id"
@@ -13,7 +14,6 @@ BATCH_COLUMN = "batch_id"
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as the ``batch_id`` partition of ``path``, replacing any
     earlier attempt of the same micro-batch and nothing else."""
-    from pyspark.sql import functions as F
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH_COLUMN).parquet(path))
@@ -36,3 +36,10 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
 def for_each_batch(df: DataFrame, handler: Callable[[DataFrame, int], None],
                    output_mode: str = "append") -> DataStreamWriter:
     return df.writeStream.outputMode(output_mode).foreachBatch(handler)
+
+
+def await_query(query: StreamingQuery) -> None:
+    """Wait for a query started with ``available_now`` and raise its failure."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
