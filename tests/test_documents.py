@@ -122,3 +122,19 @@ def test_bulk_requests(spark, scratch_dir):
             assert meta["_index"] == "transactions"
             seen[meta["_id"]] = json.loads(source)
     assert seen == {f"t{i}": {"transactionId": f"t{i}", "n": i} for i in range(5)}
+
+
+@pytest.mark.parametrize("job", ["upsert_documents", "search_index_job", "stream_index_documents"])
+def test_index_after_load(spark, job):
+    """The index after a load equals the stored documents with each exported
+    id replaced, compared by parsed fields."""
+    import pyarrow.parquet as pq
+    from shopstream.plans import jobs, streams
+    tables = data_dir("odd")
+    expected = {r["doc_id"]: json.loads(r["source"])
+                for r in pq.read_table(f"{tables}/tx_documents.parquet").to_pylist()}
+    for r in batch.export_documents(spark, tables).collect():
+        expected[r["doc_id"]] = json.loads(r["source"])
+    fn = getattr(jobs, job, None) or getattr(streams, job)
+    got = {r["doc_id"]: json.loads(r["source"]) for r in fn(spark, tables).collect()}
+    assert got == expected
