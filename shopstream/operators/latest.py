@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.schema import ARRIVAL_ORDER, COLUMNS
@@ -12,14 +12,13 @@ def latest_per_key(tx: DataFrame, key: str = "transaction_id",
                    order_cols: list[str] = ARRIVAL_ORDER) -> DataFrame:
     """The last row of each key in arrival order, all its values kept (nulls too).
 
-    One aggregate with map-side partial aggregation: each mapper keeps one
-    row per key before the shuffle, so a key repeated very often costs no
-    more shuffle than one repeated once per mapper.
+    A rank-one window: Spark limits each key to its last row on every
+    mapper before the shuffle (a partial group limit), so a key repeated
+    very often costs no more shuffle than one repeated once per mapper.
     """
-    others = [c for c in tx.columns if c != key]
-    return (tx.groupBy(key)
-            .agg(F.max_by(F.struct(*others), F.struct(*order_cols)).alias("_last"))
-            .select(key, *[F.col(f"_last.{c}").alias(c) for c in others]))
+    last_first = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order_cols])
+    return (tx.withColumn("_rank", F.row_number().over(last_first))
+            .where(F.col("_rank") == 1).drop("_rank"))
 
 
 def latest_transactions(tx: DataFrame) -> DataFrame:
