@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import bpe, packing, tokenizer
+from shopstream.llm import bpe, packing, secret_scan, spans, tokenizer
 from shopstream.sources.tables import read_table
 
 
@@ -22,3 +22,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens; a checksum for each piece."""
     pieces = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer.default_file(), window=1024)
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts by shape, a digest of those spans, and all spans."""
+    found = secret_scan.scan(read_table(spark, tables_dir, "documents"))
+    return _span_digest(found, "secrets", ["assign", "access", "hex"])
+
+
+def _span_digest(found: DataFrame, column: str, kinds: list[str]) -> DataFrame:
+    base = F.filter(column, lambda span: span["kind"].isin(kinds))
+    counts = [spans.count(column, kind).alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(spans.listed(base), 256).alias("base_sha256"), spans.listed(F.col(column)).alias("spans"))
