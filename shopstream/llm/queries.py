@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import bpe, packing, secret_scan, spans, tokenizer
+from shopstream.llm import bpe, packing, pii, secret_scan, spans, tokenizer
 from shopstream.sources.tables import read_table
 
 
@@ -30,6 +30,12 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _span_digest(found, "secrets", ["assign", "access", "hex"])
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the identifiers' spans, and all spans."""
+    found = pii.sanitise(read_table(spark, tables_dir, "documents"))
+    return _span_digest(found, "private", pii.KINDS)
+
+
 def _span_digest(found: DataFrame, column: str, kinds: list[str]) -> DataFrame:
     base = F.filter(column, lambda span: span["kind"].isin(kinds))
     counts = [spans.count(column, kind).alias(f"n_{kind}") for kind in kinds]

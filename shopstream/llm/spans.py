@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
-def find(text: Column, pattern: str, holds: Column | None = None) -> Column:
+def find(text: Column, pattern: Column | str, holds: Column | None = None) -> Column:
     """All matches of ``pattern`` in ``text`` as structs of start, end and value.
 
     ``holds`` is a cheap test that any text with a match passes; others are not
     searched.  The texts between matches give the positions.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.split(text, pattern, -1)
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
@@ -30,7 +31,7 @@ def find(text: Column, pattern: str, holds: Column | None = None) -> Column:
 
     pairs = F.filter(F.arrays_zip(between.alias("between"), values.alias("value")), lambda pair: pair["value"].isNotNull())
     found = F.aggregate(pairs, start, add, lambda state: state["spans"])
-    possible = F.regexp_like(text, F.lit(pattern))
+    possible = F.regexp_like(text, pattern)
     return F.when(possible if holds is None else holds & possible, found).otherwise(F.array().cast(SPAN))
 
 
