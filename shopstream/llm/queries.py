@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import bpe, packing, pii, secret_scan, spans, tokenizer
+from shopstream.llm import bpe, language_id, line_dedup, ngram_join, packing, pii, secret_scan, spans, tokenizer
 from shopstream.sources.tables import read_table
 
 
@@ -40,3 +40,21 @@ def _span_digest(found: DataFrame, column: str, kinds: list[str]) -> DataFrame:
     base = F.filter(column, lambda span: span["kind"].isin(kinds))
     counts = [spans.count(column, kind).alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(spans.listed(base), 256).alias("base_sha256"), spans.listed(F.col(column)).alias("spans"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, by a model that never saw the held-out quarter."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", language_id.held_out(F.col("doc_id")))
+    model = language_id.train(docs.where("doc_id IS NOT NULL AND NOT held_out"))
+    found = language_id.identify(docs.select("doc_id", "text", "held_out"), model)
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class and number of links of every document, by shared runs of five words."""
+    return ngram_join.link_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "class_id", "n_links")
+
+
+def near_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many lines it has and which of them repeat lines kept elsewhere."""
+    return line_dedup.deduplicate(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
