@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import bpe, language_id, line_dedup, ngram_join, packing, pii, secret_scan, spans, tokenizer
+from shopstream.llm import (bpe, cap_filters, language_id, line_dedup, ngram_join, packing, passage_dedup, pii,
+                            secret_scan, spans, tokenizer, topk_search)
 from shopstream.sources.tables import read_table
 
 
@@ -58,3 +59,22 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, how many lines it has and which of them repeat lines kept elsewhere."""
     return line_dedup.deduplicate(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine similarity of 0.95 or more."""
+    return cap_filters.link_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding, by integer inner product."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_table(spark, tables_dir, "embeddings").where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("values"))
+    return topk_search.search(vectors, F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of documents of 50 words or more that also stand in another document."""
+    found = passage_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
+    return found.withColumnRenamed("other", "other_doc_id")
