@@ -4,7 +4,8 @@ Lines are compared by their sets of character shingles.  A line's signature
 comes from the shingles that start where a word does (or after any character that
 isn't an ASCII letter or digit, so scripts without spaces take part), which are as
 alike as the full sets.  Each of 64 ranges of hash values gives its smallest value,
-empty ranges borrow from the next, and bands of these values make candidates.
+empty ranges borrow from the next, and bands of these values make candidates; a
+band takes its values from distant ranges, which rarely borrow the same one.
 Every candidate is verified exactly, on all shingles of both lines, against the
 first and the last line of its bucket, so the work grows with a bucket's size and
 not with its square.  Verified links are joined to components, and one line of each
@@ -20,25 +21,29 @@ from shopstream.llm.components import components
 from shopstream.llm.stored import stored
 
 SHINGLE = 8
-BANDS, ROWS = 10, 4
-STARTS = r"(?s)(?<![A-Za-z0-9])(?=(.{1,%d}))" % SHINGLE
+BANDS, ROWS = 12, 4
+#: The shingles of signatures are longer, since few short ones are peculiar to a line.
+STARTS = r"(?s)(?=(.{1,12}))(?:[A-Za-z0-9]++[^A-Za-z0-9]?|.)"
+
+#: Candidate lines up to this number are sent to every task, 16 bytes each; more are joined by a shuffle.
+BROADCAST_LINES = 1_000_000
 
 
 def _range(value: Column) -> Column:
     """Which of 64 ranges a non-negative hash value lies in."""
-    return F.shiftright(value, 57).cast("int")
+    return F.shiftright(value, 57)
 
 
 def band_values(lines: DataFrame) -> DataFrame:
     """Add ``bands`` to rows with a ``line`` that isn't blank."""
     hashes = F.transform(F.regexp_extract_all("line", F.lit(STARTS), F.lit(1)), lambda s: F.xxhash64(s).bitwiseAND(F.lit(2**63 - 1)))
-    before = lambda column, i: F.when(i == 0, -1).otherwise(_range(F.get(column, i - 1)))
+    before = lambda column, i: F.coalesce(_range(F.get(column, i - 1)), F.lit(-1))
     lines = lines.withColumn("hashes", F.sort_array(hashes))
-    lines = lines.withColumn("lows", F.filter("hashes", lambda h, i: _range(h) != before(F.col("hashes"), i)))
-    filled = F.concat(F.flatten(F.transform("lows", lambda h, i: F.array_repeat(h, _range(h) - before(F.col("lows"), i)))),
-                      F.array_repeat(F.get("lows", F.lit(0)), 63 - _range(F.element_at("lows", -1))))
+    lines = lines.withColumn("lows", F.filter("hashes", lambda h, i: ~_range(h).eqNullSafe(_range(F.get("hashes", i - 1)))))
+    filled = F.concat(F.flatten(F.transform("lows", lambda h, i: F.array_repeat(h, (_range(h) - before(F.col("lows"), i)).cast("int")))),
+                      F.array_repeat(F.get("lows", F.lit(0)), (63 - _range(F.element_at("lows", -1))).cast("int")))
     lines = lines.withColumn("filled", filled)
-    bands = F.array(*(F.xxhash64(F.lit(b), *(F.get("filled", F.lit(b * ROWS + r)) for r in range(ROWS))) for b in range(BANDS)))
+    bands = F.array(*(F.xxhash64(F.lit(b), *(F.get("filled", F.lit(b + 64 // ROWS * r)) for r in range(ROWS))) for b in range(BANDS)))
     return lines.withColumn("bands", bands).drop("hashes", "lows", "filled")
 
 
@@ -50,6 +55,15 @@ def shingles(line: Column) -> Column:
         F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(w, i * 2 + 1, F.lit(2 * SHINGLE)))))[0])
 
 
+def alike(left: Column, right: Column, similarity: float) -> Column:
+    """Whether the lines' sets of shingles have at least this Jaccard similarity."""
+    # lambda variables hold what would be computed again at each use
+    sets = F.array(F.struct(shingles(left).alias("left"), shingles(right).alias("right")))
+    counts = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s["left"], s["right"])).alias("common"),
+                                                  (F.size(s["left"]) + F.size(s["right"])).alias("both")))
+    return F.exists(counts, lambda c: c["common"] >= similarity * (c["both"] - c["common"]) - 1e-9)
+
+
 def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """Add ``n_lines`` and ``dropped_lines`` (positions from 0) to ``docs``.
 
@@ -61,20 +75,22 @@ def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", simila
     """
     docs = docs.drop("n_lines", "dropped_lines", "text_hash").withColumn("text_hash", F.xxhash64(F.col(text)))
     split = docs.select(F.col(key).alias("key"), "text_hash", F.posexplode(F.split(F.col(text), "\n")).alias("pos", "line")) \
-        .where(F.col("line").rlike(r"\S")).withColumn("line_hash", F.xxhash64("line"))
+        .where(F.trim("line") != "").withColumn("line_hash", F.xxhash64("line"))
     lines = stored(band_values(split).drop("line"), "line-signatures")
 
-    banded = lines.select("line_hash", F.explode("bands").alias("band"))
+    banded = lines.select("line_hash", F.explode("bands").alias("band")).repartition("band")  # one shuffle for both uses
     ends = banded.groupBy("band").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high")).where("low < high")
     pairs = stored(banded.join(ends, "band").select(F.col("line_hash").alias("a"), F.explode(F.array("low", "high")).alias("b"))
                    .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
     texts = stored(split.select("line_hash", "line").join(wanted, "line_hash", "left_semi").groupBy("line_hash")
-                   .agg(F.min("line").alias("line")).withColumn("shingles", shingles(F.col("line"))).drop("line"), "line-texts")
-    sides = pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("shingles").alias("left")), "a") \
-        .join(texts.select(F.col("line_hash").alias("b"), F.col("shingles").alias("right")), "b")
-    common = F.size(F.array_intersect("left", "right"))
-    links = sides.where(common >= similarity * (F.size("left") + F.size("right") - common) - 1e-9).select("a", "b")
+                   .agg(F.min("line").alias("line")), "line-texts")
+    sides = pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("left")), "a") \
+        .join(texts.select(F.col("line_hash").alias("b"), F.col("line").alias("right")), "b") \
+        .where(alike(F.col("left"), F.col("right"), similarity))
+    links = sides.select("a", "b")
     groups = components(links)
 
     first = lines.groupBy("line_hash").agg(F.min(F.struct("key", "text_hash", "pos")).alias("first"))
