@@ -35,11 +35,12 @@ ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 # " HH:mm:ss" time; or epoch milliseconds.
 READABLE_DATE = (r"^\d{4}-\d{2}-\d{2}"
                  r"(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?| \d{2}:\d{2}:\d{2})?$")
-EPOCH_MILLIS = r"^-?\d{1,15}$"
-# Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z,
-# the range Spark timestamps format and compare without overflow.
-MIN_EPOCH_MILLIS = -62135596800000
-MAX_EPOCH_MILLIS = 253402300799999
+EPOCH_MILLIS = r"^-?\d{1,19}$"
+# A timestamp counts microseconds in 64 bits.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+# Fields that must be JSON strings, not only text.
+TYPED_STRINGS = ["transactionId", "productCategory"]
 # Magnitude limit of price and amount.
 MAX_AMOUNT = 1e16
 
@@ -48,26 +49,31 @@ def _raw(fields: Column, name: str) -> Column:
     return F.try_element_at(fields, F.lit(name))
 
 
+def epoch_millis(raw: Column) -> Column:
+    """Epoch milliseconds as a number; null for other text and beyond a timestamp's range."""
+    millis = F.when(raw.rlike(EPOCH_MILLIS), raw).try_cast("bigint")
+    return F.when(millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis)
+
+
 def parse_event_time(raw: Column) -> Column:
     """Timestamp of a raw ``transactionDate`` text; null when unreadable.
 
     Each conversion only sees text whose shape it accepts (others get null),
     so no conversion fails and throws per row.
     """
-    millis = F.when(raw.rlike(EPOCH_MILLIS), raw).cast("bigint")
-    from_millis = F.timestamp_millis(F.when(millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis))
+    from_millis = F.timestamp_millis(epoch_millis(raw))
     from_text = F.try_to_timestamp(F.when(raw.rlike(READABLE_DATE), raw))
     return F.date_trunc("millisecond", F.coalesce(from_millis, from_text)).cast("timestamp")
 
 
 def _finite_amount(raw: Column) -> tuple[Column, Column]:
-    value = raw.try_cast("double")
+    value = F.when(raw.rlike(NUMBER), raw).try_cast("double")
     bad = raw.isNotNull() & (value.isNull() | F.isnan(value) | (F.abs(value) >= MAX_AMOUNT))
     return F.coalesce(value, F.lit(0.0)), bad
 
 
 def _quantity(raw: Column) -> tuple[Column, Column]:
-    value = raw.try_cast("double").try_cast("int")
+    value = F.when(raw.rlike(NUMBER), raw).try_cast("double").try_cast("int")
     bad = raw.isNotNull() & value.isNull()
     return F.coalesce(value, F.lit(0)), bad
 
@@ -118,8 +124,12 @@ def parse_once(df: DataFrame, json_col: str, alias: str) -> DataFrame:
     derived from it then stays above the generator instead of being pushed
     below it, where Catalyst would inline the parse into every reference.
     """
-    return df.select("*", F.explode(F.array(
-        F.from_json(F.col(json_col), "map<string,string>"))).alias(alias))
+    # The text stands inside another object: with anything after it, or more
+    # than one value, the last field is not reached.
+    whole = F.concat(F.lit('{"v":'), F.col(json_col), F.lit(',"end":1}'))
+    parsed = F.from_json(whole, "v map<string,string>, end int", {"allowSingleQuotes": "false"})
+    return df.select("*", F.explode(F.array(parsed)).alias("_parsed")) \
+        .withColumn(alias, F.when(F.col("_parsed.end") == 1, F.col("_parsed.v"))).drop("_parsed")
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -136,6 +146,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     reason = (F.when(F.col("value_text").isNull(), F.lit("null payload"))
               .when(is_null_literal, F.lit(None))
               .when(F.col("_fields").isNull(), F.lit("not a JSON object")))
+    for name in TYPED_STRINGS:
+        is_text = F.col("value_text").rlike(rf'"{name}"\s*:\s*("|null)')
+        checks.append((~is_text, f"{name} is not a string"))
     for condition, text in checks:
         reason = reason.when(condition, F.lit(text))
     status = (F.when(F.col("value_text").isNotNull() & is_null_literal, F.lit(SKIPPED))

@@ -9,7 +9,7 @@ document table.
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 from shopstream.functions.codec import document_json
 from shopstream.functions.dates import iso_second_text, readable_date_text
 from shopstream.functions.money import cents, to_money
-from shopstream.operators.decode import parse_once, parse_transaction_fields
+from shopstream.operators.decode import MAX_AMOUNT, epoch_millis, parse_once, parse_transaction_fields
 from shopstream.schema import COLUMNS, JSON_NAMES
 
 DATE_FIELD = "transactionDate"
 PAGE_SIZE = 10
 
 
-def export_documents(latest: DataFrame) -> DataFrame:
+def export_documents(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One document per transaction: doc_id is the transaction id, source the
-    camelCase JSON with every field and the date as epoch milliseconds."""
-    return latest.select(F.col("transaction_id").alias("doc_id"), document_json().alias("source"))
+    camelCase JSON with every field and the date as epoch milliseconds.
+    Columns named in ``keep`` stay."""
+    return latest.select(F.col("transaction_id").alias("doc_id"), document_json().alias("source"), *keep)
 
 
 def documents_to_transactions(docs: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def reindex_date(docs: DataFrame, render: Callable[[Column], Column],
     Null and non-integer values stay as they are.
     """
     raw = F.get_json_object("source", f"$.{field}")
-    millis = F.when(raw.rlike(r"^-?\d{1,15}$"), raw.try_cast("bigint"))
+    millis = epoch_millis(raw)
     text = render(F.timestamp_millis(millis))
     pattern = r'("' + field + r'"\s*:\s*)-?\d+'
     rewritten = F.regexp_replace(F.col("source"), F.lit(pattern),
@@ -124,7 +125,9 @@ def search_all(docs: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def _dashboard_fields(docs: DataFrame) -> DataFrame:
     parsed = docs.select(F.from_json(
         "source", "productCategory string, totalAmount string, transactionDate string").alias("d"))
-    amount = F.coalesce(cents(F.col("d.totalAmount").try_cast("double")), F.lit(0).cast("decimal(18,2)"))
+    value = F.col("d.totalAmount").try_cast("double")
+    # no sale is this large: such a document counts, with an amount of 0
+    amount = F.coalesce(cents(F.when(F.abs(value) < MAX_AMOUNT, value)), F.lit(0).cast("decimal(18,2)"))
     return parsed.select(F.col("d.productCategory").alias("category"), amount.alias("amount"),
                          F.col("d.transactionDate").alias("date_text"))
 
@@ -139,7 +142,7 @@ def index_category_counts(docs: DataFrame) -> DataFrame:
 def index_daily_histogram(docs: DataFrame) -> DataFrame:
     """Documents and sales per UTC day of the epoch-millisecond transactionDate."""
     fields = _dashboard_fields(docs)
-    millis = F.when(F.col("date_text").rlike(r"^-?\d{1,15}$"), F.col("date_text").try_cast("bigint"))
+    millis = epoch_millis(F.col("date_text"))
     return (fields.select(F.to_date(F.timestamp_millis(millis)).alias("day"), "amount")
             .where(F.col("day").isNotNull())
             .groupBy("day")

@@ -23,9 +23,9 @@ def latest_per_key(tx: DataFrame, key: str = "transaction_id",
 
 def latest_transactions(tx: DataFrame) -> DataFrame:
     """Latest accepted version of each transaction id, the last to arrive winning
-    whatever its event time.  Columns: the twelve fields, message_ts,
-    partition and offset of the winning message."""
-    return latest_per_key(tx).select(*COLUMNS, "message_ts", "partition", "offset")
+    whatever its event time.  Columns: the twelve fields, and the partition,
+    offset and message_ts of the winning message."""
+    return latest_per_key(tx).select(*COLUMNS, "partition", "offset", "message_ts")
 
 
 def transaction_versions(tx: DataFrame) -> DataFrame:

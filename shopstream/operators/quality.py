@@ -54,9 +54,10 @@ def approx_distinct_customers(tx: DataFrame, day: Column,
 
     One Theta sketch per day, merged map-side, so memory per day is bounded
     whatever the number of customers and a repeated message changes nothing.
+    Ids get a prefix, because the sketch skips empty text.
     """
     return (tx.groupBy(day.alias("transaction_date"))
-            .agg(F.theta_sketch_agg("customer_id", lg_entries).alias("_sketch"))
+            .agg(F.theta_sketch_agg(F.concat(F.lit("c"), "customer_id"), lg_entries).alias("_sketch"))
             .select("transaction_date",
                     F.theta_sketch_estimate("_sketch").cast("double").alias("customers_estimate")))
 

@@ -10,9 +10,8 @@ job returns its main output read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopstream.functions.codec import transaction_line
 from shopstream.operators.decode import decode_transactions as decode
@@ -26,10 +25,10 @@ from shopstream.session import ensure_utc, run_folder
 from shopstream.sinks.keyed_table import KeyedTable
 from shopstream.sources.tables import read_table, single_file_glob, table_path
 from shopstream.sources.topic import topic_file_stream
-from shopstream.streaming.common import BATCH_COLUMN, await_query
+from shopstream.streaming.common import await_query
 from shopstream.streaming.facts import fact_stream
 from shopstream.streaming.fanout import fanout_stream
-from shopstream.streaming.totals import DAILY_SUMS_KEYS, DAILY_SUMS_SCHEMA, sales_stream
+from shopstream.streaming.totals import DAILY_SUMS_KEYS, DAILY_SUMS_SCHEMA
 
 SALES_GROUP = "sales-ingest"
 # Files of a landed topic taken per micro-batch: bounds the work of each
@@ -88,8 +87,7 @@ def daily_sums_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType(list(REJECTED_SCHEMA.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
+    return KeyedTable(spark, path, REJECTED_SCHEMA, ["partition", "offset"]).read()
 
 
 # --- batch upserts ----------------------------------------------------------
@@ -142,8 +140,8 @@ def run_fact_job(spark: SparkSession, tables_dir: str, root: str, facts: bool, i
 
 def run_sales_job(spark: SparkSession, tables_dir: str, root: str,
                   category: bool, day: bool, month: bool) -> None:
-    await_query(sales_stream(
-        topic_source(spark, tables_dir), f"{root}/_checkpoints/sales", daily_sums_table(spark, root),
+    await_query(fanout_stream(
+        topic_source(spark, tables_dir), f"{root}/_checkpoints/sales", f"{root}/rejected_messages",
         category=category_table(spark, root, tables_dir) if category else None,
         day=day_table(spark, root, tables_dir) if day else None,
         month=month_table(spark, root, tables_dir) if month else None))
@@ -263,14 +261,17 @@ def text_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines
 
 
-def console_job(spark: SparkSession, tables_dir: str, rows_per_batch: int = 20) -> DataFrame:
-    """Print decoded transactions to the console as they arrive; returns the
-    decoded rows."""
+def print_line(row: Row) -> None:
+    print(row["line"], flush=True)
+
+
+def console_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Print every decoded transaction as it arrives, on the console of the
+    executor that decodes it; returns the decoded rows."""
     ensure_utc(spark)
     root = run_folder(spark, "console_job")
-    query = (decode(topic_source(spark, tables_dir))
-             .writeStream.format("console").option("numRows", str(rows_per_batch))
-             .option("truncate", "false").option("checkpointLocation", f"{root}/_checkpoint")
+    query = (decode(topic_source(spark, tables_dir)).select(transaction_line().alias("line"))
+             .writeStream.foreach(print_line).option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
     await_query(query)
     return batch.accepted(spark, tables_dir)

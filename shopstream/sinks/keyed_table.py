@@ -1,94 +1,88 @@
 """A Parquet table with a primary key, written by upsert.
 
-Rows are spread over ``buckets`` folders by a hash of the key
-(``key_bucket=N``).  An upsert reads only the buckets its load touches
-(partition pruning on the list of touched bucket numbers, at most
-``buckets`` of them), keeps the stored rows whose key the load does not
-carry, adds the load, and replaces exactly those buckets with dynamic
-partition overwrite; other buckets are not rewritten.  The bucket is a hash of the key, never a
-date, because a correction may move a row to another date.
-
-The load is checkpointed into the session's checkpoint folder first: it is
-used three times (touched buckets, keys to replace, new rows) and would
-otherwise be recomputed from its source each time.  Stored files of a
-touched bucket are replaced only when the write job commits, after every
-task has read them.  An upsert is idempotent: repeating it, or resuming it
-after a failure during the commit, yields the same table, as long as one
-writer runs at a time.
+An upsert appends its rows as one more load; nothing stored is rewritten.  Reading
+resolves each key to its newest row.  Newest means last to arrive in the topic,
+where a load carries ``message_ts``, ``partition`` and ``offset``, so the order of
+loads doesn't matter; rows of equal or no arrival are ordered by load.
+
+Writes use as many tasks as the load has partitions.  A write that fails leaves
+only files that no reader sees, and repeating it gives the same table.  One writer
+runs at a time.  ``compact_to`` writes the resolved rows as a new table when old
+versions take too much room.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from shopstream.session import checkpoint_root
+from shopstream.schema import ARRIVAL_ORDER
 
-BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 16
+LOAD = "_load"
+ARRIVAL = {f"_{name}": name for name in ARRIVAL_ORDER}
+ARRIVAL_TYPES = {"message_ts": T.TimestampType(), "partition": T.IntegerType(), "offset": T.LongType()}
 
 
 class KeyedTable:
     """A keyed Parquet table at ``path`` with ``schema`` and primary ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: list[str], buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
         missing = [k for k in keys if k not in schema.fieldNames()]
         if missing:
             raise ValueError(f"key columns {missing} are not in the schema")
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.keys = list(keys)
-        self.buckets = buckets
-        self._stored_schema = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        self.keys = keys
+        self._stored_schema = T.StructType([
+            *schema.fields, *(T.StructField(stored, ARRIVAL_TYPES[name]) for stored, name in ARRIVAL.items()),
+            T.StructField(LOAD, T.LongType())])
 
     def exists(self) -> bool:
-        """Whether the table folder exists (resolving the path raises when it
-        does not; no job runs)."""
+        """Whether the table folder exists."""
         try:
-            self.spark.read.schema(self._stored_schema).parquet(self.path)
+            self._stored()
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def create_if_absent(self, initial: DataFrame | None = None) -> "KeyedTable":
         """Create the table when it is missing, holding ``initial`` (one row per key)."""
         if not self.exists():
-            rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
-            self._write(self._conform(rows).withColumn(BUCKET, self.bucket_of()), mode="overwrite")
+            self._append(initial if initial is not None else self.spark.createDataFrame([], self.schema), 0)
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(self.path).drop(BUCKET)
+        """The newest row of each key."""
+        newest_first = Window.partitionBy(*self.keys).orderBy(*(F.desc_nulls_last(c) for c in [*ARRIVAL, LOAD]))
+        return (self._stored().withColumn("_rank", F.row_number().over(newest_first))
+                .where(F.col("_rank") == 1).select(*self.schema.fieldNames()))
 
     def upsert(self, load: DataFrame) -> None:
         """Insert or replace the rows of ``load``, which holds one row per key.
 
         A key present in the load takes all the load's values, nulls included.
         """
-        checkpoint_root(self.spark)
-        load = self._conform(load).withColumn(BUCKET, self.bucket_of()).checkpoint(eager=True)
-        # At most ``buckets`` small numbers: the stored scan is then pruned to
-        # the touched bucket folders before any file is read.
-        touched = [r[0] for r in load.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = (self.spark.read.schema(self._stored_schema).parquet(self.path)
-                  .where(F.col(BUCKET).isin(touched)))
-        kept = stored.join(load.select(*self.keys, BUCKET), self.keys + [BUCKET], "left_anti")
-        self._write(kept.unionByName(load), mode="overwrite", dynamic=True)
-
-    def _conform(self, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-
-    def _write(self, df: DataFrame, mode: str, dynamic: bool = False) -> None:
-        writer = df.repartition(BUCKET).write.mode(mode).partitionBy(BUCKET)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+        last = self._stored().agg(F.max(LOAD)).first()[0]
+        self._append(load, (last or 0) + 1)
+
+    def compact_to(self, path: str) -> "KeyedTable":
+        """A new table at ``path`` with only the newest row of each key, arrival included."""
+        compacted = KeyedTable(self.spark, path, self.schema, self.keys)
+        newest_first = Window.partitionBy(*self.keys).orderBy(*(F.desc_nulls_last(c) for c in [*ARRIVAL, LOAD]))
+        (self._stored().withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1)
+         .drop("_rank").write.parquet(path))
+        return compacted
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(self.path)
+
+    def _append(self, df: DataFrame, number: int) -> None:
+        arrival = [(F.col(name) if name in df.columns and name not in self.schema.fieldNames() else F.lit(None))
+                   .cast(ARRIVAL_TYPES[name]).alias(stored) for stored, name in ARRIVAL.items()]
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        df.select(*columns, *arrival, F.lit(number).cast("long").alias(LOAD)).write.mode("append").parquet(self.path)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopstream.schema import REJECTED_SCHEMA
+from shopstream.sinks.keyed_table import KeyedTable
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -19,6 +22,12 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH_COLUMN).parquet(path))
 
 
+def quarantine(rejected: DataFrame, path: str) -> None:
+    """Add rejected messages to the quarantine table at ``path``, keyed by their
+    place in the topic, so a replay adds none twice however it is split."""
+    KeyedTable(rejected.sparkSession, path, REJECTED_SCHEMA, ["partition", "offset"]).create_if_absent().upsert(rejected)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
     """Start a query with its checkpoint; ``available_now`` processes what is

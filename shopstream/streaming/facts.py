@@ -1,9 +1,9 @@
 """Streaming maintenance of the transaction table and the document index.
 
 Per micro-batch: decode, keep the last arrival of each id, upsert the
-transaction table and the index, and quarantine bad messages.  Batches come
-in arrival order, so a later batch's version of an id replaces an earlier
-one; repeating a batch upserts the same rows again.
+transaction table and the index, and quarantine bad messages.  Rows carry their arrival, so the last version
+to arrive wins however the topic is split into batches, and repeating a batch
+changes nothing.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from shopstream.operators.decode import accepted_transactions, classify_messages
 from shopstream.operators.documents import export_documents
 from shopstream.operators.latest import latest_transactions
 from shopstream.sinks.bulk import write_bulk_requests
+from shopstream.schema import ARRIVAL_ORDER
 from shopstream.sinks.keyed_table import KeyedTable
-from shopstream.streaming.common import for_each_batch, start, write_batch_partition
+from shopstream.streaming.common import for_each_batch, quarantine, start
 
 
 def fact_stream(messages: DataFrame, checkpoint: str, facts: KeyedTable | None = None,
@@ -32,7 +33,7 @@ def fact_stream(messages: DataFrame, checkpoint: str, facts: KeyedTable | None =
         batch.persist()
         try:
             if quarantine_path:
-                write_batch_partition(rejected_messages(batch), quarantine_path, batch_id)
+                quarantine(rejected_messages(batch), quarantine_path)
             latest = latest_transactions(accepted_transactions(batch))
             if facts is not None or index is not None or bulk_path:
                 latest = latest.persist()
@@ -40,7 +41,7 @@ def fact_stream(messages: DataFrame, checkpoint: str, facts: KeyedTable | None =
                 if facts is not None:
                     facts.upsert(latest)
                 if index is not None:
-                    index.upsert(export_documents(latest))
+                    index.upsert(export_documents(latest, keep=ARRIVAL_ORDER))
                 if bulk_path:
                     write_bulk_requests(export_documents(latest), f"{bulk_path}/batch_id={batch_id}",
                                         index_name)

@@ -17,29 +17,35 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.operators.decode import accepted_transactions, classify_messages, rejected_messages
 from shopstream.operators.documents import export_documents
 from shopstream.operators.latest import latest_transactions
+from shopstream.schema import ARRIVAL_ORDER
 from shopstream.sinks.keyed_table import KeyedTable
-from shopstream.streaming.common import for_each_batch, start, write_batch_partition
+from shopstream.streaming.common import for_each_batch, quarantine, start
 from shopstream.streaming.totals import add_batch_to_daily_sums, batch_daily_sums, refresh_sales_tables
 
 
-def fanout_stream(messages: DataFrame, checkpoint: str, facts: KeyedTable, index: KeyedTable,
-                  category: KeyedTable, day: KeyedTable, month: KeyedTable, quarantine_path: str,
+def fanout_stream(messages: DataFrame, checkpoint: str, quarantine_path: str, facts: KeyedTable | None = None,
+                  index: KeyedTable | None = None, category: KeyedTable | None = None,
+                  day: KeyedTable | None = None, month: KeyedTable | None = None,
                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Run the whole job over ``messages`` with its progress in ``checkpoint``."""
+    """Run the job over ``messages`` with its progress in ``checkpoint``, for the tables given."""
     classified = classify_messages(messages)
     daily = batch_daily_sums(messages.sparkSession, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch_partition(rejected_messages(batch), quarantine_path, batch_id)
+            quarantine(rejected_messages(batch), quarantine_path)
             accepted = accepted_transactions(batch)
             latest = latest_transactions(accepted).persist()
             try:
-                facts.upsert(latest)
-                index.upsert(export_documents(latest))
+                if facts is not None:
+                    facts.upsert(latest)
+                if index is not None:
+                    index.upsert(export_documents(latest, keep=ARRIVAL_ORDER))
             finally:
                 latest.unpersist()
+            if category is None and day is None and month is None:
+                return
             touched = add_batch_to_daily_sums(accepted, daily, batch_id).persist()
             try:
                 refresh_sales_tables(touched, daily, category, day, month)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.decode import accepted_transactions, classify_messages, rejected_messages
-from shopstream.streaming.common import for_each_batch, start, write_batch_partition
+from shopstream.streaming.common import for_each_batch, quarantine, start, write_batch_partition
 
 
 def ingest_with_quarantine(messages: DataFrame, accepted_path: str, quarantine_path: str,
@@ -24,7 +24,7 @@ def ingest_with_quarantine(messages: DataFrame, accepted_path: str, quarantine_p
         batch.persist()
         try:
             write_batch_partition(accepted_transactions(batch), accepted_path, batch_id)
-            write_batch_partition(rejected_messages(batch), quarantine_path, batch_id)
+            quarantine(rejected_messages(batch), quarantine_path)
         finally:
             batch.unpersist()
 

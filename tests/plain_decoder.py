@@ -28,10 +28,9 @@ def _number(x):
     if isinstance(x, bool):
         return None, False
     if isinstance(x, str):
-        try:
-            x = float(x.strip())
-        except ValueError:
+        if not re.fullmatch(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*", x):
             return None, False
+        x = float(x)
     return float(x), True
 
 
@@ -40,9 +39,9 @@ def _event_time(x):
         return None, True
     if isinstance(x, bool) or isinstance(x, float):
         return None, False
-    if isinstance(x, int) or (isinstance(x, str) and re.fullmatch(r"-?\d{1,15}", x)):
+    if isinstance(x, int) or (isinstance(x, str) and re.fullmatch(r"-?\d{1,19}", x)):
         ms = int(x)
-        if not -62135596800000 <= ms <= 253402300799999:
+        if abs(ms) > (2**63 - 1) // 1000:
             return None, False
         return _EPOCH + dt.timedelta(milliseconds=ms), True
     m = _DATE.fullmatch(x)
@@ -81,7 +80,7 @@ def decode(value: bytes | None):
         return "rejected", None
     if not isinstance(obj, dict) or any(k not in NAMES for k in obj):
         return "rejected", None
-    if obj.get("transactionId") is None or obj.get("productCategory") is None:
+    if not isinstance(obj.get("transactionId"), str) or not isinstance(obj.get("productCategory"), str):
         return "rejected", None
     for name in STRINGS:
         v = obj.get(name)

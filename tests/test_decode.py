@@ -135,3 +135,19 @@ def test_base_message_decodes(spark):
     assert row["status"] == "accepted"
     assert row["transaction_id"] == BASE["transactionId"]
     assert row["transaction_date"] == dt.datetime(2023, 12, 31, 10)
+
+
+@pytest.mark.parametrize("value", [
+    payload() + b" and more", payload() + payload(), payload() + b", {}", payload() + b"]",
+    payload().replace(b'"', b"'"), payload(transactionId=123), payload(transactionId=True), payload(productCategory={"a": 1}),
+    payload(totalAmount="12d"), payload(totalAmount="0x1p3"), payload(productQuantity="2f"),
+])
+def test_only_one_json_object_with_typed_fields_is_accepted(spark, value):
+    assert classify_one(spark, value)["status"] == "rejected"
+    assert plain_decode(value)[0] == "rejected"
+
+
+def test_dates_after_year_9999_are_kept(spark):
+    ensure_utc(spark)
+    tx = accepted_transactions(classify_messages(messages_df(spark, [record(payload(transactionDate=1700000000000000), 0)])))
+    assert tx.select(F.unix_millis("transaction_date")).first()[0] == 1700000000000000

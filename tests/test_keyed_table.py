@@ -1,7 +1,10 @@
 """Keyed Parquet tables written by upsert."""
 
 import os
+from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.sinks.keyed_table import KeyedTable
@@ -11,7 +14,7 @@ SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.
 
 
 def table(spark, path):
-    return KeyedTable(spark, path, SCHEMA, ["k"], buckets=4)
+    return KeyedTable(spark, path, SCHEMA, ["k"])
 
 
 def frame(spark, rows):
@@ -50,15 +53,25 @@ def test_upsert_replaces_all_columns_and_is_idempotent(spark, scratch_dir):
     assert once == expected
 
 
-def test_only_touched_buckets_are_rewritten(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "t")
-    t = table(spark, path).create_if_absent(frame(spark, [(f"k{i}", float(i), "old") for i in range(40)]))
-    before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("key_bucket=")}
-    load = frame(spark, [("k1", -1.0, "new")])
-    touched = t.spark.createDataFrame([("k1",)], "k string").select(t.bucket_of().alias("b")).first()["b"]
+def test_newest_arrival_wins_whatever_the_order_of_loads(spark, scratch_dir):
+    t = table(spark, os.path.join(scratch_dir, "t")).create_if_absent(frame(spark, [("a", 0.0, "old")]))
+    arrived = "k string, v double, note string, message_ts timestamp, partition int, offset long"
+    newer = spark.createDataFrame([("a", 2.0, "newer", datetime(2024, 1, 2), 0, 5)], arrived)
+    older = spark.createDataFrame([("a", 1.0, "older", datetime(2024, 1, 1), 3, 9), ("b", 1.0, None, datetime(2024, 1, 1), 3, 8)], arrived)
+    t.upsert(newer)
+    t.upsert(older)
+    assert content(t) == [("a", 2.0, "newer"), ("b", 1.0, None)]
+    assert content(t.compact_to(os.path.join(scratch_dir, "compact"))) == content(t)
+
+
+def test_failed_write_loses_nothing_and_can_be_repeated(spark, scratch_dir):
+    t = table(spark, os.path.join(scratch_dir, "t")).create_if_absent(frame(spark, [(f"k{i}", float(i), "old") for i in range(50)]))
+    before = content(t)
+    load = spark.range(0, 8, 1, 8).select(F.concat(F.lit("k"), "id").alias("k"), F.lit(-1.0).alias("v"), F.lit("new").alias("note"))
+    broken = load.withColumn("note", F.when(F.col("k") == "k7", F.raise_error(F.lit("lost"))).otherwise(F.col("note")))
+    with pytest.raises(Exception, match="lost"):
+        t.upsert(broken)
+    assert content(t) == before
     t.upsert(load)
-    after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("key_bucket=")}
-    for d, files in before.items():
-        if d != f"key_bucket={touched}":
-            assert after[d] == files
-    assert after[f"key_bucket={touched}"] != before[f"key_bucket={touched}"]
+    assert len(content(t)) == 50 and sum(r[1] == -1.0 for r in content(t)) == 8
+    assert len([f for f in os.listdir(t.path) if f.endswith(".parquet")]) >= 8
