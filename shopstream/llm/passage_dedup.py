@@ -41,6 +41,16 @@ def choose_suffixes(words: np.ndarray, first: np.ndarray, least: int) -> tuple[n
     return starts, (lowest[starts] & np.uint64((1 << 24) - 1)).astype(np.int64)
 
 
+def _together(owner: np.ndarray, value: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+    """One row for each owner and value, with lists of the columns: a text that
+    says the same again and again gives one row for it."""
+    order = np.lexsort((value, owner))
+    owner, value = owner[order], value[order]
+    begins = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (value[1:] != value[:-1])])[:len(owner)])
+    offsets = pa.array(np.append(begins, len(owner)).astype(np.int32))
+    return owner[begins], value[begins], [pa.ListArray.from_arrays(offsets, pa.array(c[order].astype(np.int32))) for c in columns]
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 50) -> DataFrame:
     """(``key``, start, end, other): the spans of each document, in characters, whose
     passages of ``least`` or more successive words also stand in another document.
@@ -63,8 +73,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 words = hash_words(data, begins, ends)
                 kept = np.unique(choose_suffixes(words, first, least)[1])
                 owner = np.searchsorted(first, kept, "right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(names[row + owner]), pa.array((kept - first[owner]).astype(np.int32)),
-                                                  pa.array(hash_ranges(words, kept, kept + prefix).view(np.int64))], names=["text_hash", "pos", "suffix"])
+                owner, suffix, places = _together(owner, hash_ranges(words, kept, kept + prefix).view(np.int64), kept - first[owner])
+                yield pa.RecordBatch.from_arrays([pa.array(names[row + owner]), pa.array(suffix), *places], names=["text_hash", "suffix", "positions"])
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,22 +89,26 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 starts = starts[alive[chosen]]
                 owner = np.searchsorted(first, starts, "right") - 1
                 chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                place = lambda at: pa.array((chars[at] - chars[offsets[owner]]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.array(names[row + owner]), pa.array(hash_ranges(words, starts, starts + least).view(np.int64)),
-                                                  place(begins[starts]), place(ends[starts + least - 1])], names=["text_hash", "passage", "start", "end"])
+                before = chars[offsets[owner]]
+                owner, passage, places = _together(owner, hash_ranges(words, starts, starts + least).view(np.int64),
+                                                   chars[begins[starts]] - before, chars[ends[starts + least - 1]] - before)
+                yield pa.RecordBatch.from_arrays([pa.array(names[row + owner]), pa.array(passage), *places],
+                                                 names=["text_hash", "passage", "starts", "ends"])
 
     holders = stored(rows.groupBy("text_hash").agg(F.count("*").alias("copies"), F.min("key").alias("holder"), F.max("key").alias("last"),
                                                    F.max(F.regexp_count("text", F.lit(r"[^\t-\r ]+"))).alias("words"), F.max(F.length("text")).alias("chars")),
                      "passage-texts")
     sorted_by = lambda column: Window.partitionBy(column)
     ends = lambda column: {"low": F.min("text_hash").over(sorted_by(column)), "high": F.max("text_hash").over(sorted_by(column))}
-    found = rows.select("text_hash", "text").mapInArrow(suffixes, "text_hash long, pos int, suffix long")
-    alive = found.withColumns(ends("suffix")).where("low < high").groupBy("text_hash").agg(F.collect_set("pos").alias("positions")) \
+    found = rows.select("text_hash", "text").mapInArrow(suffixes, "text_hash long, suffix long, positions array<int>")
+    alive = found.withColumns(ends("suffix")).where("low < high").groupBy("text_hash").agg(F.flatten(F.collect_list("positions")).alias("positions")) \
         .join(holders.select("text_hash", "holder"), "text_hash")
     texts = rows.join(alive, (rows["text_hash"] == alive["text_hash"]) & rows["key"].eqNullSafe(alive["holder"])) \
         .select(alive["text_hash"], "text", "positions")
-    matched = texts.mapInArrow(passages, "text_hash long, passage long, start int, end int").withColumns(ends("passage")).where("low < high") \
-        .select("text_hash", "start", "end", F.when(F.col("low") == F.col("text_hash"), F.col("high")).otherwise(F.col("low")).alias("other"))
+    matched = texts.mapInArrow(passages, "text_hash long, passage long, starts array<int>, ends array<int>") \
+        .withColumns(ends("passage")).where("low < high") \
+        .select("text_hash", F.explode(F.arrays_zip("starts", "ends")).alias("at"), "low", "high") \
+        .select("text_hash", F.col("at.starts").alias("start"), F.col("at.ends").alias("end"), F.when(F.col("low") == F.col("text_hash"), F.col("high")).otherwise(F.col("low")).alias("other"))
 
     so_far = Window.partitionBy("text_hash").orderBy("start", "end")
     begins = F.coalesce(F.col("start") > F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
