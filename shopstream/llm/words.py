@@ -22,7 +22,7 @@ _INVERSE = pow(_BASE, -1, 2**64)
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text",
-                max_bytes: int = 4 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+                max_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of runs of rows of about ``max_bytes``.
 
     Nulls count as empty.  A longer text is a run of its own.
