@@ -122,7 +122,7 @@ DECODE_TRANSACTIONS_SQL = CLASSIFIED_CTE + "SELECT * FROM accepted"
 REJECTED_MESSAGES_SQL = CLASSIFIED_CTE + """SELECT "partition", "offset", message_ts, value_text, reason
 FROM classified WHERE status = 'rejected'"""
 
-LATEST_TRANSACTIONS_SQL = CLASSIFIED_CTE + f"""SELECT {_COLUMNS}, message_ts, "partition", "offset"
+LATEST_TRANSACTIONS_SQL = CLASSIFIED_CTE + f"""SELECT {_COLUMNS}, "partition", "offset", message_ts
 FROM latest"""
 
 TRANSACTION_VERSIONS_SQL = CLASSIFIED_CTE + """SELECT transaction_id, count(*) AS messages,
