@@ -105,7 +105,15 @@ def cumulative_category_sales(tx: DataFrame, time_col: Column | None = None) ->
 def running_totals(tx: DataFrame, key_cols: list[Column], key_names: list[str],
                    order_cols: list[str] = ARRIVAL_ORDER,
                    slice_seconds: int = RUNNING_SLICE_SECONDS) -> DataFrame:
-    """Per-row running total of ``total_amount`` within each key, in arrival order.
+    """``running_sums`` with the sum returned as the double ``running_total``."""
+    sums = running_sums(tx, key_cols, key_names, order_cols, slice_seconds)
+    return sums.select("partition", "offset", *key_names, to_money("running_sum").alias("running_total"))
+
+
+def running_sums(tx: DataFrame, key_cols: list[Column], key_names: list[str],
+                 order_cols: list[str] = ARRIVAL_ORDER,
+                 slice_seconds: int = RUNNING_SLICE_SECONDS) -> DataFrame:
+    """Per-row running sum of ``total_amount`` within each key, in arrival order.
 
     The first ``order_cols`` entry must be a timestamp.  Rows are cut into
     time slices of ``slice_seconds``; one window sums within (key, slice) and
@@ -117,7 +125,7 @@ def running_totals(tx: DataFrame, key_cols: list[Column], key_names: list[str],
     (the key's text and a null flag), so the rows are shuffled once, the
     slice sums reuse that shuffle, and the join needs no further exchange.
 
-    Returns partition, offset, the key columns and running_total.
+    Returns partition, offset, the key columns and the decimal running_sum.
     """
     slice_micros = slice_seconds * 1_000_000
     key_types = tx.select(*[c.alias(n) for c, n in zip(key_cols, key_names)]).schema
@@ -148,4 +156,4 @@ def running_totals(tx: DataFrame, key_cols: list[Column], key_names: list[str],
                 for f in key_types.fields]
     return (within.join(before, slice_keys)
             .select("partition", "offset", *keys_out,
-                    to_money(F.col("_before") + F.col("_within")).alias("running_total")))
+                    (F.col("_before") + F.col("_within")).alias("running_sum")))

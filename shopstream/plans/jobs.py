@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.codec import transaction_line
 from shopstream.operators.decode import decode_transactions as decode
@@ -48,16 +49,16 @@ def _one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
-def facts_table(spark: SparkSession, root: str, tables_dir: str) -> KeyedTable:
+def facts_table(spark: SparkSession, root: str, tables_dir: str | None) -> KeyedTable:
     schema, keys = KEYED_TABLES["transactions"]
-    return KeyedTable(spark, f"{root}/transactions", schema, keys).create_if_absent(
-        _one_per_key(read_table(spark, tables_dir, "tx_facts"), keys))
+    prior = None if tables_dir is None else _one_per_key(read_table(spark, tables_dir, "tx_facts"), keys)
+    return KeyedTable(spark, f"{root}/transactions", schema, keys).create_if_absent(prior)
 
 
-def index_table(spark: SparkSession, root: str, tables_dir: str) -> KeyedTable:
+def index_table(spark: SparkSession, root: str, tables_dir: str | None) -> KeyedTable:
     schema, keys = KEYED_TABLES["index_transactions"]
-    return KeyedTable(spark, f"{root}/index_transactions", schema, keys).create_if_absent(
-        _one_per_key(read_table(spark, tables_dir, "tx_documents"), keys))
+    prior = None if tables_dir is None else _one_per_key(read_table(spark, tables_dir, "tx_documents"), keys)
+    return KeyedTable(spark, f"{root}/index_transactions", schema, keys).create_if_absent(prior)
 
 
 def category_table(spark: SparkSession, root: str, tables_dir: str | None) -> KeyedTable:
@@ -187,7 +188,7 @@ def month_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return month_table(spark, root, tables_dir).read()
 
 
-def fanout_outputs(spark: SparkSession, root: str, tables_dir: str) -> DataFrame:
+def fanout_outputs(spark: SparkSession, root: str, tables_dir: str | None = None) -> DataFrame:
     """Row count of every output of the deployed job under ``root``."""
     outputs = {
         "transactions": facts_table(spark, root, tables_dir).read(),
@@ -205,14 +206,29 @@ def fanout_outputs(spark: SparkSession, root: str, tables_dir: str) -> DataFrame
     return result
 
 
+def start_job(messages: DataFrame, output: str, checkpoint: str | None = None, tables_dir: str | None = None,
+              available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start the complete job over a stream of messages (``sources.topic_stream``).
+
+    One read of the topic feeds the transaction table, the index, the quarantine
+    and the three sales tables, all under the folder ``output``, which
+    ``fanout_outputs`` counts.  Progress is kept in ``checkpoint``, by default in
+    ``output`` too: a later call with the same folders only takes new messages.
+    New tables start from the stored ones in ``tables_dir``, if given.  The job
+    stops at the end of the topic, or without ``available_now`` runs on, every
+    ``processing_time`` (such as ``"1 minute"``).
+    """
+    spark = messages.sparkSession
+    ensure_utc(spark)
+    return fanout_stream(
+        messages, checkpoint or f"{output}/_checkpoint", f"{output}/rejected_messages",
+        facts=facts_table(spark, output, tables_dir), index=index_table(spark, output, tables_dir),
+        category=category_table(spark, output, tables_dir), day=day_table(spark, output, tables_dir),
+        month=month_table(spark, output, tables_dir), available_now=available_now, processing_time=processing_time)
+
+
 def run_fanout(spark: SparkSession, tables_dir: str, root: str, checkpoint: str) -> None:
-    """The deployed job: one read of the topic feeding the transaction table,
-    the index, the quarantine and the three sales tables."""
-    await_query(fanout_stream(
-        topic_source(spark, tables_dir), checkpoint,
-        facts=facts_table(spark, root, tables_dir), index=index_table(spark, root, tables_dir),
-        category=category_table(spark, root, tables_dir), day=day_table(spark, root, tables_dir),
-        month=month_table(spark, root, tables_dir), quarantine_path=f"{root}/rejected_messages"))
+    await_query(start_job(topic_source(spark, tables_dir), root, checkpoint, tables_dir))
 
 
 def fanout_job(spark: SparkSession, tables_dir: str) -> DataFrame:

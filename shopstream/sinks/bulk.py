@@ -1,10 +1,10 @@
 """Bulk index requests for a search server, written as files.
 
-Each output file is one ``_bulk`` request body: for every document an
-``index`` action line naming the index and the document id, then the
-source line.  Sending a file replaces the documents of those ids, so
-resending a file changes nothing.  The files are written by the executors;
-a separate sender posts them.
+For every document a file has an ``index`` action line naming the index and the
+document id, then the source line.  A sender posts each file to ``_bulk``, in
+requests of as many pairs of lines as the server takes.  That replaces the documents
+of those ids, so sending a file again changes nothing.  There is one file for each
+partition, written by the executors.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DOCS_PER_REQUEST = 1000
-
 
 def bulk_request_lines(docs: DataFrame, index: str) -> DataFrame:
     """One two-line text record (action, source) per document."""
@@ -22,9 +20,7 @@ def bulk_request_lines(docs: DataFrame, index: str) -> DataFrame:
     return docs.select(F.concat(action, F.lit("\n"), F.col("source")).alias("value"))
 
 
-def write_bulk_requests(docs: DataFrame, path: str, index: str,
-                        docs_per_request: int = DOCS_PER_REQUEST) -> None:
-    """Write request bodies of at most ``docs_per_request`` documents to ``path``,
-    replacing what an earlier attempt wrote there."""
-    (bulk_request_lines(docs, index).write.mode("overwrite")
-     .option("maxRecordsPerFile", docs_per_request).text(path))
+def write_bulk_requests(docs: DataFrame, path: str, index: str) -> None:
+    """Write index requests for ``docs`` to ``path``, replacing what an earlier
+    attempt wrote there."""
+    bulk_request_lines(docs, index).write.mode("overwrite").text(path)

@@ -4,8 +4,8 @@ Each Spark partition opens one connection (from a factory built from
 configuration, so credentials never appear in code), sends its rows as
 parameterised ``INSERT ... ON CONFLICT ... DO UPDATE`` batches of at most
 ``batch_size`` rows, or sooner once ``flush_seconds`` have passed since the
-last flush, and retries a failed batch up to ``max_retries`` times before
-failing the task (Spark then retries the task).  The load must hold one row
+last flush, and retries a failed batch up to ``max_retries`` times, each time on
+a new connection, before failing the task (Spark then retries the task).  The load must hold one row
 per key (apply the latest-version reduction first), so one statement never
 updates a row twice and replaying a partition rewrites the same values.
 
@@ -15,6 +15,7 @@ key.  The statements use the PostgreSQL dialect.
 
 from __future__ import annotations
 
+import contextlib
 import importlib
 import time
 from typing import Any, Callable, Iterable
@@ -72,27 +73,36 @@ class ConnectionFactory:
         return importlib.import_module(self.module).connect(**self.options)
 
 
+def _discard(connection: Any) -> None:
+    """Close a connection, which drops what it hasn't committed; a dead one may refuse."""
+    if connection is not None:
+        with contextlib.suppress(Exception):
+            connection.close()
+
+
 def write_partition(rows: Iterable, connect: Callable[[], Any], statement: str, columns: list[str],
                     batch_size: int = BATCH_SIZE, flush_seconds: float = FLUSH_SECONDS,
                     max_retries: int = MAX_RETRIES, clock: Callable[[], float] = time.monotonic,
                     pause: Callable[[float], None] = time.sleep) -> int:
     """Send one partition's rows in batches; returns the number of rows written."""
-    connection = connect()
+    connection = None
     written = 0
     try:
         batch: list[tuple] = []
         last_flush = clock()
 
         def flush() -> None:
-            nonlocal batch, last_flush, written
+            nonlocal connection, batch, last_flush, written
             for attempt in range(max_retries + 1):
                 try:
+                    connection = connection or connect()
                     cursor = connection.cursor()
                     cursor.executemany(statement, batch)
                     connection.commit()
                     break
                 except Exception:
-                    connection.rollback()
+                    _discard(connection)
+                    connection = None
                     if attempt == max_retries:
                         raise
                     pause(min(2 ** attempt * 0.1, 5.0))
@@ -107,7 +117,7 @@ def write_partition(rows: Iterable, connect: Callable[[], Any], statement: str,
         if batch:
             flush()
     finally:
-        connection.close()
+        _discard(connection)
     return written
 
 

@@ -56,20 +56,10 @@ def read_topic_table(spark: SparkSession, tables_dir: str, name: str = "tx_messa
     """Every message of ``topic`` kept in ``<tables_dir>/<name>.parquet``,
     from the earliest offset, as message columns.
 
-    Decoding is CPU-heavy.  When the files give fewer input splits than the
-    cluster has cores (a small topic in a few large row groups), the records
-    are spread round-robin over all cores first; a large topic has far more
-    splits than cores and is decoded where it is read, with no shuffle.
+    Messages are decoded where they are read, one task for each split of the
+    files, so land a topic in many files or row groups.
     """
     records = spark.read.schema(TOPIC_FILE_SCHEMA).parquet(table_path(tables_dir, name))
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = records.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (remote clients) keep the splits.
-        cores = splits = 0
-    if splits < cores:
-        records = records.repartition(cores)
     return messages_from_records(records, topic)
 
 

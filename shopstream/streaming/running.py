@@ -1,71 +1,70 @@
-"""Per-record running totals on a stream: the keyed reducer's output.
+"""Per-record running totals on a stream: each message's category total so far.
 
-For every accepted message the query emits its key's total so far.  Spark
-groups each micro-batch by key; a pandas function sorts the key's rows in
-arrival order, adds them to the total kept in state (exact integer cents),
-and emits one row per message.  Output rows are appended per micro-batch
-(replaying a batch replaces its own partition).  The rows of one key in one
-micro-batch go to one task, so micro-batches should be bounded
-(``maxOffsetsPerTrigger`` on the Kafka source).
+Totals follow the order of arrival in the topic, however the stream is split into
+micro-batches.  Accepted amounts are kept beside the checkpoint, with one sum for
+each category and time slice.  A micro-batch computes the totals from the slice of
+its earliest message on, per category: those of its own messages, and those
+emitted before that a message out of order has changed.  Everything earlier comes
+in as one sum.
+
+The window over slices is the one of the batch operator, so a category that holds a
+third of the messages is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shopstream.functions.money import cents
+from shopstream.functions.money import cents, to_money
 from shopstream.operators.decode import decode_transactions
+from shopstream.operators.sales import RUNNING_SLICE_SECONDS, running_sums
 from shopstream.schema import ARRIVAL_ORDER
-from shopstream.streaming.common import for_each_batch, start, write_batch_partition
+from shopstream.sinks.keyed_table import KeyedTable
+from shopstream.streaming.common import BATCH_COLUMN, for_each_batch, start, write_batch_partition
 
 OUTPUT_SCHEMA = "partition int, offset bigint, category string, running_total double"
-STATE_SCHEMA = "total_cents decimal(38,0)"
+AMOUNTS_SCHEMA = f"category string, total_amount double, message_ts timestamp, partition int, offset bigint, {BATCH_COLUMN} bigint"
+SUMS_SCHEMA = f"category string, slice bigint, amount decimal(38,2), {BATCH_COLUMN} bigint"
+
+
+def _emitted(spark: SparkSession, output_path: str) -> KeyedTable:
+    return KeyedTable(spark, output_path, T.StructType.fromDDL(OUTPUT_SCHEMA), ["partition", "offset"])
 
 
 def running_category_stream(messages: DataFrame, output_path: str, checkpoint: str,
                             available_now: bool = True,
                             processing_time: str | None = None) -> StreamingQuery:
     """Emit, for every accepted message, its category's running total."""
-    order = list(ARRIVAL_ORDER)
-
-    # Defined here so it is shipped to the Python workers by value; they
-    # need pandas but not this package.
-    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total = int(state.get[0]) if state.exists else 0
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        running = [0.0] * len(rows)
-        for i, amount in enumerate(rows["amount_cents"].tolist()):
-            total += int(amount)
-            running[i] = total / 100
-        state.update((Decimal(total),))
-        yield pd.DataFrame({
-            "partition": rows["partition"].to_numpy(),
-            "offset": rows["offset"].to_numpy(),
-            "category": key[0],
-            "running_total": running,
-        })
-
-    tx = decode_transactions(messages).select(
-        "product_category", *ARRIVAL_ORDER,
-        (cents("total_amount") * 100).cast("bigint").alias("amount_cents"))
-    emitted = (tx.groupBy("product_category")
-               .applyInPandasWithState(advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                       GroupStateTimeout.NoTimeout))
+    spark = messages.sparkSession
+    emitted = _emitted(spark, output_path).create_if_absent()
+    tx = decode_transactions(messages).select(F.col("product_category").alias("category"), "total_amount", *ARRIVAL_ORDER)
+    time_slice = F.coalesce(F.floor(F.unix_seconds("message_ts") / RUNNING_SLICE_SECONDS), F.lit(0))
+    in_batch = lambda batch_id: F.col(BATCH_COLUMN) == batch_id
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, output_path, batch_id)
-
-    return start(for_each_batch(emitted, handle, "append"), checkpoint, available_now, processing_time)
-
-
-def read_emitted(spark, output_path: str) -> DataFrame:
-    """The union of all emitted rows."""
-    return spark.read.schema(OUTPUT_SCHEMA + ", batch_id bigint").parquet(output_path).drop("batch_id")
-
-
+        write_batch_partition(batch, f"{checkpoint}/amounts", batch_id)
+        amounts = spark.read.schema(AMOUNTS_SCHEMA).parquet(f"{checkpoint}/amounts")
+        write_batch_partition(amounts.where(in_batch(batch_id)).groupBy("category", time_slice.alias("slice"))
+                              .agg(F.sum(cents("total_amount")).cast("decimal(38,2)").alias("amount")),
+                              f"{checkpoint}/sums", batch_id)
+        sums = spark.read.schema(SUMS_SCHEMA).parquet(f"{checkpoint}/sums")
+        since = sums.where(in_batch(batch_id)).groupBy("category").agg(F.min("slice").alias("since"))
+        earliest = since.agg(F.min("since")).first()[0]
+        if earliest is None:  # no accepted message
+            return
+        before = sums.join(since, "category").groupBy("category", "since").agg(
+            F.coalesce(F.sum(F.when(F.col("slice") < F.col("since"), F.col("amount"))), F.lit(0)).alias("before"))
+        recent = F.col("message_ts").isNull() | (F.col("message_ts") >= F.timestamp_seconds(F.lit(earliest * RUNNING_SLICE_SECONDS)))
+        changed = amounts.where(recent).join(since, "category").where(time_slice >= F.col("since"))
+        totals = running_sums(changed, [F.col("category")], ["category"]).join(before, "category")
+        emitted.upsert(totals.withColumn("running_total", to_money(F.col("before") + F.col("running_sum"))))
+
+    return start(for_each_batch(tx, handle), checkpoint, available_now, processing_time)
+
+
+def read_emitted(spark: SparkSession, output_path: str) -> DataFrame:
+    """The latest total emitted for every message."""
+    return _emitted(spark, output_path).read()

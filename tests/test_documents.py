@@ -111,12 +111,12 @@ def test_bulk_requests(spark, scratch_dir):
     sources = [json.dumps({"transactionId": f"t{i}", "n": i}) for i in range(5)]
     frame = spark.createDataFrame([(f"t{i}", s) for i, s in enumerate(sources)], "doc_id string, source string")
     out = f"{scratch_dir}/bulk"
-    write_bulk_requests(frame, out, "transactions", docs_per_request=2)
-    write_bulk_requests(frame, out, "transactions", docs_per_request=2)
+    write_bulk_requests(frame, out, "transactions")
+    write_bulk_requests(frame, out, "transactions")
     seen = {}
     for name in glob.glob(f"{out}/part-*"):
         lines = open(name).read().splitlines()
-        assert len(lines) <= 4 and len(lines) % 2 == 0
+        assert len(lines) % 2 == 0
         for action, source in zip(lines[::2], lines[1::2]):
             meta = json.loads(action)["index"]
             assert meta["_index"] == "transactions"

@@ -10,7 +10,7 @@ from shopstream.sinks.jdbc import create_table_sql, upsert_sql, write_partition
 class RecordingConnection:
     def __init__(self, failures=0):
         self.failures = failures
-        self.batches, self.commits, self.rollbacks, self.closed = [], 0, 0, False
+        self.batches, self.commits, self.closed = [], 0, False
 
     def cursor(self):
         return self
@@ -24,9 +24,6 @@ class RecordingConnection:
     def commit(self):
         self.commits += 1
 
-    def rollback(self):
-        self.rollbacks += 1
-
     def close(self):
         self.closed = True
 
@@ -60,14 +57,29 @@ def test_flush_interval():
     assert sum(len(b) for b in conn.batches) == 5 and len(conn.batches) > 1
 
 
-def test_retries_then_succeeds():
-    conn = RecordingConnection(failures=5)
-    assert write_partition(rows(3), lambda: conn, "S", ["k", "v"], pause=lambda s: None) == 3
-    assert conn.rollbacks == 5 and len(conn.batches) == 1
+class LostConnection(RecordingConnection):
+    """Fails at its first statement and then at everything, as a dead connection does."""
+
+    def executemany(self, statement, rows):
+        raise RuntimeError("connection reset")
+
+    rollback = close = lambda self: self.executemany(None, None)
+
+
+def test_retries_on_new_connections():
+    last = RecordingConnection()
+    connections = iter([LostConnection() for _ in range(5)] + [last])
+    assert write_partition(rows(3), lambda: next(connections), "S", ["k", "v"], pause=lambda s: None) == 3
+    assert len(last.batches) == 1 and last.commits == 1 and last.closed
 
 
 def test_gives_up_after_max_retries():
-    conn = RecordingConnection(failures=6)
+    tried = []
+
+    def connect():
+        tried.append(RecordingConnection(failures=1))
+        return tried[-1]
+
     with pytest.raises(RuntimeError):
-        write_partition(rows(3), lambda: conn, "S", ["k", "v"], pause=lambda s: None)
-    assert conn.closed and conn.rollbacks == 6
+        write_partition(rows(3), connect, "S", ["k", "v"], pause=lambda s: None)
+    assert len(tried) == 6 and all(c.closed and not c.commits for c in tried)

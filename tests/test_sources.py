@@ -24,10 +24,10 @@ def test_single_file_glob_matches_only_that_file(spark, scratch_dir):
     assert spark.read.schema(TOPIC_FILE_SCHEMA).parquet(path).count() == 1
 
 
-def test_small_topic_is_spread_over_cores(spark, scratch_dir):
+def test_topic_is_read_without_a_shuffle(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "tables")
     records_df(spark, [record(payload(), i) for i in range(50)]).coalesce(1) \
         .write.parquet(os.path.join(folder, "tx_messages.parquet"))
     msgs = read_topic_table(spark, folder)
-    assert msgs.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert msgs.rdd.getNumPartitions() == 1
     assert sorted(r["offset"] for r in msgs.collect()) == list(range(50))

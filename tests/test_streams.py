@@ -12,6 +12,7 @@ from messages import payload, record, records_df
 from shopstream.operators import sales
 from shopstream.operators.decode import decode_transactions
 from shopstream.operators.latest import latest_transactions
+from shopstream.plans.jobs import day_table, fanout_outputs, start_job
 from shopstream.schema import KEYED_TABLES
 from shopstream.session import ensure_utc
 from shopstream.sinks.keyed_table import KeyedTable
@@ -129,6 +130,32 @@ def test_running_totals_stream(spark, scratch_dir, landing):
         as_set(expected, "partition", "offset", "category", "running_total")
 
 
+def test_running_totals_of_a_topic_landed_out_of_order(spark, scratch_dir):
+    ensure_utc(spark)
+    folder, records = f"{scratch_dir}/landing", golden_records()
+    for part in (records[5:], records[2:4], BAD, records[0:2] + records[4:5]):
+        land(spark, folder, part)
+        run(running_category_stream(source(spark, folder), f"{scratch_dir}/emitted", f"{scratch_dir}/ckpt"))
+    expected = sales.running_totals(batch_tx(spark, records), [F.col("product_category")], ["category"])
+    assert as_set(read_emitted(spark, f"{scratch_dir}/emitted"), "partition", "offset", "category", "running_total") == \
+        as_set(expected, "partition", "offset", "category", "running_total")
+
+
+def test_complete_job_goes_on_where_it_stopped(spark, scratch_dir):
+    folder, output = f"{scratch_dir}/landing", f"{scratch_dir}/output"
+    taken = []
+    for part in (golden_records(range(0, 5)), golden_records(range(5, 8)) + BAD):
+        land(spark, folder, part)
+        query = start_job(source(spark, folder), output)
+        run(query)
+        taken.append(sum(p.numInputRows for p in query.recentProgress))
+    assert taken == [5, 6]
+    counts = {r["output"]: r["row_count"] for r in fanout_outputs(spark, output).collect()}
+    assert counts["transactions"] == counts["index_transactions"] == 7 and counts["rejected_messages"] == 2
+    assert as_set(day_table(spark, output, None).read(), "transaction_date", "total_sales") == \
+        as_set(sales.totals_per_day(batch_tx(spark, golden_records())), "transaction_date", "total_sales")
+
+
 def test_ingest_with_quarantine(spark, scratch_dir, landing):
     folder, records = landing
     run(ingest_with_quarantine(source(spark, folder), f"{scratch_dir}/ok", f"{scratch_dir}/bad",
