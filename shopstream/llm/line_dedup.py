@@ -2,7 +2,7 @@
 
 Lines are compared by their sets of character shingles.  A line's signature
 comes from the shingles that start where a word does (or after any character that
-isn't an ASCII letter or digit, so scripts without spaces take part), which are as
+isn't an ASCII letter, digit or underscore, so scripts without spaces take part), which are as
 alike as the full sets.  Each of 64 ranges of hash values gives its smallest value,
 empty ranges borrow from the next, and bands of these values make candidates; a
 band takes its values from distant ranges, which rarely borrow the same one.
@@ -23,7 +23,7 @@ from shopstream.llm.stored import stored
 SHINGLE = 8
 BANDS, ROWS = 12, 4
 #: The shingles of signatures are longer, since few short ones are peculiar to a line.
-STARTS = r"(?s)(?=(.{1,12}))(?:[A-Za-z0-9]++[^A-Za-z0-9]?|.)"
+STARTS = r"(?s)(?=(.{1,12}))(?:\w++\W?|.)"
 
 #: Candidate lines up to this number are sent to every task, 16 bytes each; more are joined by a shuffle.
 BROADCAST_LINES = 1_000_000
@@ -48,20 +48,19 @@ def band_values(lines: DataFrame) -> DataFrame:
 
 
 def shingles(line: Column) -> Column:
-    """Hashes of all runs of ``SHINGLE`` characters; a shorter line is one run."""
+    """Hashes of all runs of ``SHINGLE`` characters, repeats included; a shorter line is one run."""
     wide = F.encode(line, "UTF-16BE")  # two bytes a character, so that each run is found at once
     last = F.greatest((F.length(wide) / 2).cast("int") - SHINGLE, F.lit(0))
-    return F.array_distinct(F.transform(F.array(wide), lambda w: F.transform(
-        F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(w, i * 2 + 1, F.lit(2 * SHINGLE)))))[0])
+    return F.transform(F.array(wide), lambda w: F.transform(
+        F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(w, i * 2 + 1, F.lit(2 * SHINGLE)))))[0]
 
 
 def alike(left: Column, right: Column, similarity: float) -> Column:
     """Whether the lines' sets of shingles have at least this Jaccard similarity."""
     # lambda variables hold what would be computed again at each use
     sets = F.array(F.struct(shingles(left).alias("left"), shingles(right).alias("right")))
-    counts = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s["left"], s["right"])).alias("common"),
-                                                  (F.size(s["left"]) + F.size(s["right"])).alias("both")))
-    return F.exists(counts, lambda c: c["common"] >= similarity * (c["both"] - c["common"]) - 1e-9)
+    return F.exists(sets, lambda s: F.size(F.array_intersect(s["left"], s["right"]))
+                    >= similarity * F.size(F.array_union(s["left"], s["right"])) - 1e-9)
 
 
 def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -73,7 +72,8 @@ def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", simila
     a null key counts as the smallest; repeated rows of key and text are treated
     alike; columns of these names are replaced; an empty table stays empty.
     """
-    docs = docs.drop("n_lines", "dropped_lines", "text_hash").withColumn("text_hash", F.xxhash64(F.col(text)))
+    docs = docs.drop("n_lines", "dropped_lines", "text_hash").withColumns({
+        "text_hash": F.xxhash64(F.col(text)), "n_lines": F.coalesce(F.size(F.split(F.col(text), "\n")), F.lit(0))})
     split = docs.select(F.col(key).alias("key"), "text_hash", F.posexplode(F.split(F.col(text), "\n")).alias("pos", "line")) \
         .where(F.trim("line") != "").withColumn("line_hash", F.xxhash64("line"))
     lines = stored(band_values(split).drop("line"), "line-signatures")
@@ -93,6 +93,9 @@ def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", simila
     links = sides.select("a", "b")
     groups = components(links)
 
+    # only lines that occur again or have links can be dropped
+    again = lines.groupBy("line_hash").count().where("count > 1").select("line_hash").union(groups.select("id")).distinct()
+    lines = stored(lines.drop("bands").join(again, "line_hash", "left_semi"), "line-repeats")
     first = lines.groupBy("line_hash").agg(F.min(F.struct("key", "text_hash", "pos")).alias("first"))
     kinds = first.join(groups, first["line_hash"] == groups["id"], "left").select(
         "line_hash", "first", F.coalesce("component", "line_hash").alias("kind"))
@@ -102,7 +105,6 @@ def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", simila
         .groupBy("key", "text_hash").agg(F.sort_array(F.collect_set("pos")).alias("dropped_lines"))
     return docs.join(dropped, (docs["text_hash"] == dropped["text_hash"]) & docs[key].eqNullSafe(dropped["key"]), "left") \
         .select(*(docs[c] for c in docs.columns if c != "text_hash"),
-                F.coalesce(F.size(F.split(docs[text], "\n")), F.lit(0)).alias("n_lines"),
                 F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines"))
 
 
