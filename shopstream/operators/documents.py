@@ -18,7 +18,7 @@ from shopstream.functions.codec import document_json
 from shopstream.functions.dates import iso_second_text, readable_date_text
 from shopstream.functions.money import cents, to_money
 from shopstream.operators.decode import MAX_AMOUNT, epoch_millis, parse_once, parse_transaction_fields
-from shopstream.schema import COLUMNS, JSON_NAMES
+from shopstream.schema import COLUMNS, JSON_NAMES, TRANSACTION_FIELDS
 
 DATE_FIELD = "transactionDate"
 PAGE_SIZE = 10
@@ -31,6 +31,38 @@ def export_documents(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return latest.select(F.col("transaction_id").alias("doc_id"), document_json().alias("source"), *keep)
 
 
+def index_changes(facts: DataFrame, docs: DataFrame) -> DataFrame:
+    """What to change in the index ``docs`` so that it holds the transactions ``facts``.
+
+    One row per document to ``add``, ``replace`` or ``delete``, with its new source (null
+    for a deletion).  A document is left alone if it is a JSON object of exactly
+    the twelve fields with equal values, however it is written: numbers compare as
+    numbers, and text never equals a number.  Numbers that JSON lacks (NaN and
+    the infinities) count as null.
+    """
+    finite = {c: F.when(F.abs(c) < float("inf"), F.col(c)) for _, c, kind in TRANSACTION_FIELDS if kind == "double"}
+    wanted = export_documents(facts.withColumns(finite), COLUMNS).withColumnRenamed("source", "wanted")
+    # inside another object, text after the document keeps "end" from being reached
+    whole = F.from_json(F.concat(F.lit('{"v":'), F.col("source"), F.lit(',"end":1}')), "v map<string,variant>, end int",
+                        {"allowSingleQuotes": "false"})
+    stored = docs.select("doc_id", F.lit(True).alias("stored"), whole.alias("parsed"))
+
+    same = (F.col("parsed.end") == 1) & (F.size("parsed.v") == len(COLUMNS))
+    for json_name, column, kind in TRANSACTION_FIELDS:
+        value = F.try_element_at("parsed.v", F.lit(json_name))
+        found = F.schema_of_variant(value)
+        if kind == "string":
+            equal = (found == "STRING") & (F.try_variant_get(value, "$", "string") == F.col(column))
+        else:
+            expected = F.unix_millis(column) if kind == "timestamp" else F.col(column)
+            equal = found.rlike("^(BIGINT|DECIMAL|DOUBLE)") & (F.try_variant_get(value, "$", "double") == expected.cast("double"))
+        same = same & F.map_contains_key("parsed.v", F.lit(json_name)) & F.when(F.col(column).isNull(), F.is_variant_null(value)).otherwise(equal)
+    action = (F.when(F.col("stored").isNull(), "add").when(F.col("wanted").isNull(), "delete")
+              .when(~F.coalesce(same, F.lit(False)), "replace"))
+    return (wanted.join(stored, "doc_id", "full").select("doc_id", action.alias("action"), F.col("wanted").alias("source"))
+            .where(F.col("action").isNotNull()))
+
+
 def documents_to_transactions(docs: DataFrame) -> DataFrame:
     """Typed transactions read back from documents.
 

@@ -17,6 +17,8 @@ DISTINCT_SKETCH_LG_ENTRIES = 14
 QUANTILE_ACCURACY = 1000
 # Two totals within this much of each other agree.
 MONEY_TOLERANCE = 0.005
+# A message later than this counts as late.
+LATENESS_BOUND_SECONDS = 24 * 3600
 
 
 def reject_rate_per_day(classified: DataFrame) -> DataFrame:
@@ -48,6 +50,29 @@ def lateness_quantiles(tx: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9,
                       *[F.col("_q")[i].alias(n) for i, n in enumerate(named)], "max_delay")
 
 
+def lateness_share_per_day(tx: DataFrame, bound_seconds: int = LATENESS_BOUND_SECONDS) -> DataFrame:
+    """Per UTC day of message time: messages with a transaction time, and how many
+    of them arrived more than ``bound_seconds`` after it."""
+    delay = F.unix_micros("message_ts") - F.unix_micros("transaction_date")
+    return (tx.where(F.col("transaction_date").isNotNull())
+            .groupBy(F.to_date("message_ts").alias("message_date"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(delay > bound_seconds * 1_000_000).alias("late"))
+            .withColumn("late_share", F.col("late") / F.col("messages")))
+
+
+def amount_mismatches(latest: DataFrame, tolerance: float = MONEY_TOLERANCE) -> DataFrame:
+    """Transactions whose total isn't their price times their quantity.
+
+    Signs are ignored, so a full refund agrees.  Numbers are compared as the
+    decimals they print as.
+    """
+    expected = F.col("product_price").cast("decimal(27,11)") * F.col("product_quantity")
+    gap = F.abs(F.abs(F.col("total_amount").cast("decimal(27,11)")) - F.abs(expected))
+    return (latest.where(gap > F.lit(str(tolerance)).cast("decimal(27,11)"))
+            .select("transaction_id", "product_price", "product_quantity", "total_amount",
+                    expected.cast("double").alias("expected_amount")))
+
+
 def approx_distinct_customers(tx: DataFrame, day: Column,
                               lg_entries: int = DISTINCT_SKETCH_LG_ENTRIES) -> DataFrame:
     """Estimated distinct non-null customer ids per day.

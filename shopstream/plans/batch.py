@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.dates import sale_date, sale_time
 from shopstream.operators import documents as docs_ops
-from shopstream.operators import quality, sales
+from shopstream.operators import quality, reports, sales
 from shopstream.operators.decode import accepted_transactions, classify_messages, rejected_messages as quarantine_rows
 from shopstream.operators.latest import latest_transactions as latest_rows, transaction_versions as version_audit
 from shopstream.schema import KEYED_TABLES, REJECTED_SCHEMA, TOPIC
@@ -75,6 +75,16 @@ def lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.lateness_quantiles(accepted(spark, tables_dir))
 
 
+def lateness_share_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each day's messages that arrive over 24 hours after their transaction."""
+    return quality.lateness_share_per_day(accepted(spark, tables_dir))
+
+
+def amount_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose total isn't their price times their quantity."""
+    return quality.amount_mismatches(latest(spark, tables_dir))
+
+
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages each consumer group has still to read, per partition."""
     offsets = read_table(spark, tables_dir, "consumer_offsets")
@@ -179,6 +189,23 @@ def duplicate_sales_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_sales_impact(accepted(spark, tables_dir))
 
 
+# --- reports -----------------------------------------------------------------
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought again in each later month."""
+    return reports.customer_retention(latest(spark, tables_dir))
+
+
+def top_products_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products of each calendar month."""
+    return reports.top_products_per_month(latest(spark, tables_dir))
+
+
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's sales as of its close and now, and the change since."""
+    return reports.month_close_restatement(accepted(spark, tables_dir))
+
+
 # --- reconciliation of stored tables ---------------------------------------
 
 def reconcile_day_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -320,3 +320,51 @@ FROM ({_DASHBOARD}) WHERE category IS NOT NULL GROUP BY 1"""
 INDEX_DAILY_HISTOGRAM_SQL = f"""SELECT CAST(epoch_ms(CAST(date_text AS BIGINT)) AS DATE) AS day, count(*) AS doc_count,
   CAST(sum(amount) AS DOUBLE) AS total_sales
 FROM ({_DASHBOARD}) WHERE regexp_full_match(date_text, '-?[0-9]{{1,15}}') GROUP BY 1"""
+
+LATENESS_SHARE_PER_DAY_SQL = CLASSIFIED_CTE + """SELECT CAST(message_ts AS DATE) AS message_date, count(*) AS messages,
+  count(*) FILTER (WHERE message_ts > transaction_date + INTERVAL 24 HOUR) AS late,
+  count(*) FILTER (WHERE message_ts > transaction_date + INTERVAL 24 HOUR) / count(*) AS late_share
+FROM accepted WHERE transaction_date IS NOT NULL GROUP BY 1"""
+
+AMOUNT_MISMATCHES_SQL = CLASSIFIED_CTE + """SELECT transaction_id, product_price, product_quantity, total_amount,
+  product_price * product_quantity AS expected_amount
+FROM latest WHERE round(abs(abs(total_amount) - abs(product_price * product_quantity)), 6) > 0.005"""
+
+CUSTOMER_RETENTION_SQL = CLASSIFIED_CTE + """, purchases AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', coalesce(transaction_date, message_ts)) AS DATE) AS month
+  FROM latest WHERE customer_id IS NOT NULL AND total_amount > 0
+),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM purchases GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_after, cohort_size,
+  count(*) AS customers, count(*) / cohort_size AS retention
+FROM purchases JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2, 3"""
+
+TOP_PRODUCTS_PER_MONTH_SQL = CLASSIFIED_CTE + """, totals AS (
+  SELECT year(coalesce(transaction_date, message_ts)) AS year, month(coalesce(transaction_date, message_ts)) AS month,
+    product_id, sum(CAST(total_amount AS DECIMAL(18, 2))) AS total
+  FROM latest WHERE product_id IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT year, month, rank() OVER (PARTITION BY year, month ORDER BY total DESC) AS rank, product_id,
+  CAST(total AS DOUBLE) AS total_sales
+FROM totals QUALIFY rank <= 10"""
+
+# For each month, the last message of every id before the month's end, found anew.
+MONTH_CLOSE_RESTATEMENT_SQL = CLASSIFIED_CTE + """, dated AS (
+  SELECT *, date_trunc('month', coalesce(transaction_date, message_ts)) AS sale_month FROM accepted
+),
+at_close AS (
+  SELECT m.sale_month AS closed, transaction_id, arg_max(d.sale_month, (message_ts, "partition", "offset")) AS sale_month,
+    arg_max(CAST(total_amount AS DECIMAL(18, 2)), (message_ts, "partition", "offset")) AS amount
+  FROM (SELECT DISTINCT sale_month FROM dated) m JOIN dated d ON d.message_ts < m.sale_month + INTERVAL 1 MONTH
+  GROUP BY 1, 2
+),
+closed AS (SELECT sale_month, sum(amount) AS total FROM at_close WHERE closed = sale_month GROUP BY 1),
+current AS (
+  SELECT date_trunc('month', coalesce(transaction_date, message_ts)) AS sale_month,
+    sum(CAST(total_amount AS DECIMAL(18, 2))) AS total
+  FROM latest GROUP BY 1
+)
+SELECT year(sale_month) AS year, month(sale_month) AS month, CAST(coalesce(c.total, 0) AS DOUBLE) AS sales_at_close,
+  CAST(coalesce(n.total, 0) AS DOUBLE) AS sales_now, CAST(coalesce(n.total, 0) - coalesce(c.total, 0) AS DOUBLE) AS change
+FROM closed c FULL JOIN current n USING (sale_month)"""

@@ -16,14 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.codec import transaction_line
 from shopstream.operators.decode import decode_transactions as decode
-from shopstream.operators.documents import export_documents as to_documents
+from shopstream.operators.documents import export_documents as to_documents, index_changes
+from shopstream.operators.history import PRODUCT_ATTRIBUTES, attribute_history
 from shopstream.operators.latest import latest_transactions as latest_rows
 from shopstream.operators.positions import committed_positions, end_positions, unconsumed
 from shopstream.operators import sales
 from shopstream.plans import batch
 from shopstream.schema import COLUMNS, KEYED_TABLES, REJECTED_SCHEMA, TOPIC
 from shopstream.session import ensure_utc, run_folder
+from shopstream.sinks.jdbc import create_table_sql
 from shopstream.sinks.keyed_table import KeyedTable
+from shopstream.sinks.statements import upsert_statements
 from shopstream.sources.tables import read_table, single_file_glob, table_path
 from shopstream.sources.topic import topic_file_stream
 from shopstream.streaming.common import await_query
@@ -292,3 +295,40 @@ def console_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     await_query(query)
     return batch.accepted(spark, tables_dir)
 
+
+def product_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product table with history: the name, category, brand and price that each
+    product carried, and from when to when; written and read back."""
+    path = f"{run_folder(spark, 'product_history_job')}/product_history"
+    history = attribute_history(batch.accepted(spark, tables_dir), "product_id", PRODUCT_ATTRIBUTES)
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def relational_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest transactions staged for a relational database out of reach.
+
+    Writes the statement that creates the table to ``create_table``, and each row with
+    the statement that upserts it to ``transactions``; returns the staged rows.
+    """
+    root = run_folder(spark, "relational_load_job")
+    schema, keys = KEYED_TABLES["transactions"]
+    spark.createDataFrame([(create_table_sql("transactions", schema, keys) + ";",)], "statement string").write.text(f"{root}/create_table")
+    staged = upsert_statements(batch.latest(spark, tables_dir).select(*COLUMNS), "transactions", keys)
+    staged.write.parquet(f"{root}/transactions")
+    return spark.read.schema(staged.schema).parquet(f"{root}/transactions")
+
+
+def sync_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the search index in line with the transaction table; returns the changes.
+
+    A deleted document is stored under its id with a null source.
+    """
+    ensure_utc(spark)
+    root = run_folder(spark, "sync_index_job")
+    index = index_table(spark, root, tables_dir)
+    changes = index_changes(read_table(spark, tables_dir, "tx_facts"), index.read())
+    changes.write.parquet(f"{root}/changes")
+    written = spark.read.schema(changes.schema).parquet(f"{root}/changes")
+    index.upsert(written.select("doc_id", "source"))
+    return written

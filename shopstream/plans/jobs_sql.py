@@ -50,3 +50,20 @@ UNION ALL SELECT 'index_transactions', (SELECT count(*) FROM (
 UNION ALL SELECT 'rejected_messages', (SELECT count(*) FROM classified WHERE status = 'rejected')"""
 
 REPLAY_JOB_SQL = FANOUT_JOB_SQL
+
+PRODUCT_HISTORY_JOB_SQL = CLASSIFIED_CTE + """, compared AS (
+  SELECT *, (product_name, product_category, product_brand, product_price) AS attributes,
+    lag((product_name, product_category, product_brand, product_price)) OVER arrival AS earlier,
+    row_number() OVER arrival AS place
+  FROM accepted WHERE product_id IS NOT NULL
+  WINDOW arrival AS (PARTITION BY product_id ORDER BY message_ts, "partition", "offset")
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE place = 1 OR attributes IS DISTINCT FROM earlier)
+    OVER (PARTITION BY product_id ORDER BY place) AS version
+  FROM compared
+)
+SELECT product_id, version, any_value(product_name) AS product_name, any_value(product_category) AS product_category,
+  any_value(product_brand) AS product_brand, any_value(product_price) AS product_price, min(message_ts) AS valid_from,
+  lead(min(message_ts)) OVER (PARTITION BY product_id ORDER BY version) AS valid_to, count(*) AS messages
+FROM numbered GROUP BY product_id, version"""
