@@ -25,6 +25,10 @@ from shopstream.llm.words import find_words, hash_ngrams, hash_words, mix, text_
 #: Bounds of a block: texts, and n-grams of all its texts.
 BLOCK_TEXTS, BLOCK_GRAMS = 1024, 1 << 20
 
+#: Fingerprints of candidate texts up to this number are sent to every task, 16 bytes each,
+#: so that only those texts are shuffled; with more, all texts are.
+BROADCAST_TEXTS = 4_000_000
+
 
 def choose_bands(similarity: float, recall: float, hashes: int = 128) -> tuple[int, int]:
     """(bands, rows): the most selective banding of at most ``hashes`` values that
@@ -143,9 +147,11 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
                 part = batch.slice(row, end - row)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(found, pa.binary())], names=[*names, "grams"])
 
+    if members.count() <= BROADCAST_TEXTS:
+        rows = rows.join(F.broadcast(members.select("text_hash")), "text_hash", "left_semi")
     # one row per text: its first holder has it, and repeated rows of that holder go
-    one_each = rows.join(placed, (rows["text_hash"] == placed["text_hash"]) & rows["key"].eqNullSafe(placed["holder"])) \
-        .select(placed["text_hash"], "text", "grp", "copies", "blocks", "block", "key").dropDuplicates(["text_hash", "key"])
+    one_each = rows.join(placed, "text_hash").where(F.col("key").eqNullSafe(F.col("holder"))) \
+        .select("text_hash", "text", "grp", "copies", "blocks", "block", "key").dropDuplicates(["text_hash", "key"])
     paired = one_each.select("text_hash", "text", "grp", "copies", "blocks", "block") \
         .mapInArrow(sets, "text_hash long, grp long, copies long, blocks int, block int, grams binary") \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
