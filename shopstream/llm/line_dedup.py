@@ -1,9 +1,7 @@
 """Removal of near-duplicate lines across documents, keeping one of each kind.
 
-Lines are compared by their sets of character shingles.  A line's signature
-comes from the shingles that start where a word does (or after any character that
-isn't an ASCII letter, digit or underscore, so scripts without spaces take part), which are as
-alike as the full sets.  Each of 64 ranges of hash values gives its smallest value,
+Lines are compared by their sets of character shingles, and a line's signature comes
+from the whole set.  Each of 64 ranges of hash values gives its smallest value,
 empty ranges borrow from the next, and bands of these values make candidates; a
 band takes its values from distant ranges, which rarely borrow the same one.
 Every candidate is verified exactly, on all shingles of both lines, against the
@@ -22,24 +20,23 @@ from shopstream.llm.stored import stored
 
 SHINGLE = 8
 BANDS, ROWS = 12, 4
-#: The shingles of signatures are longer, since few short ones are peculiar to a line.
-STARTS = r"(?s)(?=(.{1,12}))(?:\w++\W?|.)"
 
 #: Candidate lines up to this number are sent to every task, 16 bytes each; more are joined by a shuffle.
 BROADCAST_LINES = 1_000_000
 
 
 def _range(value: Column) -> Column:
-    """Which of 64 ranges a non-negative hash value lies in."""
-    return F.shiftright(value, 57)
+    """Which of 64 ranges a hash value lies in, from the lowest up."""
+    return F.shiftright(value, 58) + 32
 
 
 def band_values(lines: DataFrame) -> DataFrame:
     """Add ``bands`` to rows with a ``line`` that isn't blank."""
-    hashes = F.transform(F.regexp_extract_all("line", F.lit(STARTS), F.lit(1)), lambda s: F.xxhash64(s).bitwiseAND(F.lit(2**63 - 1)))
     before = lambda column, i: F.coalesce(_range(F.get(column, i - 1)), F.lit(-1))
-    lines = lines.withColumn("hashes", F.sort_array(hashes))
-    lines = lines.withColumn("lows", F.filter("hashes", lambda h, i: ~_range(h).eqNullSafe(_range(F.get("hashes", i - 1)))))
+    lines = lines.withColumn("hashes", F.sort_array(shingles(F.col("line"))))
+    # in the sorted hashes, a range's smallest value differs from the one before in the bits that name the range
+    lines = lines.withColumn("lows", F.concat(F.slice("hashes", 1, 1), F.filter(
+        "hashes", lambda h, i: F.shiftrightunsigned(h.bitwiseXOR(F.get("hashes", i - 1)), 58) > 0)))
     filled = F.concat(F.flatten(F.transform("lows", lambda h, i: F.array_repeat(h, (_range(h) - before(F.col("lows"), i)).cast("int")))),
                       F.array_repeat(F.get("lows", F.lit(0)), (63 - _range(F.element_at("lows", -1))).cast("int")))
     lines = lines.withColumn("filled", filled)

@@ -120,6 +120,16 @@ def test_one_of_similar_lines_stays(spark):
     assert line_dedup.deduplicate(found.limit(0)).count() == 0
 
 
+def test_short_lines_that_differ_near_the_end_are_found(spark):
+    ends = [("Posted by admin on %d March 2024 at 10:31", "Posted by admin on %d March 2024 at 10:32"),
+            ("Number of comments on article %d: 5", "Number of comments on article %d: 7")]
+    kinds = [(a % i, b % i) for i in range(10, 40) for a, b in ends]
+    pairs = spark.createDataFrame([(i, *pair) for i, pair in enumerate(kinds)], "i int, a string, b string")
+    bands = [line_dedup.band_values(pairs.select("i", F.col(c).alias("line"))).select("i", F.col("bands").alias(c)).collect() for c in "ab"]
+    met = [bool(set(x["a"]) & set(y["b"])) for x, y in zip(*map(sorted, bands))]
+    assert np.mean(met) > 0.9
+
+
 def test_repeated_passages_like_all_windows(docs):
     rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
     holders = {}
