@@ -51,6 +51,12 @@ def _together(owner: np.ndarray, value: np.ndarray, *columns: np.ndarray) -> tup
     return owner[begins], value[begins], [pa.ListArray.from_arrays(offsets, pa.array(c[order].astype(np.int32))) for c in columns]
 
 
+def _shared(found: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in ``column`` stands in several texts, with the lowest and highest hash of these."""
+    ends = found.groupBy(column).agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("low < high")
+    return found.join(ends, column)
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 50) -> DataFrame:
     """(``key``, start, end, other): the spans of each document, in characters, whose
     passages of ``least`` or more successive words also stand in another document.
@@ -98,15 +104,17 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     holders = stored(rows.groupBy("text_hash").agg(F.count("*").alias("copies"), F.min("key").alias("holder"), F.max("key").alias("last"),
                                                    F.max(F.regexp_count("text", F.lit(r"[^\t-\r ]+"))).alias("words"), F.max(F.length("text")).alias("chars")),
                      "passage-texts")
-    sorted_by = lambda column: Window.partitionBy(column)
-    ends = lambda column: {"low": F.min("text_hash").over(sorted_by(column)), "high": F.max("text_hash").over(sorted_by(column))}
-    found = rows.select("text_hash", "text").mapInArrow(suffixes, "text_hash long, suffix long, positions array<int>")
-    alive = found.withColumns(ends("suffix")).where("low < high").groupBy("text_hash").agg(F.flatten(F.collect_list("positions")).alias("positions")) \
+    # one row speaks for all copies of a text
+    speaks = holders.select(F.col("text_hash").alias("hash"), "holder")
+    found = stored(rows.join(speaks, (rows["text_hash"] == speaks["hash"]) & rows["key"].eqNullSafe(speaks["holder"])).select("text_hash", "text")
+                   .mapInArrow(suffixes, "text_hash long, suffix long, positions array<int>"), "passage-suffixes")
+    # a set, as rows that repeat both key and text give the same positions again
+    alive = _shared(found, "suffix").groupBy("text_hash").agg(F.flatten(F.collect_set("positions")).alias("positions")) \
         .join(holders.select("text_hash", "holder"), "text_hash")
     texts = rows.join(alive, (rows["text_hash"] == alive["text_hash"]) & rows["key"].eqNullSafe(alive["holder"])) \
         .select(alive["text_hash"], "text", "positions")
-    matched = texts.mapInArrow(passages, "text_hash long, passage long, starts array<int>, ends array<int>") \
-        .withColumns(ends("passage")).where("low < high") \
+    full = stored(texts.mapInArrow(passages, "text_hash long, passage long, starts array<int>, ends array<int>"), "passage-matches")
+    matched = _shared(full, "passage").join(holders.where("copies = 1").select("text_hash"), "text_hash", "left_semi") \
         .select("text_hash", F.explode(F.arrays_zip("starts", "ends")).alias("at"), "low", "high") \
         .select("text_hash", F.col("at.starts").alias("start"), F.col("at.ends").alias("end"), F.when(F.col("low") == F.col("text_hash"), F.col("high")).otherwise(F.col("low")).alias("other"))
 
@@ -115,7 +123,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     spans = matched.withColumn("begins", begins.cast("int")).withColumn("span", F.sum("begins").over(so_far.rowsBetween(Window.unboundedPreceding, 0))) \
         .groupBy("text_hash", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("other").alias("other_hash"))
     others = holders.select(F.col("text_hash").alias("other_hash"), F.col("holder").alias("other"))
-    single = spans.join(holders.where("copies = 1").select("text_hash"), "text_hash", "left_semi").join(others, "other_hash") \
+    single = spans.join(others, "other_hash") \
         .select("text_hash", "start", "end", "other")
     keys = rows.select("key", "text_hash")
     copied = keys.join(holders.where((F.col("copies") > 1) & (F.col("words") >= least)), "text_hash").select(

@@ -149,6 +149,17 @@ def test_repeated_passages_like_all_windows(docs):
     assert passage_dedup.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_text_give_its_suffixes_once(spark, monkeypatch):
+    tables, stored = {}, passage_dedup.stored
+    monkeypatch.setattr(passage_dedup, "stored", lambda df, label: tables.setdefault(label, stored(df, label)))
+    text = prose(7, 120)
+    rows = [(i, text) for i in range(40)] + [(99, text + " and its own end")]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert rows_of(found, "doc_id", "start", "end") == sorted([(i, 0, len(text)) for i in range(40)] + [(99, 0, len(text))], key=str)
+    suffixes = tables["passage-suffixes"]
+    assert suffixes.count() == suffixes.select("text_hash", "suffix").distinct().count() > 0
+
+
 def pieces(seed, parts, count=300):
     chosen = random.Random(seed)
     return ["".join(chosen.choice(parts) for _ in range(chosen.randrange(25))) for _ in range(count)] + ["", None]
