@@ -7,16 +7,20 @@ those over the threshold are listed from the scores of the halves.  Vectors that
 share a filter are compared exactly.
 
 The number of filters follows the number of vectors, so filters stay about equally
-full.  Equal vectors count as one with a weight; an over-full filter is dealt out as
-pairs of blocks.  A task returns one row per vector, not per link, and a pair that
-shares several filters counts in the first.
+full.  Some vectors are close to few directions of a codebook, or to none, so there
+are several independent ones, each with a rotation of its own: as many as it takes to
+find nearly all of a sample of random pairs that are just similar enough.  Equal
+vectors count as one with a weight; an over-full filter is dealt out as pairs of
+blocks.  A task returns one row per vector, not per link, and a pair that shares
+several filters counts in the first.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,34 +30,70 @@ from pyspark.sql import functions as F
 from shopstream.llm.components import components
 from shopstream.llm.stored import stored
 
-#: Vectors in a filter on average, filters that a vector falls into on average, and vectors in a block.
-FILTER_VECTORS, FILTERS_EACH, BLOCK_VECTORS = 256, 20, 1024
+#: Vectors in a filter on average, filters of a codebook that a vector falls into on average, and vectors in a block.
+FILTER_VECTORS, FILTERS_EACH, BLOCK_VECTORS = 256, 4, 1024
+#: The share of sampled pairs to find, and their number.
+RECALL, SAMPLE = 0.99, 2000
 
 
-def codebooks(dims: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class Filters(NamedTuple):
+    words: int  # codewords for each half
+    least: float  # score from which a vector falls into a filter
+    books: int  # independent codebooks
+
+
+@lru_cache(maxsize=32)
+def codebooks(dims: int, words: int, book: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random rotation and unit codewords for each half of the rotated coordinates."""
-    random = np.random.default_rng(dims)
+    random = np.random.default_rng([dims, book])
     rotation = np.linalg.qr(random.standard_normal((dims, dims)))[0]
     halves = [random.standard_normal((words, size)) for size in (dims - dims // 2, dims // 2)]
     first, second = (half / np.maximum(np.linalg.norm(half, axis=1, keepdims=True), 1e-12) for half in halves)
     return rotation, first, second
 
 
-def list_filters(vectors: np.ndarray, words: int, share: float) -> list[np.ndarray]:
-    """For each unit vector, the sorted numbers of all filters that hold it."""
-    dims = vectors.shape[1]
-    rotation, first, second = codebooks(dims, words)
-    least = NormalDist().inv_cdf(1 - share) / math.sqrt(dims) * math.sqrt(2)
+def half_scores(vectors: np.ndarray, words: int, book: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scores of each vector with the codewords of both halves."""
+    rotation, first, second = codebooks(vectors.shape[1], words, book)
     turned = vectors @ rotation
-    left, right = turned[:, :first.shape[1]] @ first.T, turned[:, first.shape[1]:] @ second.T
+    return turned[:, :first.shape[1]] @ first.T, turned[:, first.shape[1]:] @ second.T
+
+
+def list_filters(vectors: np.ndarray, words: int, least: float, book: int) -> list[np.ndarray]:
+    """For each unit vector, the sorted numbers of all filters of a codebook that hold it."""
     found = []
-    for a, b in zip(left, right):
+    for a, b in zip(*half_scores(vectors, words, book)):
         i, j = np.flatnonzero(a >= least - b.max()), np.flatnonzero(b >= least - a.max())
         x, y = np.nonzero(a[i][:, None] + b[j] >= least)
-        found.append(np.sort(i[x] * words + j[y]))
+        found.append(np.sort(i[x] * words + j[y]) + book * words * words)
     return found
 
 
+def sample_pairs(dims: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors, and for each another one at this cosine similarity."""
+    random = np.random.default_rng(dims)
+    unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+    left, other = (unit(random.standard_normal((SAMPLE, dims))) for _ in range(2))
+    across = unit(other - (other * left).sum(1, keepdims=True) * left)
+    return left, unit(cosine * left + math.sqrt(max(0.0, 1 - cosine * cosine)) * across)
+
+
+def plan_filters(dims: int, total: int, cosine: float) -> Filters:
+    """Filters for ``total`` vectors that find ``RECALL`` of the sampled pairs."""
+    share = min(0.25, FILTER_VECTORS / max(total, 1))
+    words = math.ceil(math.sqrt(FILTERS_EACH / share))
+    left, right = sample_pairs(dims, cosine)
+    a, b = half_scores(left[:max(16, (1 << 23) // words**2)], words, 0)
+    scores = (a[:, :512, None] + b[:, None, :512]).ravel()
+    least = float(np.quantile(scores, 1 - share)) - 1e-9
+    met, books = np.zeros(SAMPLE, bool), 0
+    while met.mean() < RECALL:
+        both = zip(list_filters(left, words, least, books), list_filters(right, words, least, books))
+        met |= [len(np.intersect1d(x, y, assume_unique=True)) > 0 for x, y in both]
+        books += 1
+    return Filters(words, least, books)
+
+
 def _unit(values: pa.Array) -> np.ndarray:
     vectors = values.flatten().to_numpy().astype(float).reshape(len(values), -1)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -102,9 +142,8 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     rows = vectors.select(F.col(key).alias("key"), F.when(usable, F.col(vector)).alias("vector")).withColumn(
         "id", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     distinct = rows.where("id IS NOT NULL").groupBy("id", "vector").agg(F.count("*").alias("copies"), F.min("key").alias("holder"))
-    total = distinct.count()
-    share = min(0.25, FILTER_VECTORS / max(total, 1))
-    words = math.ceil(math.sqrt(FILTERS_EACH / share))
+    sizes = distinct.groupBy(F.size("vector").alias("dims")).count().collect()
+    plans = {r["dims"]: plan_filters(r["dims"], r["count"], cosine) for r in sizes}
 
     def filter_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,8 +152,9 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
                 same = batch.filter(pa.array(lengths == dims))
                 for begin in range(0, same.num_rows, 2048):
                     part = same.slice(begin, 2048)
-                    found = list_filters(_unit(part.column("vector")), words, share)
-                    lists = pa.array([x + (dims << 40) for x in found], pa.list_(pa.int64()))
+                    unit, (words, least, books) = _unit(part.column("vector")), plans[dims]
+                    found = zip(*(list_filters(unit, words, least, book) for book in range(books)))
+                    lists = pa.array([np.concatenate(x) + (dims << 40) for x in found], pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "copies", "vector")), lists],
                                                      names=["id", "copies", "vector", "filters"])
 

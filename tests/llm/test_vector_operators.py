@@ -30,6 +30,18 @@ def test_links_are_right_and_nearly_all_found(spark, vectors, monkeypatch):
     assert cap_filters.link_vectors(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("total", [20_000, 2_000_000])
+def test_similar_pairs_share_a_filter_whatever_the_number_of_vectors(total):
+    random = np.random.default_rng(11)
+    left, noise = random.standard_normal((2, 1000, 64))
+    left /= np.linalg.norm(left, axis=1, keepdims=True)
+    noise -= (noise * left).sum(1, keepdims=True) * left
+    right = 0.95 * left + np.sqrt(1 - 0.95**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    words, least, books = cap_filters.plan_filters(64, total, 0.95)
+    listed = [[np.concatenate(x) for x in zip(*(cap_filters.list_filters(v, words, least, b) for b in range(books)))] for v in (left, right)]
+    assert np.mean([len(np.intersect1d(x, y)) > 0 for x, y in zip(*listed)]) > 0.97
+
+
 def test_best_matches_are_exact_with_ties_to_the_smaller_key(spark, vectors, monkeypatch):
     monkeypatch.setattr(topk_search, "RANGE", 256)
     monkeypatch.setattr(topk_search, "BLOCK", 16)
