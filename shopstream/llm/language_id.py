@@ -6,8 +6,9 @@ language by the sum over its letters; languages that don't use the word's script
 drop out.  Viterbi decoding with a penalty for switching then labels the words.
 
 Most texts are in one language throughout.  That label is known to be the best
-path without decoding if no stretch of words gains more than one penalty in any
-other language, so only the remaining texts are decoded word by word.
+path without decoding if no stretch of words gains more than half a penalty in any
+other language: two such stretches side by side share one switch between them, which
+costs as much as both gain.  Only the remaining texts are decoded word by word.
 """
 
 from __future__ import annotations
@@ -132,7 +133,7 @@ def label_words(scores: np.ndarray, first: np.ndarray, penalty: float) -> tuple[
     drop = 1e7 * texts[:, None]  # makes the running minimum start anew with each text
     after = np.cumsum(gains, axis=0)
     gained = ((after - drop) - np.minimum.accumulate(after - gains - drop, axis=0)).max(1, initial=0)
-    for i in np.unique(texts[gained > penalty]).tolist():
+    for i in np.unique(texts[gained > penalty / 2]).tolist():
         labels[first[i]:first[i + 1]] = decode(scores[first[i]:first[i + 1]], penalty)
     return labels, totals
 

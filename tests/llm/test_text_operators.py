@@ -82,6 +82,11 @@ def test_languages_of_whole_and_mixed_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify(spark.createDataFrame(rows, "text string"), empty).collect()} == {"und"}
 
 
+def test_two_languages_win_over_a_third_that_is_best_overall():
+    scores = np.array([[15.0, -40.0, 0.0], [-40.0, 15.0, 0.0]])
+    assert language_id.label_words(scores, np.array([0, 2]), 20.0)[0].tolist() == [0, 1]
+
+
 def grams(text, n=5):
     words = re.findall(r"[^\t-\r ]+", text or "")
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
