@@ -1,12 +1,12 @@
-"""Passages that repeat across documents, by a sparse suffix array.
+"""Passages that repeat across documents, by hashes of runs of words.
 
-A suffix array of all texts would sort one suffix per word.  Only those suffixes
-are kept here that start at a minimiser: the word whose following five-gram hashes
+Hashing a run at every word would give one row per word.  Only those runs are
+hashed here that start at a minimiser: the word whose following five-gram hashes
 lowest among the first ``SPREAD`` starts of a passage.  Two copies of a passage
-choose the same start, so nothing is lost and about one suffix in thirteen remains.
-Suffixes are sorted by their next words, and those that agree with a neighbour from
-another text are extended to the left and right to passages of full length, which
-are sorted and compared in turn.  Matches that overlap are joined to spans.
+choose the same start, so nothing is lost and about one run in thirteen remains.
+Where such a run, the beginning of a suffix, also stands in another text, all
+passages of full length around it are hashed and grouped in turn.  Matches that
+overlap are joined to spans.
 
 Copies of a whole text count as one text; their span is all of it.
 """
