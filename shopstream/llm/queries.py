@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import (bpe, cap_filters, language_id, line_dedup, ngram_join, packing, passage_dedup, pii,
-                            secret_scan, spans, tokenizer, topk_search)
+                            quality_rules, secret_scan, spans, tokenizer, topk_search)
+from shopstream.llm.stored import stored
 from shopstream.sources.tables import read_table
 
 
@@ -78,3 +79,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of documents of 50 words or more that also stand in another document."""
     found = passage_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
     return found.withColumnRenamed("other", "other_doc_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document, and whether it is kept: long enough, little repeated, and good by the weighed rules."""
+    measured = stored(quality_rules.measure(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text"), "quality-counts")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return quality_rules.judge(measured).withColumn("base_failed", failed).select(
+        "doc_id", *quality_rules.COUNTS, "base_failed", (~F.col("base_failed") & (F.col("quality") >= 0.5)).alias("kept"), "quality")
