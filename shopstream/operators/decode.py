@@ -8,7 +8,7 @@ so nothing is lost and a bad message never stops a job.
 
 A message is accepted when its value is one JSON object whose field names
 are all among the twelve transaction fields (exact case), ``transactionId``
-and ``productCategory`` are non-null, and no string exceeds 255 characters.
+and ``productCategory`` are strings, and no string exceeds 255 characters.
 Numbers may be JSON numbers or numeric strings; a missing or null number is
 0.  Quantities are cut toward zero and must fit a 32-bit int; price and
 amount must be finite and below 1e16 in magnitude.  ``transactionDate`` is
@@ -116,20 +116,50 @@ def parse_transaction_fields(fields: Column) -> tuple[dict[str, Column], list[tu
     return columns, checks
 
 
-def parse_once(df: DataFrame, json_col: str, alias: str) -> DataFrame:
+def _last_of_each_name(fields: Column) -> Column:
+    names, entries = F.array_distinct(F.map_keys(fields)), F.map_entries(fields)
+    values = F.transform(names, lambda name: F.element_at(F.filter(entries, lambda e: e["key"] == name), -1)["value"])
+    return F.map_from_arrays(names, values)
+
+
+def parse_once(df: DataFrame, json_col: str, alias: str, values: str = "string") -> DataFrame:
     """Add ``alias``: the JSON text in ``json_col`` parsed once into a map of
-    raw field texts.
+    raw field texts, or of other ``values``; null unless it is exactly one JSON object.
+
+    Of a field given more than once the last value counts.
 
     The map comes out of a one-element ``explode``.  A filter on columns
     derived from it then stays above the generator instead of being pushed
     below it, where Catalyst would inline the parse into every reference.
     """
-    # The text stands inside another object: with anything after it, or more
-    # than one value, the last field is not reached.
-    whole = F.concat(F.lit('{"v":'), F.col(json_col), F.lit(',"end":1}'))
-    parsed = F.from_json(whole, "v map<string,string>, end int", {"allowSingleQuotes": "false"})
-    return df.select("*", F.explode(F.array(parsed)).alias("_parsed")) \
-        .withColumn(alias, F.when(F.col("_parsed.end") == 1, F.col("_parsed.v"))).drop("_parsed")
+    # Inside another object, text that ends early leaves the last field unread;
+    # inside an array, further fields are an error and further values are counted.
+    text = F.col(json_col)
+    whole = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+    parsed = F.from_json(whole, f"v map<string,{values}>, end int", {"allowSingleQuotes": "false"})
+    found = F.struct(parsed.alias("in"), F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias("values"))
+    fields = F.col("_parsed.in.v")
+    repeated = F.size(F.map_keys(fields)) > F.size(F.array_distinct(F.map_keys(fields)))
+    return df.select("*", F.explode(F.array(found)).alias("_parsed")).withColumn(alias, F.when(
+        (F.col("_parsed.in.end") == 1) & (F.col("_parsed.values") == 1),
+        F.when(repeated, _last_of_each_name(fields)).otherwise(fields))).drop("_parsed")
+
+
+def string_checks(text: Column) -> list[tuple[Column, str]]:
+    """Failed-check conditions of the fields that must be JSON strings in the object ``text``.
+
+    In an object without escapes and nested objects the name's last mention tells;
+    only others are parsed again with their types.
+    """
+    plain = ~text.contains("\\") & (F.locate("{", text, 2) == 0)
+    typed = F.map_entries(F.from_json(text, "map<string,variant>"))
+    checks = []
+    for name in TYPED_STRINGS:
+        mentioned = text.rlike(rf'(?s)"{name}"\s*:\s*"(?!.*"{name}"\s*:)')
+        value = F.try_element_at(F.filter(typed, lambda e: e["key"] == name), F.lit(-1))["value"]
+        is_string = F.when(plain, mentioned).otherwise(F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False)))
+        checks.append((~is_string, f"{name} is not a string"))
+    return checks
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -141,15 +171,17 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """
     parsed = parse_once(messages.select("partition", "offset", "message_ts", "value_text"),
                         "value_text", "_fields")
+    return classify_fields(parsed, string_checks(F.col("value_text")))
+
+
+def classify_fields(parsed: DataFrame, type_checks: list[tuple[Column, str]]) -> DataFrame:
+    """``classify_messages`` for messages with their raw field texts in ``_fields``."""
     columns, checks = parse_transaction_fields(F.col("_fields"))
     is_null_literal = F.col("value_text").rlike(r"^\s*null\s*$")
     reason = (F.when(F.col("value_text").isNull(), F.lit("null payload"))
               .when(is_null_literal, F.lit(None))
               .when(F.col("_fields").isNull(), F.lit("not a JSON object")))
-    for name in TYPED_STRINGS:
-        is_text = F.col("value_text").rlike(rf'"{name}"\s*:\s*("|null)')
-        checks.append((~is_text, f"{name} is not a string"))
-    for condition, text in checks:
+    for condition, text in checks + type_checks:
         reason = reason.when(condition, F.lit(text))
     status = (F.when(F.col("value_text").isNotNull() & is_null_literal, F.lit(SKIPPED))
               .when(reason.isNull(), F.lit(ACCEPTED))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.codec import document_json
 from shopstream.functions.dates import iso_second_text, readable_date_text
 from shopstream.functions.money import cents, to_money
-from shopstream.operators.decode import MAX_AMOUNT, epoch_millis, parse_once, parse_transaction_fields
+from shopstream.operators.decode import MAX_AMOUNT, epoch_millis, parse_once, parse_transaction_fields, string_checks
 from shopstream.schema import COLUMNS, JSON_NAMES, TRANSACTION_FIELDS
 
 DATE_FIELD = "transactionDate"
@@ -42,21 +42,18 @@ def index_changes(facts: DataFrame, docs: DataFrame) -> DataFrame:
     """
     finite = {c: F.when(F.abs(c) < float("inf"), F.col(c)) for _, c, kind in TRANSACTION_FIELDS if kind == "double"}
     wanted = export_documents(facts.withColumns(finite), COLUMNS).withColumnRenamed("source", "wanted")
-    # inside another object, text after the document keeps "end" from being reached
-    whole = F.from_json(F.concat(F.lit('{"v":'), F.col("source"), F.lit(',"end":1}')), "v map<string,variant>, end int",
-                        {"allowSingleQuotes": "false"})
-    stored = docs.select("doc_id", F.lit(True).alias("stored"), whole.alias("parsed"))
+    stored = parse_once(docs.select("doc_id", "source"), "source", "parsed", "variant").select("doc_id", F.lit(True).alias("stored"), "parsed")
 
-    same = (F.col("parsed.end") == 1) & (F.size("parsed.v") == len(COLUMNS))
+    same = F.size("parsed") == len(COLUMNS)
     for json_name, column, kind in TRANSACTION_FIELDS:
-        value = F.try_element_at("parsed.v", F.lit(json_name))
+        value = F.try_element_at("parsed", F.lit(json_name))
         found = F.schema_of_variant(value)
         if kind == "string":
             equal = (found == "STRING") & (F.try_variant_get(value, "$", "string") == F.col(column))
         else:
             expected = F.unix_millis(column) if kind == "timestamp" else F.col(column)
             equal = found.rlike("^(BIGINT|DECIMAL|DOUBLE)") & (F.try_variant_get(value, "$", "double") == expected.cast("double"))
-        same = same & F.map_contains_key("parsed.v", F.lit(json_name)) & F.when(F.col(column).isNull(), F.is_variant_null(value)).otherwise(equal)
+        same = same & F.map_contains_key("parsed", F.lit(json_name)) & F.when(F.col(column).isNull(), F.is_variant_null(value)).otherwise(equal)
     action = (F.when(F.col("stored").isNull(), "add").when(F.col("wanted").isNull(), "delete")
               .when(~F.coalesce(same, F.lit(False)), "replace"))
     return (wanted.join(stored, "doc_id", "full").select("doc_id", action.alias("action"), F.col("wanted").alias("source"))
@@ -76,7 +73,7 @@ def documents_to_transactions(docs: DataFrame) -> DataFrame:
     all_fields = F.size(F.array_except(F.array(*[F.lit(n) for n in JSON_NAMES]),
                                        F.map_keys(F.col("_f")))) == 0
     ok = F.col("_f").isNotNull() & all_fields & (raw_date.isNull() | raw_date.rlike(r"^-?\d+$"))
-    for condition, _ in checks:
+    for condition, _ in checks + string_checks(F.col("source")):
         ok = ok & ~F.coalesce(condition, F.lit(False))
     row = F.struct(F.col("doc_id"), *[columns[c].alias(c) for c in COLUMNS], ok.alias("_ok"))
     typed = parsed.select(F.explode(F.array(row)).alias("_r")).select("_r.*")
@@ -90,17 +87,16 @@ def document_schema(docs: DataFrame) -> DataFrame:
     least one fraction or exponent; boolean: every non-null value is true or
     false; string: any string, a mix of kinds, or only nulls.  Nested
     objects and arrays report ``struct`` and ``array``.
+
+    Each document is parsed once, and its fields are reduced to their types before
+    they are counted, so only a few rows for each field are shuffled.
     """
-    fields = docs.select(
-        F.from_json("source", "map<string,variant>").alias("_v"),
-        F.from_json("source", "map<string,string>").alias("_t"))
-    pairs = (fields.where(F.col("_v").isNotNull())
-             .select(F.explode("_v").alias("field", "value"), "_t")
-             .select("field", F.schema_of_variant("value").alias("kind"),
-                     F.try_element_at(F.col("_t"), F.col("field")).alias("text")))
+    typed = parse_once(docs.select("source"), "source", "_fields", "variant").select(F.explode("_fields").alias("field", "value"))
+    pairs = typed.select("field", F.schema_of_variant("value").alias("kind"))
     kind = F.col("kind")
     is_number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    fractional = is_number & F.col("text").rlike("[.eE]")
+    # a number without a fraction is only a decimal where it has too many digits for a bigint
+    fractional = is_number & ~kind.rlike(r"INT$|^DECIMAL\((19|[23]\d),0\)$")
     flags = pairs.groupBy("field").agg(
         F.max(kind == "STRING").alias("s"),
         F.max(kind == "BOOLEAN").alias("b"),

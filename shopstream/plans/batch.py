@@ -26,6 +26,10 @@ def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_transactions(classify_messages(messages(spark, tables_dir)))
 
 
+def rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarantine_rows(classify_messages(messages(spark, tables_dir)))
+
+
 def latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_rows(accepted(spark, tables_dir))
 
@@ -51,7 +55,7 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine: every message that fails decoding, with the failed check,
     written to its own table and read back."""
     path = f"{run_folder(spark, 'rejected_messages')}/rejected_messages"
-    quarantine_rows(classify_messages(messages(spark, tables_dir))).write.parquet(path)
+    rejected(spark, tables_dir).write.parquet(path)
     return spark.read.schema(REJECTED_SCHEMA).parquet(path)
 
 

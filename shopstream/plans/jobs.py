@@ -20,9 +20,10 @@ from shopstream.operators.documents import export_documents as to_documents, ind
 from shopstream.operators.history import PRODUCT_ATTRIBUTES, attribute_history
 from shopstream.operators.latest import latest_transactions as latest_rows
 from shopstream.operators.positions import committed_positions, end_positions, unconsumed
+from shopstream.operators.repair import repair_messages
 from shopstream.operators import sales
 from shopstream.plans import batch
-from shopstream.schema import COLUMNS, KEYED_TABLES, REJECTED_SCHEMA, TOPIC
+from shopstream.schema import ARRIVAL_ORDER, COLUMNS, KEYED_TABLES, REJECTED_SCHEMA, TOPIC
 from shopstream.session import ensure_utc, run_folder
 from shopstream.sinks.jdbc import create_table_sql
 from shopstream.sinks.keyed_table import KeyedTable
@@ -31,7 +32,7 @@ from shopstream.sources.tables import read_table, single_file_glob, table_path
 from shopstream.sources.topic import topic_file_stream
 from shopstream.streaming.common import await_query
 from shopstream.streaming.facts import fact_stream
-from shopstream.streaming.fanout import fanout_stream
+from shopstream.streaming.fanout import fanout_stream, processed_messages
 from shopstream.streaming.totals import DAILY_SUMS_KEYS, DAILY_SUMS_SCHEMA
 
 SALES_GROUP = "sales-ingest"
@@ -90,8 +91,12 @@ def daily_sums_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, f"{root}/daily_category_sums", DAILY_SUMS_SCHEMA, DAILY_SUMS_KEYS).create_if_absent()
 
 
+def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, REJECTED_SCHEMA, ["partition", "offset"])
+
+
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return KeyedTable(spark, path, REJECTED_SCHEMA, ["partition", "offset"]).read()
+    return quarantine_table(spark, path).read()
 
 
 # --- batch upserts ----------------------------------------------------------
@@ -99,7 +104,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transaction table after upserting the latest version of each id."""
     table = facts_table(spark, run_folder(spark, "upsert_transactions"), tables_dir)
-    table.upsert(batch.latest(spark, tables_dir).select(*COLUMNS))
+    table.upsert(batch.latest(spark, tables_dir))
     return table.read()
 
 
@@ -127,7 +132,7 @@ def upsert_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index after indexing the latest version of each transaction."""
     table = index_table(spark, run_folder(spark, "upsert_documents"), tables_dir)
-    table.upsert(to_documents(batch.latest(spark, tables_dir)))
+    table.upsert(to_documents(batch.latest(spark, tables_dir), keep=ARRIVAL_ORDER))
     return table.read()
 
 
@@ -191,18 +196,22 @@ def month_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return month_table(spark, root, tables_dir).read()
 
 
-def fanout_outputs(spark: SparkSession, root: str, tables_dir: str | None = None) -> DataFrame:
-    """Row count of every output of the deployed job under ``root``."""
-    outputs = {
-        "transactions": facts_table(spark, root, tables_dir).read(),
-        "sales_per_category": category_table(spark, root, tables_dir).read(),
-        "sales_per_day": day_table(spark, root, tables_dir).read(),
-        "sales_per_month": month_table(spark, root, tables_dir).read(),
-        "index_transactions": index_table(spark, root, tables_dir).read(),
-        "rejected_messages": read_quarantine(spark, f"{root}/rejected_messages"),
+def output_tables(spark: SparkSession, root: str, tables_dir: str | None = None) -> dict[str, KeyedTable]:
+    """The six outputs of the complete job under ``root``."""
+    return {
+        "transactions": facts_table(spark, root, tables_dir),
+        "sales_per_category": category_table(spark, root, tables_dir),
+        "sales_per_day": day_table(spark, root, tables_dir),
+        "sales_per_month": month_table(spark, root, tables_dir),
+        "index_transactions": index_table(spark, root, tables_dir),
+        "rejected_messages": quarantine_table(spark, f"{root}/rejected_messages").create_if_absent(),
     }
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count")
-              for name, df in outputs.items()]
+
+
+def fanout_outputs(spark: SparkSession, root: str, tables_dir: str | None = None) -> DataFrame:
+    """Row count of every output of the complete job under ``root``."""
+    counts = [table.read().agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count")
+              for name, table in output_tables(spark, root, tables_dir).items()]
     result = counts[0]
     for more in counts[1:]:
         result = result.unionByName(more)
@@ -230,6 +239,41 @@ def start_job(messages: DataFrame, output: str, checkpoint: str | None = None, t
         month=month_table(spark, output, tables_dir), available_now=available_now, processing_time=processing_time)
 
 
+def run_once(messages: DataFrame, output: str, tables_dir: str | None = None) -> DataFrame:
+    """One scheduled run of the complete job: process what is new in ``messages`` since the
+    last run with the same ``output``, then stop.
+
+    Returns one row: ``new_messages`` (rejected and skipped ones included) and the
+    number of rows that each output then has.
+    """
+    spark, checkpoint = messages.sparkSession, f"{output}/_checkpoint"
+    before = processed_messages(spark, checkpoint)
+    await_query(start_job(messages, output, checkpoint, tables_dir))
+    counts = {row["output"]: row["row_count"] for row in fanout_outputs(spark, output, tables_dir).collect()}
+    new = processed_messages(spark, checkpoint) - before
+    return spark.createDataFrame([(new, *counts.values())], ", ".join(f"{name} long" for name in ["new_messages", *counts]))
+
+
+def compact_outputs(spark: SparkSession, output: str) -> DataFrame:
+    """Regular upkeep of the complete job's outputs: each folded into one clean copy.
+
+    Returns for each output the rows that a reader gets and those in its files.  The files
+    differ while folders of earlier processes remain, which ``KeyedTable.compact`` names.
+    """
+    rows = []
+    for name, table in output_tables(spark, output).items():
+        table.compact()
+        rows.append((name, table.read().count(), table.stored_rows()))
+    return spark.createDataFrame(rows, "output string, row_count long, stored_rows long")
+
+
+def drop_unmatched_documents(spark: SparkSession, output: str) -> None:
+    """Delete the documents of the index that have no row in the transaction table."""
+    ids = facts_table(spark, output, None).read().select(F.col("transaction_id").alias("doc_id"))
+    index = index_table(spark, output, None)
+    index.upsert(index.read().join(ids, "doc_id", "left_anti"), delete=F.lit(True))
+
+
 def run_fanout(spark: SparkSession, tables_dir: str, root: str, checkpoint: str) -> None:
     await_query(start_job(topic_source(spark, tables_dir), root, checkpoint, tables_dir))
 
@@ -261,7 +305,7 @@ def resume_job(spark: SparkSession, tables_dir: str, group_id: str = SALES_GROUP
     positions = committed_positions(offsets, group_id, TOPIC)
     pending = unconsumed(batch.messages(spark, tables_dir), positions)
     table = facts_table(spark, root, tables_dir)
-    table.upsert(latest_rows(decode(pending)).select(*COLUMNS))
+    table.upsert(latest_rows(decode(pending)))
     commits = KeyedTable(spark, f"{root}/consumer_offsets", offsets.schema,
                          ["group_id", "topic", "partition"]).create_if_absent(
         offsets.dropDuplicates(["group_id", "topic", "partition"]))
@@ -319,16 +363,48 @@ def relational_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(staged.schema).parquet(f"{root}/transactions")
 
 
-def sync_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bring the search index in line with the transaction table; returns the changes.
+def redrive_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the topic, then recover what can be repaired of the quarantine; returns
+    every quarantined message and what became of it."""
+    ensure_utc(spark)
+    root = run_folder(spark, "redrive_quarantine_job")
+    facts = facts_table(spark, root, tables_dir)
+    facts.upsert(batch.latest(spark, tables_dir))
+    rejected = quarantine_table(spark, f"{root}/rejected_messages").create_if_absent()
+    rejected.upsert(batch.rejected(spark, tables_dir))
+    return redrive(rejected, facts, f"{root}/redriven").drop("message_ts")
+
+
+def redrive(quarantine: KeyedTable, facts: KeyedTable, report_path: str) -> DataFrame:
+    """Repair the quarantined messages and load the recovered transactions.
 
-    A deleted document is stored under its id with a null source.
+    They enter ``facts`` at their place in the order of arrival, so none replaces a
+    version that arrived later, and leave the quarantine afterwards: a run that
+    breaks off can be repeated.  The outcome of each message is written to
+    ``report_path`` and returned.
     """
+    outcome = repair_messages(quarantine.read())
+    outcome.write.parquet(report_path)
+    written = facts.spark.read.schema(outcome.schema).parquet(report_path)
+    recovered = written.where("recovered")
+    facts.upsert(latest_rows(recovered))
+    quarantine.upsert(quarantine.read().join(recovered, ["partition", "offset"], "left_semi"), delete=F.lit(True))
+    return written
+
+
+def sync_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the search index in line with the transaction table; returns the changes."""
     ensure_utc(spark)
     root = run_folder(spark, "sync_index_job")
     index = index_table(spark, root, tables_dir)
-    changes = index_changes(read_table(spark, tables_dir, "tx_facts"), index.read())
-    changes.write.parquet(f"{root}/changes")
-    written = spark.read.schema(changes.schema).parquet(f"{root}/changes")
-    index.upsert(written.select("doc_id", "source"))
+    return sync_index(read_table(spark, tables_dir, "tx_facts"), index, f"{root}/changes")
+
+
+def sync_index(facts: DataFrame, index: KeyedTable, changes_path: str) -> DataFrame:
+    """Write what differs between the transactions ``facts`` and the index to
+    ``changes_path``, apply it to the index, and return it."""
+    changes = index_changes(facts, index.read())
+    changes.write.parquet(changes_path)
+    written = facts.sparkSession.read.schema(changes.schema).parquet(changes_path)
+    index.upsert(written, delete=F.col("action") == "delete")
     return written

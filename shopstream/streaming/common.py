@@ -13,6 +13,9 @@ from shopstream.sinks.keyed_table import KeyedTable
 
 BATCH_COLUMN = "batch_id"
 
+# Loads after which a small table that streams read or update is compacted.
+COMPACT_AFTER = 20
+
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as the ``batch_id`` partition of ``path``, replacing any
@@ -28,6 +31,14 @@ def quarantine(rejected: DataFrame, path: str) -> None:
     KeyedTable(rejected.sparkSession, path, REJECTED_SCHEMA, ["partition", "offset"]).create_if_absent().upsert(rejected)
 
 
+def upkeep(*tables: KeyedTable | None) -> None:
+    """Compact those of the tables that have many loads, so that a micro-batch costs the
+    same however many came before.  Meant for totals, which stay small."""
+    for table in tables:
+        if table is not None and table.loads() >= COMPACT_AFTER:
+            table.compact()
+
+
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
     """Start a query with its checkpoint; ``available_now`` processes what is

@@ -26,7 +26,7 @@ from shopstream.operators.decode import decode_transactions
 from shopstream.operators.sales import cumulate_daily_sums
 from shopstream.schema import ARRIVAL_ORDER
 from shopstream.sinks.keyed_table import KeyedTable
-from shopstream.streaming.common import for_each_batch, start
+from shopstream.streaming.common import for_each_batch, start, upkeep
 
 DAILY_SUMS_SCHEMA = T.StructType([
     T.StructField("transaction_date", T.DateType()),
@@ -46,6 +46,7 @@ def keyed_totals_stream(messages: DataFrame, keys: list[Column], table: KeyedTab
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.withColumn("total_sales", to_money(F.col("_sum"))).drop("_sum"))
+        upkeep(table)
 
     return start(for_each_batch(state, handle, "update"), checkpoint, available_now, processing_time)
 
@@ -62,6 +63,7 @@ def month_of_year_stream(messages: DataFrame, table: KeyedTable, checkpoint: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.select("first_year", "month", to_money(F.col("_sum")).alias("total_sales")))
+        upkeep(table)
 
     return start(for_each_batch(state, handle, "update"), checkpoint, available_now, processing_time)
 
@@ -103,6 +105,7 @@ def sales_stream(messages: DataFrame, checkpoint: str, daily: KeyedTable,
         try:
             daily.upsert(changed)
             refresh_sales_tables(changed, daily, category, day, month)
+            upkeep(daily, category, day, month)
         finally:
             changed.unpersist()
 

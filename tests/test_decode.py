@@ -151,3 +151,28 @@ def test_dates_after_year_9999_are_kept(spark):
     ensure_utc(spark)
     tx = accepted_transactions(classify_messages(messages_df(spark, [record(payload(transactionDate=1700000000000000), 0)])))
     assert tx.select(F.unix_millis("transaction_date")).first()[0] == 1700000000000000
+
+
+@pytest.mark.parametrize("value", [
+    payload() + b',"z":2', b'{"x":1},"v":' + payload(), payload() + b',"end":1} junk', payload() + b'] junk', payload() + b"," + payload(), b",",
+    payload(transactionId=7, productName={"transactionId": "nested"}), payload(productCategory=7, productName='"productCategory":"x"'),
+    payload()[:-1] + b',"transactionId":7}',
+])
+def test_what_looks_like_one_object_is_rejected(spark, value):
+    assert classify_one(spark, value)["status"] == "rejected"
+    assert plain_decode(value)[0] == "rejected"
+
+
+@pytest.mark.parametrize("value, changed", [
+    (payload()[:-1] + b',"productName":"again"}', {"product_name": "again"}),
+    (payload()[:-1] + b',"transactionId":"last"}', {"transaction_id": "last"}),
+    (payload().replace(b"transactionId", b"transaction\\u0049d"), {}),
+    (payload(productName="{x}", productBrand='a "quoted" \\ name'), {"product_name": "{x}", "product_brand": 'a "quoted" \\ name'}),
+    (b"  " + payload() + b"\n", {}),
+])
+def test_repeated_and_escaped_names_are_accepted(spark, value, changed):
+    row = classify_one(spark, value)
+    status, expected = plain_decode(value)
+    assert (row["status"], status) == ("accepted", "accepted")
+    assert {name: row[name] for name in expected} == expected
+    assert {name: row[name] for name in changed} == changed

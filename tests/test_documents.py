@@ -66,7 +66,7 @@ def test_document_schema(spark):
     sources = [
         '{"i": 1, "f": 1, "s": "x", "b": true, "n": null, "m": 1, "e": 2}',
         '{"i": 2, "f": 100.0, "s": "y", "b": false, "n": null, "m": "z", "e": 1.5E3}',
-        '[1, 2]', 'not json',
+        '[1, 2]', 'not json', "{'q': 1}", '{"t": 1} junk', '{"t": 1}, {"t": 1}',
     ]
     got = {r["field"]: r["data_type"] for r in docs.document_schema(doc_frame(spark, sources)).collect()}
     assert got == {"i": "bigint", "f": "double", "s": "string", "b": "boolean", "n": "string",
@@ -79,6 +79,13 @@ def test_document_schema_of_index(spark):
     assert got["productQuantity"] == "bigint" and got["transactionId"] == "string"
 
 
+def test_documents_with_an_untyped_id_are_left_out(spark):
+    ensure_utc(spark)
+    source = docs.export_documents(latest_transactions(decode_transactions(messages_df(spark, golden_records())))).first()["source"]
+    other = json.dumps({**json.loads(source), "transactionId": 5})
+    assert [r["doc_id"] for r in docs.documents_to_transactions(doc_frame(spark, [source, other])).collect()] == ["d0"]
+
+
 def test_search_page(spark):
     sources = [json.dumps({"k": i}) for i in range(25)]
     frame = spark.createDataFrame([(f"id{i:02d}", s) for i, s in enumerate(sources)] + [("Z", "{}"), ("é", "{}")],

@@ -61,7 +61,10 @@ def test_newest_arrival_wins_whatever_the_order_of_loads(spark, scratch_dir):
     t.upsert(newer)
     t.upsert(older)
     assert content(t) == [("a", 2.0, "newer"), ("b", 1.0, None)]
-    assert content(t.compact_to(os.path.join(scratch_dir, "compact"))) == content(t)
+    t.compact()
+    assert content(t) == [("a", 2.0, "newer"), ("b", 1.0, None)]
+    t.upsert(older)
+    assert content(t) == [("a", 2.0, "newer"), ("b", 1.0, None)]
 
 
 def test_failed_write_loses_nothing_and_can_be_repeated(spark, scratch_dir):
@@ -74,4 +77,63 @@ def test_failed_write_loses_nothing_and_can_be_repeated(spark, scratch_dir):
     assert content(t) == before
     t.upsert(load)
     assert len(content(t)) == 50 and sum(r[1] == -1.0 for r in content(t)) == 8
-    assert len([f for f in os.listdir(t.path) if f.endswith(".parquet")]) >= 8
+    assert len([f for _, _, files in os.walk(t.path) for f in files if f.endswith(".parquet")]) >= 8
+
+
+ARRIVED = "k string, v double, note string, message_ts timestamp, partition int, offset long"
+
+
+def test_a_load_without_arrival_corrects_what_is_stored(spark, scratch_dir):
+    t = table(spark, os.path.join(scratch_dir, "t")).create_if_absent()
+    t.upsert(spark.createDataFrame([("a", 1.0, "message", datetime(2024, 1, 1), 0, 1), ("b", 1.0, None, datetime(2024, 1, 1), 0, 2)], ARRIVED))
+    t.upsert(frame(spark, [("a", 2.0, "corrected")]))
+    assert content(t) == [("a", 2.0, "corrected"), ("b", 1.0, None)]
+    t.upsert(spark.createDataFrame([("a", 3.0, "later message", datetime(2024, 1, 2), 0, 3)], ARRIVED))
+    assert content(t) == [("a", 3.0, "later message"), ("b", 1.0, None)]
+
+
+@pytest.mark.parametrize("compact", [False, True])
+def test_deleted_keys_are_gone_until_loaded_again(spark, scratch_dir, compact):
+    t = table(spark, os.path.join(scratch_dir, "t")).create_if_absent(frame(spark, [("a", 1.0, "x"), ("b", 1.0, "y"), ("c", 1.0, "z")]))
+    t.upsert(frame(spark, [("a", None, None), ("b", 2.0, "kept"), ("never there", None, None)]), delete=F.col("v").isNull())
+    if compact:
+        t.compact()
+        assert t.stored_rows() == 2
+    assert content(t) == [("b", 2.0, "kept"), ("c", 1.0, "z")]
+    t.upsert(spark.createDataFrame([("a", 5.0, "back", datetime(2020, 1, 1), 0, 1)], ARRIVED))
+    assert content(t) == [("a", 5.0, "back"), ("b", 2.0, "kept"), ("c", 1.0, "z")]
+
+
+def test_compaction_keeps_every_row_and_removes_the_rest(spark, scratch_dir):
+    t = table(spark, os.path.join(scratch_dir, "t")).create_if_absent()
+    for i in range(5):
+        t.upsert(frame(spark, [("a", float(i), "often"), (f"k{i}", 1.0, None)]))
+    before, stored = content(t), t.stored_rows()
+    assert stored == 10 and t.loads() == 5
+    assert t.compact() == []
+    assert content(t) == before and t.stored_rows() == len(before) == 6 and t.loads() == 0
+    files = sorted(os.walk(t.path))
+    t.compact()
+    assert sorted(os.walk(t.path)) == files
+
+
+def test_interrupted_compaction_leaves_the_table_as_it_was(spark, scratch_dir, monkeypatch):
+    t = table(spark, os.path.join(scratch_dir, "t")).create_if_absent(frame(spark, [("a", 1.0, "x"), ("b", 1.0, "y")]))
+    t.upsert(frame(spark, [("a", 2.0, "new")]))
+    broken = KeyedTable(spark, t.path, SCHEMA, ["k"])
+    whole = broken._newest()
+    monkeypatch.setattr(broken, "_newest", lambda: whole.withColumn("note", F.when(F.col("k") == "b", F.raise_error(F.lit("stopped"))).otherwise(F.col("note"))))
+    with pytest.raises(Exception, match="stopped"):
+        broken.compact()
+    assert content(t) == [("a", 2.0, "new"), ("b", 1.0, "y")]
+    t.upsert(frame(spark, [("b", 3.0, "later")]))
+    t.compact()
+    assert content(t) == [("a", 2.0, "new"), ("b", 3.0, "later")] and t.stored_rows() == 2
+
+
+def test_folders_of_other_processes_are_left_to_the_caller(spark, scratch_dir, monkeypatch):
+    t = table(spark, os.path.join(scratch_dir, "t")).create_if_absent(frame(spark, [("a", 1.0, "x")]))
+    monkeypatch.setattr("shopstream.sinks.keyed_table._own_generations", set())
+    t.upsert(frame(spark, [("a", 2.0, "y")]))
+    assert [os.path.basename(folder) for folder in t.compact()] == ["generation=0"]
+    assert content(t) == [("a", 2.0, "y")] and t.stored_rows() == 3

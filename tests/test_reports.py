@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from compare import compare, data_dir, duckdb_rows, diff_rows
 from messages import messages_df, payload, record
@@ -15,7 +16,7 @@ from shopstream.operators.history import PRODUCT_ATTRIBUTES, attribute_history
 from shopstream.operators.reports import month_close_restatement
 from shopstream.plans import batch, jobs, jobs_sql
 from shopstream.schema import KEYED_TABLES, TRANSACTION_SCHEMA
-from shopstream.session import ensure_utc
+from shopstream.session import ensure_utc, run_folder
 from shopstream.sinks.statements import upsert_statements
 
 
@@ -95,11 +96,22 @@ def test_index_changes(spark):
 
 
 def test_a_second_sync_changes_nothing(spark):
+    """Even on an index whose documents a streaming job wrote, with their arrival."""
     tables = data_dir("odd")
     facts = batch.read_table(spark, tables, "tx_facts")
+    root = run_folder(spark, "sync")
+    jobs.run_fact_job(spark, tables, root, facts=False, index=True)
+    index = jobs.index_table(spark, root, tables)
+    changes = jobs.sync_index(facts, index, f"{root}/first")
+    assert {r[0] for r in changes.select("action").distinct().collect()} == {"add", "replace", "delete"}
+    assert jobs.sync_index(facts, index, f"{root}/second").count() == 0
+    assert index.read().count() == facts.count()
+
+
+def test_sync_index_job(spark):
+    tables = data_dir("odd")
     changes = jobs.sync_index_job(spark, tables)
-    assert {r[0] for r in changes.select("action").distinct().collect()} <= {"add", "replace", "delete"}
-    kept = batch.documents(spark, tables).join(changes, "doc_id", "left_anti")
-    after = kept.union(changes.where("source IS NOT NULL").select("doc_id", "source"))
-    assert index_changes(facts, after).count() == 0
-    assert after.count() == facts.count()
+    documents, facts = (batch.read_table(spark, tables, name) for name in ("tx_documents", "tx_facts"))
+    added, deleted = (changes.where(F.col("action") == action).count() for action in ("add", "delete"))
+    assert documents.count() + added - deleted == facts.count() and deleted > 0
+
