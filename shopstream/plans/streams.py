@@ -15,6 +15,7 @@ from shopstream.session import ensure_utc, run_folder
 from shopstream.sinks.keyed_table import KeyedTable
 from shopstream.streaming.common import BATCH_COLUMN, await_query
 from shopstream.streaming.facts import fact_stream
+from shopstream.streaming.final_days import final_days, final_days_stream
 from shopstream.streaming.ingest import ingest_with_quarantine
 from shopstream.streaming.running import read_emitted, running_category_stream
 from shopstream.streaming.totals import keyed_totals_stream, month_of_year_stream, sales_stream
@@ -117,6 +118,13 @@ def stream_cumulative_category_sales(spark: SparkSession, tables_dir: str) -> Da
     return table.read().select("transaction_date", "category", "day_sales", "total_sales")
 
 
+def stream_final_day_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale day's total, published once, 24 hours after the day's end."""
+    root = _root(spark, "stream_final_day_sales")
+    await_query(final_days_stream(topic_source(spark, tables_dir), root, f"{root}/_checkpoint"))
+    return final_days(spark, root).read().drop(BATCH_COLUMN)
+
+
 def stream_running_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every emitted per-message category total of the stream."""
     root = _root(spark, "stream_running_category_totals")

@@ -5,7 +5,7 @@ with the table the batch query computes over the whole topic.
 """
 
 from shopstream.plans.batch_sql import (
-    CATEGORY_TOTALS_SQL, REJECTED_MESSAGES_SQL, CUMULATIVE_CATEGORY_SALES_SQL, DECODE_TRANSACTIONS_SQL,
+    _MONEY, _SALE_TS, CATEGORY_TOTALS_SQL, CLASSIFIED_CTE, REJECTED_MESSAGES_SQL, CUMULATIVE_CATEGORY_SALES_SQL, DECODE_TRANSACTIONS_SQL,
     RUNNING_CATEGORY_TOTALS_SQL, SALES_PER_DAY_SQL, SALES_PER_MONTH_OF_YEAR_SQL, SALES_PER_MONTH_SQL,
     UPSERT_TRANSACTIONS_SQL)
 
@@ -19,3 +19,10 @@ STREAM_RUNNING_CATEGORY_TOTALS_SQL = RUNNING_CATEGORY_TOTALS_SQL
 STREAM_CUMULATIVE_CATEGORY_SALES_SQL = CUMULATIVE_CATEGORY_SALES_SQL
 RESTART_CATEGORY_TOTALS_STREAM_SQL = CATEGORY_TOTALS_SQL
 STREAM_QUARANTINE_SQL = REJECTED_MESSAGES_SQL
+
+STREAM_FINAL_DAY_SALES_SQL = CLASSIFIED_CTE + f""", sold AS (
+  SELECT *, CAST({_SALE_TS} AS DATE) AS sale_date FROM accepted),
+timed AS (
+  SELECT *, CAST(sale_date AS TIMESTAMP) + INTERVAL 48 HOURS AS closes, max(message_ts) OVER () AS latest FROM sold)
+SELECT sale_date AS transaction_date, {_MONEY} AS total_sales, count(*) AS messages
+FROM timed WHERE message_ts <= closes AND closes < latest GROUP BY 1"""
