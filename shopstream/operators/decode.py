@@ -116,17 +116,17 @@ def parse_transaction_fields(fields: Column) -> tuple[dict[str, Column], list[tu
     return columns, checks
 
 
-def _last_of_each_name(fields: Column) -> Column:
-    names, entries = F.array_distinct(F.map_keys(fields)), F.map_entries(fields)
-    values = F.transform(names, lambda name: F.element_at(F.filter(entries, lambda e: e["key"] == name), -1)["value"])
-    return F.map_from_arrays(names, values)
+def _last_values(text: Column) -> Column:
+    """The twelve fields of an object that gives some twice; a struct keeps the last value."""
+    fields = F.from_json(text, ", ".join(f"{name} string" for name in JSON_NAMES))
+    return F.create_map(*(part for name in JSON_NAMES for part in (F.lit(name), fields[name])))
 
 
-def parse_once(df: DataFrame, json_col: str, alias: str, values: str = "string") -> DataFrame:
+def parse_once(df: DataFrame, json_col: str, alias: str, values: str = "string", **beside: Column) -> DataFrame:
     """Add ``alias``: the JSON text in ``json_col`` parsed once into a map of
     raw field texts, or of other ``values``; null unless it is exactly one JSON object.
 
-    Of a field given more than once the last value counts.
+    Columns ``beside`` it are computed in the same step.
 
     The map comes out of a one-element ``explode``.  A filter on columns
     derived from it then stays above the generator instead of being pushed
@@ -137,29 +137,40 @@ def parse_once(df: DataFrame, json_col: str, alias: str, values: str = "string")
     text = F.col(json_col)
     whole = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
     parsed = F.from_json(whole, f"v map<string,{values}>, end int", {"allowSingleQuotes": "false"})
-    found = F.struct(parsed.alias("in"), F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias("values"))
-    fields = F.col("_parsed.in.v")
-    repeated = F.size(F.map_keys(fields)) > F.size(F.array_distinct(F.map_keys(fields)))
-    return df.select("*", F.explode(F.array(found)).alias("_parsed")).withColumn(alias, F.when(
-        (F.col("_parsed.in.end") == 1) & (F.col("_parsed.values") == 1),
-        F.when(repeated, _last_of_each_name(fields)).otherwise(fields))).drop("_parsed")
+    found = F.struct(parsed.alias("in"), F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias("values"),
+                     *(column.alias(name) for name, column in beside.items()))
+    fields = F.when((F.col("_parsed.in.end") == 1) & (F.col("_parsed.values") == 1), F.col("_parsed.in.v"))
+    return df.select("*", F.explode(F.array(found)).alias("_parsed")).select(
+        *df.columns, fields.alias(alias), *(F.col(f"_parsed.{name}").alias(name) for name in beside))
 
 
-def string_checks(text: Column) -> list[tuple[Column, str]]:
-    """Failed-check conditions of the fields that must be JSON strings in the object ``text``.
+def parse_transaction(df: DataFrame, json_col: str, alias: str) -> DataFrame:
+    """``parse_once`` for transactions: of a field given more than once the last value counts.
 
-    In an object without escapes and nested objects the name's last mention tells;
-    only others are parsed again with their types.
+    Adds ``_untyped`` too: the first field that must be a JSON string and isn't.
+    """
+    names = F.map_keys("_once")
+    repeated = F.size(names) > F.size(F.array_distinct(names))
+    all_known = F.size(F.array_except(names, F.array(*map(F.lit, JSON_NAMES)))) == 0
+    return parse_once(df, json_col, "_once", _untyped=_untyped(F.col(json_col))).withColumn(
+        alias, F.when(repeated & all_known, _last_values(F.col(json_col))).otherwise(F.col("_once"))).drop("_once")
+
+
+def _untyped(text: Column) -> Column:
+    """The first field that must be a JSON string and isn't one in the object ``text``.
+
+    In an object without escapes and nested objects that mentions the name once, the text
+    after it tells; only others are parsed again with their types.
     """
     plain = ~text.contains("\\") & (F.locate("{", text, 2) == 0)
-    typed = F.map_entries(F.from_json(text, "map<string,variant>"))
-    checks = []
-    for name in TYPED_STRINGS:
-        mentioned = text.rlike(rf'(?s)"{name}"\s*:\s*"(?!.*"{name}"\s*:)')
-        value = F.try_element_at(F.filter(typed, lambda e: e["key"] == name), F.lit(-1))["value"]
-        is_string = F.when(plain, mentioned).otherwise(F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False)))
-        checks.append((~is_string, f"{name} is not a string"))
-    return checks
+    typed = F.from_json(text, ", ".join(f"{name} variant" for name in TYPED_STRINGS))
+    found = F.lit(None).cast("string")
+    for name in reversed(TYPED_STRINGS):
+        quoted = F.lit(f'"{name}"')
+        once = F.position(quoted, text, F.position(quoted, text) + 1) == 0
+        is_string = F.when(plain & once, text.rlike(rf'"{name}"\s*:\s*"')).otherwise(F.coalesce(F.schema_of_variant(typed[name]) == "STRING", F.lit(False)))
+        found = F.when(~is_string, F.lit(name)).otherwise(found)
+    return found
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -169,20 +180,21 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Output: the twelve transaction columns, partition, offset, message_ts,
     value_text, status and reason (null unless rejected).
     """
-    parsed = parse_once(messages.select("partition", "offset", "message_ts", "value_text"),
-                        "value_text", "_fields")
-    return classify_fields(parsed, string_checks(F.col("value_text")))
+    parsed = parse_transaction(messages.select("partition", "offset", "message_ts", "value_text"), "value_text", "_fields")
+    return classify_fields(parsed)
 
 
-def classify_fields(parsed: DataFrame, type_checks: list[tuple[Column, str]]) -> DataFrame:
-    """``classify_messages`` for messages with their raw field texts in ``_fields``."""
+def classify_fields(parsed: DataFrame) -> DataFrame:
+    """``classify_messages`` for messages with their raw field texts in ``_fields`` and
+    the first field that isn't a string but must be in ``_untyped``."""
     columns, checks = parse_transaction_fields(F.col("_fields"))
     is_null_literal = F.col("value_text").rlike(r"^\s*null\s*$")
     reason = (F.when(F.col("value_text").isNull(), F.lit("null payload"))
               .when(is_null_literal, F.lit(None))
               .when(F.col("_fields").isNull(), F.lit("not a JSON object")))
-    for condition, text in checks + type_checks:
+    for condition, text in checks:
         reason = reason.when(condition, F.lit(text))
+    reason = reason.when(F.col("_untyped").isNotNull(), F.concat("_untyped", F.lit(" is not a string")))
     status = (F.when(F.col("value_text").isNotNull() & is_null_literal, F.lit(SKIPPED))
               .when(reason.isNull(), F.lit(ACCEPTED))
               .otherwise(F.lit(REJECTED)))

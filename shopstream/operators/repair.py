@@ -46,7 +46,8 @@ def repair_messages(rejected: DataFrame) -> DataFrame:
 
     known = F.filter(F.transform(F.map_entries("_raw"), mended), lambda e: e["name"].isNotNull())
     fields = parsed.withColumn("_fields", F.when(F.col("_raw").isNotNull() & once, F.map_from_entries(known)))
-    checks = [(~F.exists("_typed", lambda e: (e["name"] == name) & (e["type"] == "STRING")), f"{name} is not a string") for name in TYPED_STRINGS]
+    strings = F.transform(F.filter("_typed", lambda e: e["type"] == "STRING"), lambda e: e["name"])
+    untyped = F.get(F.array_except(F.array(*map(F.lit, TYPED_STRINGS)), strings), F.lit(0))
     recovered = F.col("status") == ACCEPTED
-    return classify_fields(fields, checks).select("partition", "offset", "message_ts", recovered.alias("recovered"),
+    return classify_fields(fields.withColumn("_untyped", untyped)).select("partition", "offset", "message_ts", recovered.alias("recovered"),
                                                   *(F.when(recovered, F.col(c)).alias(c) for c in COLUMNS))

@@ -17,12 +17,13 @@ BATCH_COLUMN = "batch_id"
 COMPACT_AFTER = 20
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, *within: str) -> None:
     """Write ``df`` as the ``batch_id`` partition of ``path``, replacing any
-    earlier attempt of the same micro-batch and nothing else."""
+    earlier attempt of the same micro-batch and nothing else.  With columns
+    ``within``, it becomes a partition within each of their values."""
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(path))
+     .partitionBy(*within, BATCH_COLUMN).parquet(path))
 
 
 def quarantine(rejected: DataFrame, path: str) -> None:

@@ -1,11 +1,12 @@
 """Per-record running totals on a stream: each message's category total so far.
 
 Totals follow the order of arrival in the topic, however the stream is split into
-micro-batches.  Accepted amounts are kept beside the checkpoint, with one sum for
-each category and time slice.  A micro-batch computes the totals from the slice of
-its earliest message on, per category: those of its own messages, and those
-emitted before that a message out of order has changed.  Everything earlier comes
-in as one sum.
+micro-batches.  Accepted amounts are kept beside the checkpoint, by week, with one sum for
+each category and time slice; the slices of a week are folded into one sum for each
+category too.  A micro-batch computes the totals from the slice of its earliest message
+on, per category: those of its own messages, and those emitted before that a message
+out of order has changed.  Of what came earlier it reads that week's slices and the
+sums of the weeks before, so its cost doesn't grow with the number of micro-batches.
 
 The window over slices is the one of the batch operator, so a category that holds a
 third of the messages is spread over many tasks.
@@ -22,12 +23,20 @@ from shopstream.functions.money import cents, to_money
 from shopstream.operators.decode import decode_transactions
 from shopstream.operators.sales import RUNNING_SLICE_SECONDS, running_sums
 from shopstream.schema import ARRIVAL_ORDER
+from shopstream.sinks.folders import numbered
 from shopstream.sinks.keyed_table import KeyedTable
-from shopstream.streaming.common import BATCH_COLUMN, for_each_batch, start, write_batch_partition
+from shopstream.streaming.common import BATCH_COLUMN, for_each_batch, start, upkeep, write_batch_partition
+from shopstream.streaming.totals import add_once, batch_daily_sums
 
 OUTPUT_SCHEMA = "partition int, offset bigint, category string, running_total double"
-AMOUNTS_SCHEMA = f"category string, total_amount double, message_ts timestamp, partition int, offset bigint, {BATCH_COLUMN} bigint"
-SUMS_SCHEMA = f"category string, slice bigint, amount decimal(38,2), {BATCH_COLUMN} bigint"
+AMOUNTS_SCHEMA = f"category string, total_amount double, message_ts timestamp, partition int, offset bigint, slice bigint, week int, {BATCH_COLUMN} bigint"
+SLICES_SCHEMA = f"category string, slice bigint, amount decimal(38,2), week int, {BATCH_COLUMN} bigint"
+
+
+def _since_week(spark: SparkSession, path: str, schema: str, week: int) -> DataFrame:
+    """The rows of the folder's partitions from ``week`` on; others aren't even listed."""
+    folders = [f"{path}/week={number}" for number in numbered(spark, path, "week") if number >= week]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
 def _emitted(spark: SparkSession, output_path: str) -> KeyedTable:
@@ -42,25 +51,31 @@ def running_category_stream(messages: DataFrame, output_path: str, checkpoint: s
     emitted = _emitted(spark, output_path).create_if_absent()
     tx = decode_transactions(messages).select(F.col("product_category").alias("category"), "total_amount", *ARRIVAL_ORDER)
     time_slice = F.coalesce(F.floor(F.unix_seconds("message_ts") / RUNNING_SLICE_SECONDS), F.lit(0))
-    in_batch = lambda batch_id: F.col(BATCH_COLUMN) == batch_id
+    tx = tx.withColumn("slice", time_slice).withColumn("week", F.coalesce(F.unix_date(F.trunc("message_ts", "week")), F.lit(0)))
+    weeks = batch_daily_sums(spark, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, f"{checkpoint}/amounts", batch_id)
-        amounts = spark.read.schema(AMOUNTS_SCHEMA).parquet(f"{checkpoint}/amounts")
-        write_batch_partition(amounts.where(in_batch(batch_id)).groupBy("category", time_slice.alias("slice"))
-                              .agg(F.sum(cents("total_amount")).cast("decimal(38,2)").alias("amount")),
-                              f"{checkpoint}/sums", batch_id)
-        sums = spark.read.schema(SUMS_SCHEMA).parquet(f"{checkpoint}/sums")
-        since = sums.where(in_batch(batch_id)).groupBy("category").agg(F.min("slice").alias("since"))
-        earliest = since.agg(F.min("since")).first()[0]
-        if earliest is None:  # no accepted message
-            return
-        before = sums.join(since, "category").groupBy("category", "since").agg(
-            F.coalesce(F.sum(F.when(F.col("slice") < F.col("since"), F.col("amount"))), F.lit(0)).alias("before"))
-        recent = F.col("message_ts").isNull() | (F.col("message_ts") >= F.timestamp_seconds(F.lit(earliest * RUNNING_SLICE_SECONDS)))
-        changed = amounts.where(recent).join(since, "category").where(time_slice >= F.col("since"))
-        totals = running_sums(changed, [F.col("category")], ["category"]).join(before, "category")
-        emitted.upsert(totals.withColumn("running_total", to_money(F.col("before") + F.col("running_sum"))))
+        write_batch_partition(batch.persist(), f"{checkpoint}/amounts", batch_id, "week")
+        slices = batch.groupBy("category", "slice", "week").agg(F.sum(cents("total_amount")).cast("decimal(38,2)").alias("amount")).persist()
+        try:
+            write_batch_partition(slices, f"{checkpoint}/slices", batch_id, "week")
+            add_once(slices.groupBy(F.date_from_unix_date("week").alias("transaction_date"), "category").agg(F.sum("amount").alias("_delta")), weeks, batch_id)
+            since = slices.groupBy("category").agg(F.min("slice").alias("since"), F.min("week").alias("since_week"))
+            first_week = since.agg(F.min("since_week")).first()[0]
+            if first_week is None:  # no accepted message
+                return
+            amounts, sums = (_since_week(spark, f"{checkpoint}/{name}", schema, first_week) for name, schema in [("amounts", AMOUNTS_SCHEMA), ("slices", SLICES_SCHEMA)])
+            same_week = sums.join(since, "category").where((F.col("week") == F.col("since_week")) & (F.col("slice") < F.col("since"))).select("category", "amount")
+            earlier_weeks = weeks.read().join(since, "category").where(F.unix_date("transaction_date") < F.col("since_week")).select("category", "day_sum")
+            nothing = since.select("category", F.lit(0))
+            before = same_week.union(earlier_weeks).union(nothing).groupBy("category").agg(F.sum("amount").alias("before"))
+            changed = amounts.join(since, "category").where(F.col("slice") >= F.col("since"))
+            totals = running_sums(changed, [F.col("category")], ["category"]).join(before, "category")
+            emitted.upsert(totals.withColumn("running_total", to_money(F.col("before") + F.col("running_sum"))))
+        finally:
+            slices.unpersist()
+            batch.unpersist()
+            upkeep(weeks)
 
     return start(for_each_batch(tx, handle), checkpoint, available_now, processing_time)
 

@@ -135,6 +135,12 @@ def add_batch_to_daily_sums(tx: DataFrame, daily: KeyedTable, batch_id: int) ->
     delta = (tx.groupBy(F.to_date(sale_time()).alias("transaction_date"),
                         F.col("product_category").alias("category"))
              .agg(F.sum(cents("total_amount")).alias("_delta")))
+    add_once(delta, daily, batch_id)
+    return delta.select(*DAILY_SUMS_KEYS)
+
+
+def add_once(delta: DataFrame, daily: KeyedTable, batch_id: int) -> None:
+    """Add the ``_delta`` of each (date, category) to the daily sums, once per batch id."""
     stored = daily.read()
     merged = (delta.join(stored, DAILY_SUMS_KEYS, "left")
               .select(*DAILY_SUMS_KEYS,
@@ -143,4 +149,3 @@ def add_batch_to_daily_sums(tx: DataFrame, daily: KeyedTable, batch_id: int) ->
                       .alias("day_sum"),
                       F.lit(batch_id).cast("bigint").alias("last_batch")))
     daily.upsert(merged)
-    return delta.select(*DAILY_SUMS_KEYS)
