@@ -155,7 +155,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text", penalty: float =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             usable = batch.column("has_letter").to_pylist()
-            for row, end, data, offsets in text_slices(batch, text, 2 << 20):
+            for row, end, data, offsets in text_slices(batch, text, 1 << 19):
                 starts, ends, first = find_words(data, offsets)
                 labels, totals = label_words(word_scores(model, data, starts), first, penalty) if count and len(starts) else ([], [])
                 letters = np.concatenate([[0], np.cumsum(LETTER[LOWER[data]])])
