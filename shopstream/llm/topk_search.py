@@ -85,11 +85,11 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id
 
     ``vector`` holds integers.  Returns ``query_id``, ``rank`` from 1, ``key`` and
     ``score``; ties go to the smaller key.  A row is no result of its own query, but
-    a repeated row is.  Rows with a null key, vector or component take no part; only
+    a repeated row is.  Rows with a null key, vector or component, or without any, take no part; only
     vectors of the same length are compared; fewer than ``k`` candidates give fewer
     rows; other columns are ignored; an empty table gives an empty result.
     """
-    rows = stored(vectors.where(F.col(key).isNotNull() & F.forall(vector, lambda x: x.isNotNull())).select(
+    rows = stored(vectors.where(F.col(key).isNotNull() & F.forall(vector, lambda x: x.isNotNull()) & (F.size(vector) > 0)).select(
         F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("id"),
         F.col(vector).cast("array<long>").alias("values"), F.coalesce(is_query, F.lit(False)).alias("asks")), "topk-vectors")
     queries, ranges = _packed(rows.where("asks"), QUERIES, "q"), _packed(rows, RANGE, "d")

@@ -46,7 +46,7 @@ def test_best_matches_are_exact_with_ties_to_the_smaller_key(spark, vectors, mon
     monkeypatch.setattr(topk_search, "RANGE", 256)
     monkeypatch.setattr(topk_search, "BLOCK", 16)
     values = [[int(np.floor(2 * x)) for x in v] for v in vectors]
-    df = spark.createDataFrame(list(enumerate(values)) + [(9000, None), (9020, [None] * 16), (None, values[0])], "vec_id long, values array<long>")
+    df = spark.createDataFrame(list(enumerate(values)) + [(9000, None), (9020, [None] * 16), (9040, []), (None, values[0])], "vec_id long, values array<long>")
     found = topk_search.search(df, F.col("vec_id") % 20 == 0, k=7)
     got = sorted(tuple(r) for r in found.select("query_id", "rank", "vec_id", "score").collect())
     matrix, ids = np.array(values), np.arange(len(values))
