@@ -137,7 +137,10 @@ def parse_once(df: DataFrame, json_col: str, alias: str, values: str = "string",
     text = F.col(json_col)
     whole = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
     parsed = F.from_json(whole, f"v map<string,{values}>, end int", {"allowSingleQuotes": "false"})
-    found = F.struct(parsed.alias("in"), F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias("values"),
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    # json_array_length is fast but gives null for the number NaN, which has a check of its own
+    count = F.coalesce(F.json_array_length(listed), F.size(F.from_json(listed, "array<map<string,string>>")))
+    found = F.struct(parsed.alias("in"), count.alias("values"),
                      *(column.alias(name) for name, column in beside.items()))
     fields = F.when((F.col("_parsed.in.end") == 1) & (F.col("_parsed.values") == 1), F.col("_parsed.in.v"))
     return df.select("*", F.explode(F.array(found)).alias("_parsed")).select(
