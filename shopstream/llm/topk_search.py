@@ -23,6 +23,8 @@ from shopstream.llm.stored import stored
 
 #: Vectors in a range, in a block of it, and queries in a batch.
 RANGE, BLOCK, QUERIES = 8192, 256, 1024
+#: Groups of ranges that are searched apart; each gets a copy of all queries.
+SLOTS = 64
 
 
 def cut_blocks(values: np.ndarray) -> np.ndarray:
@@ -106,8 +108,11 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id
                     read("q_rows")[asked], read("q_ids")[asked], ids[found[asked, place]], scores[asked, place])],
                     names=["q_row", "query_id", "id", "score"])
 
-    # every batch of queries meets every range: rows / 8192 times queries / 1024 pairs
-    pairs = ranges.join(queries, F.col("q_dims") == F.col("d_dims"))
+    # every batch of queries meets every range: rows / 8192 times queries / 1024 pairs.
+    # Ranges are dealt out to slots and the few queries copied to each, so that no task gets all pairs
+    ranges = ranges.withColumn("slot", F.pmod(F.xxhash64("d_rows"), F.lit(SLOTS)).cast("int"))
+    queries = queries.withColumn("in_slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
+    pairs = ranges.join(queries, (F.col("q_dims") == F.col("d_dims")) & (F.col("slot") == F.col("in_slot")))
     best = Window.partitionBy("q_row", "query_id").orderBy(F.desc("score"), "id")
     return pairs.mapInArrow(run, "q_row long, query_id long, id long, score long").withColumn("rank", F.row_number().over(best)) \
         .where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
