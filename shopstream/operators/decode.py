@@ -140,6 +140,8 @@ def parse_once(df: DataFrame, json_col: str, alias: str, values: str = "string",
     listed = F.concat(F.lit("["), text, F.lit("]"))
     # json_array_length is fast but gives null for the number NaN, which has a check of its own
     count = F.coalesce(F.json_array_length(listed), F.size(F.from_json(listed, "array<map<string,string>>")))
+    # braces at both ends and nowhere else can't hold more than one object
+    count = F.when(text.startswith("{") & (F.locate("{", text, 2) == 0) & (F.locate("}", text) == F.length(text)), 1).otherwise(count)
     found = F.struct(parsed.alias("in"), count.alias("values"),
                      *(column.alias(name) for name, column in beside.items()))
     fields = F.when((F.col("_parsed.in.end") == 1) & (F.col("_parsed.values") == 1), F.col("_parsed.in.v"))
@@ -162,18 +164,15 @@ def parse_transaction(df: DataFrame, json_col: str, alias: str) -> DataFrame:
 def _untyped(text: Column) -> Column:
     """The first field that must be a JSON string and isn't one in the object ``text``.
 
-    In an object without escapes and nested objects that mentions the name once, the text
-    after it tells; only others are parsed again with their types.
+    Where no mention of such a field is followed by anything but a string, and nothing is
+    escaped, all are strings; only other objects are parsed again with their types.
     """
-    plain = ~text.contains("\\") & (F.locate("{", text, 2) == 0)
+    doubtful = text.contains("\\") | text.rlike(rf'"({"|".join(TYPED_STRINGS)})"\s*:\s*[^"\s]')
     typed = F.from_json(text, ", ".join(f"{name} variant" for name in TYPED_STRINGS))
     found = F.lit(None).cast("string")
     for name in reversed(TYPED_STRINGS):
-        quoted = F.lit(f'"{name}"')
-        once = F.position(quoted, text, F.position(quoted, text) + 1) == 0
-        is_string = F.when(plain & once, text.rlike(rf'"{name}"\s*:\s*"')).otherwise(F.coalesce(F.schema_of_variant(typed[name]) == "STRING", F.lit(False)))
-        found = F.when(~is_string, F.lit(name)).otherwise(found)
-    return found
+        found = F.when(F.coalesce(F.schema_of_variant(typed[name]), F.lit("")) != "STRING", F.lit(name)).otherwise(found)
+    return F.when(doubtful, found)
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
