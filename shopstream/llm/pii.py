@@ -1,23 +1,26 @@
 """Personal data: identifiers by their form, and words that give them away.
 
 Mail addresses, IP addresses, payment card numbers and telephone numbers are
-found by their form.  Removing them isn't enough where the words around them
-still tell whose they were, so the corpus is asked how much a word reveals: the
-pointwise mutual information of word and identifier, as a share of all that
-there is to know about the identifier (1: whoever reads the word knows it).  Words
-at or over the threshold are removed from every text with that identifier, and
-numbers among them become ``<number>``.
-
-Only words within ``reach`` characters of a mention count, mentions with the same
-direct surroundings count once (so copies prove nothing), and a word must stand
-by the identifier in ``support`` different surroundings.
+found by their form.  Removing them isn't enough where other words of the same
+texts still tell whose they were, so the corpus is asked how much a word reveals: how
+many bits of doubt about the identifier are left to whoever reads the word.  That is
+taken at the lower confidence bound of how often the identifier comes with the word,
+so a single text proves nothing and two texts can.  Words that leave no more doubt
+than allowed are removed from every text with that identifier, and numbers among them
+become ``<number>``.
+
+Whole texts count, but only as far as they are independent: texts in which the
+identifier has the same direct surroundings, or that are near copies by a few
+minimum hashes of their runs of five words, share the weight of one.
 
 All steps are DataFrame expressions.  The corpus-wide counts shuffle one row per
-mention and word, never texts.
+word after adding up within each task, never texts.
 """
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,46 +57,85 @@ def identifiers(text: Column) -> dict[str, Column]:
     }
 
 
-def revealing_words(docs: DataFrame, text: str, disclosure: float, support: int, reach: int) -> DataFrame:
+def _words(text: Column) -> Column:
+    """The different words of ``text`` with three or more characters, in lower case."""
+    return F.array_distinct(F.filter(F.split(F.lower(text), NOT_WORD), lambda w: F.length(w) > 2))
+
+
+def _traits(text: Column) -> Column:
+    """Sixteen hashes, of which near copies have some in common and other texts hardly any: of three values each, from
+    the lowest hashes of a text's runs of five words in each sixteenth of all hash values."""
+    def runs(words: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 5, F.lit(0))),
+                           lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(5))))
+
+    parts = F.array(*(F.lit((k - 8) << 60) for k in range(16)))
+    # lambda variables hold what would be computed again at each use
+    hashes = F.transform(F.array(F.split(text, NOT_WORD)), runs)
+    lowest = F.transform(hashes, lambda run: F.transform(parts, lambda part: F.array_min(F.transform(run, lambda h: h.bitwiseXOR(part)))))
+    return F.transform(lowest, lambda low: F.transform(low, lambda h, i: F.xxhash64(i, h, F.get(low, (i + 1) % 16), F.get(low, (i + 5) % 16))))[0]
+
+
+def independent_texts(holders: DataFrame) -> DataFrame:
+    """(text_hash, identifier, copies, weight): texts alike in any trait have one weight between them."""
+    copies = holders.groupBy("text_hash").agg(F.count("*").alias("copies"))
+    mentions = holders.select("text_hash", "traits", F.explode("mentions").alias("m")).select(
+        "text_hash", F.col("m.identifier").alias("identifier"), F.explode(F.concat(F.array("m.surroundings"), "traits")).alias("trait")).distinct()
+    common = mentions.groupBy("identifier", "trait").agg(F.count("*").alias("alike")).where("alike > 1")
+    return mentions.join(common, ["identifier", "trait"], "left").groupBy("text_hash", "identifier") \
+        .agg((1 / F.coalesce(F.max("alike"), F.lit(1))).alias("weight")).join(copies, "text_hash")
+
+
+def revealing_words(docs: DataFrame, text: str, doubt: float, confidence: float) -> DataFrame:
     """(text_hash, words): for each text that holds identifiers, the words that reveal one of them."""
     rows = docs.select(F.col(text).alias("text")).where("text IS NOT NULL")
     found = rows.withColumn("found", spans.label(identifiers(F.col("text")))).where(F.size("found") > 0)
-    before = lambda n: F.substring("text", F.greatest(F.col("s.start") - n + 1, F.lit(1)), F.least(F.col("s.start"), F.lit(n)))
-    after = lambda n: F.substring("text", F.col("s.end") + 1, F.lit(n))
-    words = F.array_distinct(F.filter(F.split(F.lower(F.concat(
-        F.regexp_replace(before(reach), r"^[\p{L}\p{N}]+", ""), F.lit(" "), F.regexp_replace(after(reach), r"[\p{L}\p{N}]+$", ""))),
-        NOT_WORD), lambda w: F.length(w) > 2))
-    mentions = stored(found.select(F.xxhash64("text").alias("text_hash"), "text", F.explode("found").alias("s")).select(
-        "text_hash", F.col("s.value").alias("identifier"), F.xxhash64(before(24), after(24)).alias("surroundings"),
-        words.alias("words")), "pii-mentions")
-    different = mentions.dropDuplicates(["identifier", "surroundings"])
-    often = different.groupBy("identifier").agg(F.count("*").alias("mentions")).where(F.col("mentions") >= support)
-    near = stored(different.join(often, "identifier").select("identifier", "mentions", F.explode("words").alias("word"))
-                  .groupBy("identifier", "word").agg(F.count("*").alias("together"), F.first("mentions").alias("mentions"))
-                  .where(F.col("together") >= support), "pii-near")
-    texts = rows.select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.split(F.lower("text"), NOT_WORD))).alias("word"))
-    if near.isEmpty():  # nothing to count: spares a pass over all words
-        texts = texts.limit(0)
-    everywhere = texts.join(near.select("word").distinct(), "word", "left_semi").distinct().groupBy("word").agg(F.count("*").alias("texts"))
-    total = F.lit(float(max(2, rows.count())))
-    known = -F.log(F.least(F.col("mentions") / total, F.lit(0.5)))
-    share = F.least(F.col("together") / F.col("texts"), F.lit(1.0))
-    reveals = near.join(everywhere, "word").where((F.log(share) + known) / known >= disclosure)
-    return mentions.select("text_hash", "identifier").distinct().join(reveals.select("identifier", "word"), "identifier") \
+    surroundings = lambda s: F.xxhash64(F.substring("text", F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24))),
+                                        F.substring("text", s["end"] + 1, F.lit(24)))
+    holders = stored(found.select(
+        F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"), _traits(F.col("text")).alias("traits"),
+        F.transform("found", lambda s: F.struct(s["value"].alias("identifier"), surroundings(s).alias("surroundings"))).alias("mentions")), "pii-holders")
+
+    z2 = NormalDist().inv_cdf(confidence) ** 2
+    texts = stored(independent_texts(holders), "pii-texts")
+    # identifiers of the same texts have the same words: one stands for all
+    known = texts.groupBy("identifier").agg(F.sum("weight").alias("weight"), F.sum("copies").alias("held"),
+                                            F.sum(F.xxhash64("text_hash").cast("decimal(20,0)")).alias("where")) \
+        .where(F.col("weight") / (F.col("weight") + z2) >= 2**-doubt) \
+        .groupBy("where", "held").agg(F.max(F.struct("weight", "identifier"))["identifier"].alias("identifier"))
+    judged = texts.join(known, "identifier").select("text_hash", "identifier", "held", (F.col("weight") / F.col("copies")).alias("part"))
+    near = stored(holders.select("text_hash", "words").join(judged, "text_hash").select("identifier", "held", "part", F.explode("words").alias("word"))
+                  .groupBy("identifier", "word").agg(F.sum("part").alias("with"), F.count("*").alias("rows"), F.first("held").alias("held")), "pii-near")
+
+    tested = near.groupBy("identifier").agg(F.count("*").alias("tested"))
+    likely = near.where(F.col("with") / (F.col("with") + z2) >= 2**-doubt)
+    everywhere = rows.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("everywhere"))
+    counted = likely.join(everywhere, "word").join(tested, "identifier").withColumns({
+        "without": F.col("everywhere") - F.col("rows"), "usual": F.col("held") / F.lit(float(max(1, rows.count())))})
+    n = F.col("with") + F.col("without")
+    share = F.col("with") / n
+    lowest = (share + z2 / (2 * n) - F.sqrt(z2 * (share * (1 - share) / n + z2 / (4 * n * n)))) / (1 + z2 / n)
+    # more than one of all words tried would show by chance, and more than half of what was unknown
+    surprise = F.col("with") * (F.log2(share) - F.log2("usual")) + F.when(F.col("without") == 0, 0.0).otherwise(
+        F.col("without") * (F.log2(1 - share) - F.log2(1 - F.col("usual"))))
+    reveals = counted.where((-F.log2(lowest) <= F.least(F.lit(doubt), -F.log2("usual") / 2))
+                            & (surprise >= F.log2(F.col("tested") / (1 - confidence))))
+    return judged.select("text_hash", "identifier").join(reveals.select("identifier", "word"), "identifier") \
         .groupBy("text_hash").agg(F.sort_array(F.collect_set("word")).alias("words"))
 
 
-def sanitise(docs: DataFrame, text: str = "text", found: str = "private", disclosure: float = 0.9,
-             support: int = 5, reach: int = 80) -> DataFrame:
+def sanitise(docs: DataFrame, text: str = "text", found: str = "private", doubt: float = 1.0,
+             confidence: float = 0.9) -> DataFrame:
     """``docs`` with personal data removed from ``text``, and a column ``found`` with
     its spans in the original text: structs (start, rank, end, kind, value).
 
     Kinds are ``email``, ``ip``, ``card``, ``phone``, and ``number`` and ``word`` for
-    revealing words.  Null texts stay null and have no spans; repeated rows are
+    revealing words: those that, with the given confidence, leave at most ``doubt``
+    bits unknown about an identifier of the text.  Null texts stay null and have no spans; repeated rows are
     treated alike; other columns are kept, but one named ``found`` is replaced; an
     empty table stays empty.
     """
-    revealing = stored(revealing_words(docs, text, disclosure, support, reach), "pii-revealing")
+    revealing = stored(revealing_words(docs, text, doubt, confidence), "pii-revealing")
     docs = docs.drop(found)
     names = docs.columns
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -105,7 +147,10 @@ def sanitise(docs: DataFrame, text: str = "text", found: str = "private", disclo
         words = spans.find(F.col("text"), F.col("pattern"), F.col("words").isNotNull())
         kinds |= {"number": F.filter(words, lambda s: s["value"].rlike("[0-9]")),
                   "word": F.filter(words, lambda s: ~s["value"].rlike("[0-9]"))}
+    inside = lambda s: F.exists("found", lambda b: b["kind"].isin(KINDS) & (b["start"] <= s["start"]) & (s["start"] < b["end"]))
     rows = rows.withColumn("found", spans.label(kinds))
+    if len(kinds) > len(KINDS):
+        rows = rows.withColumn("found", F.filter("found", lambda s: s["kind"].isin(KINDS) | ~inside(s)))
     put = F.create_map(*(F.lit(x) for kind in [*KINDS, "number"] for x in (kind, f"<{kind}>")), F.lit("word"), F.lit(""))
     clean = F.when(F.col("row")[text].isNotNull(), spans.replace(F.col("text"), F.col("found"), put))
     return rows.select(*(clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in names), F.col("found").alias(found))

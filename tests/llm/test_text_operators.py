@@ -226,3 +226,14 @@ def test_words_that_reveal_an_identifier_go(spark):
     found = pii.sanitise(spark.createDataFrame([(t,) for t in around + [prose(i + 100, 30) for i in range(40)]], "text string"))
     first = found.collect()[0]
     assert "bluebeard77" not in first["text"] and "<email>" in first["text"]
+
+
+def test_two_independent_texts_are_enough_to_reveal(spark):
+    others = [prose(i + 200, 60) for i in range(400)]
+    far = [f"Bluebeard {prose(i, 100)} mail x@y.org {prose(i + 50, 9)}" for i in range(2)]
+    copy = f"{prose(60, 100)} greybeard mail z@y.org {prose(61, 9)}"
+    near = [copy, copy + " end", copy + " other end", "new " + copy]  # one text in four versions proves nothing
+    once = [f"{prose(70, 40)} redbeard mail v@y.org {prose(71, 9)}"]
+    found = pii.sanitise(spark.createDataFrame([(t,) for t in far + near + near + once + others], "text string")).collect()
+    assert [r["text"] for r in found[:2]] == [t.replace("Bluebeard", "").replace("x@y.org", "<email>") for t in far]
+    assert [r["text"] for r in found[2:]] == [t.replace("z@y.org", "<email>").replace("v@y.org", "<email>") for t in near + near + once + others]
