@@ -31,14 +31,16 @@ def choose_suffixes(words: np.ndarray, first: np.ndarray, least: int) -> tuple[n
     """(starts, suffixes): every start of ``least`` words within a text, and the start of the suffix kept for it."""
     last = np.repeat(first[1:], np.diff(first))
     at = np.arange(len(words))
-    order = (hash_ranges(words, at, np.minimum(at + CHOOSING, last)) >> np.uint64(25) << np.uint64(24)) | at.astype(np.uint64)
-    lowest, width = np.append(order, np.full(SPREAD, np.iinfo(np.uint64).max)), 1
-    while 2 * width <= SPREAD:
-        lowest[:-width] = np.minimum(lowest[:-width], lowest[width:])
-        width *= 2
-    lowest = np.minimum(lowest[:len(words)], lowest[SPREAD - width:SPREAD - width + len(words)])
+    lowest = np.append(hash_ranges(words, at, np.minimum(at + CHOOSING, last)), np.full(SPREAD, np.iinfo(np.uint64).max))
+    place = np.arange(len(lowest))
+    reach = 1
+    while reach < SPREAD:  # the lowest hash of ``reach`` places from each on, the first of equal ones, and its place
+        step = min(reach, SPREAD - reach)
+        later = lowest[step:] < lowest[:-step]
+        lowest, place = np.where(later, lowest[step:], lowest[:-step]), np.where(later, place[step:], place[:-step])
+        reach += step
     starts = np.flatnonzero(at + least <= last)
-    return starts, (lowest[starts] & np.uint64((1 << 24) - 1)).astype(np.int64)
+    return starts, place[starts]
 
 
 def _together(owner: np.ndarray, value: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
