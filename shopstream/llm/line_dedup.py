@@ -21,9 +21,6 @@ from shopstream.llm.stored import stored
 SHINGLE = 8
 BANDS, ROWS = 12, 4
 
-#: Candidate lines up to this number are sent to every task, 16 bytes each; more are joined by a shuffle.
-BROADCAST_LINES = 1_000_000
-
 
 def _range(value: Column) -> Column:
     """Which of 64 ranges a hash value lies in, from the lowest up."""
@@ -69,9 +66,9 @@ def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", simila
     a null key counts as the smallest; repeated rows of key and text are treated
     alike; columns of these names are replaced; an empty table stays empty.
     """
-    docs = docs.drop("n_lines", "dropped_lines", "text_hash").withColumns({
-        "text_hash": F.xxhash64(F.col(text)), "n_lines": F.coalesce(F.size(F.split(F.col(text), "\n")), F.lit(0))})
-    split = docs.select(F.col(key).alias("key"), "text_hash", F.posexplode(F.split(F.col(text), "\n")).alias("pos", "line")) \
+    names = [c for c in docs.columns if c not in ("n_lines", "dropped_lines")]
+    docs = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), F.xxhash64(F.col(text)).alias("text_hash"))
+    split = docs.select(F.col("row")[key].alias("key"), "text_hash", F.posexplode(F.split(F.col("row")[text], "\n")).alias("pos", "line")) \
         .where(F.trim("line") != "").withColumn("line_hash", F.xxhash64("line"))
     lines = stored(band_values(split).drop("line"), "line-signatures")
 
@@ -79,9 +76,8 @@ def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", simila
     ends = banded.groupBy("band").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high")).where("low < high")
     pairs = stored(banded.join(ends, "band").select(F.col("line_hash").alias("a"), F.explode(F.array("low", "high")).alias("b"))
                    .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
+    # written, so that Spark knows its size and chooses the join by it
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct(), "line-wanted")
     texts = stored(split.select("line_hash", "line").join(wanted, "line_hash", "left_semi").groupBy("line_hash")
                    .agg(F.min("line").alias("line")), "line-texts")
     sides = pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("left")), "a") \
@@ -100,8 +96,8 @@ def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", simila
     verdict = kinds.join(kept, "kind").select("line_hash", "kept")
     dropped = lines.join(verdict, "line_hash").where(~F.struct("key", "text_hash", "pos").eqNullSafe(F.col("kept"))) \
         .groupBy("key", "text_hash").agg(F.sort_array(F.collect_set("pos")).alias("dropped_lines"))
-    return docs.join(dropped, (docs["text_hash"] == dropped["text_hash"]) & docs[key].eqNullSafe(dropped["key"]), "left") \
-        .select(*(docs[c] for c in docs.columns if c != "text_hash"),
+    return docs.join(dropped, (docs["text_hash"] == dropped["text_hash"]) & docs["row"][key].eqNullSafe(dropped["key"]), "left") \
+        .select(*(F.col("row")[c].alias(c) for c in names), F.coalesce(F.size(F.split(F.col("row")[text], "\n")), F.lit(0)).alias("n_lines"),
                 F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines"))
 
 

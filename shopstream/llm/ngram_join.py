@@ -25,10 +25,6 @@ from shopstream.llm.words import find_words, hash_ngrams, hash_words, mix, text_
 #: Bounds of a block: texts, and n-grams of all its texts.
 BLOCK_TEXTS, BLOCK_GRAMS = 1024, 1 << 20
 
-#: Fingerprints of candidate texts up to this number are sent to every task, 16 bytes each,
-#: so that only those texts are shuffled; with more, all texts are.
-BROADCAST_TEXTS = 4_000_000
-
 
 def choose_bands(similarity: float, recall: float, hashes: int = 128) -> tuple[int, int]:
     """(bands, rows): the most selective banding of at most ``hashes`` values that
@@ -122,8 +118,9 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     documents of their own; columns of these names are replaced; an empty table
     stays empty.  Texts are told apart by 64-bit fingerprints.
     """
-    docs = docs.drop("class_id", "n_links", "text_hash").withColumn("text_hash", F.xxhash64(F.col(text)))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), "text_hash").where("text IS NOT NULL")
+    names = [c for c in docs.columns if c not in ("class_id", "n_links")]
+    docs = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), F.xxhash64(F.col(text)).alias("text_hash"))
+    rows = docs.select(F.col("row")[key].alias("key"), F.col("row")[text].alias("text"), "text_hash").where("text IS NOT NULL")
     bands, band_rows = choose_bands(similarity, recall)
     signed = stored(signatures(rows.select("text_hash", "text"), n, bands, band_rows), "ngram-signatures")
 
@@ -147,8 +144,8 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
                 part = batch.slice(row, end - row)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(found, pa.binary())], names=[*names, "grams"])
 
-    if members.count() <= BROADCAST_TEXTS:
-        rows = rows.join(F.broadcast(members.select("text_hash")), "text_hash", "left_semi")
+    # the table of members is written, so Spark knows its size and chooses the join by it
+    rows = rows.join(members.select("text_hash"), "text_hash", "left_semi")
     # one row per text: its first holder has it, and repeated rows of that holder go
     one_each = rows.join(placed, "text_hash").where(F.col("key").eqNullSafe(F.col("holder"))) \
         .select("text_hash", "text", "grp", "copies", "blocks", "block", "key").dropDuplicates(["text_hash", "key"])
@@ -167,5 +164,6 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     near = known.join(smallest, "component").select("text_hash", "smallest").join(totals, "text_hash")
     every = copies.join(holders, "text_hash").join(near, "text_hash", "left").select(
         "text_hash", F.coalesce("smallest", "holder").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return docs.join(every, "text_hash", "left").drop("text_hash") \
-        .withColumns({"class_id": F.coalesce("class_id", F.col(key)), "n_links": F.coalesce("n_links", F.lit(0).cast("long"))})
+    return docs.join(every, "text_hash", "left").select(
+        *(F.col("row")[c].alias(c) for c in names), F.coalesce("class_id", F.col("row")[key]).alias("class_id"),
+        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
