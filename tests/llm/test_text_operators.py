@@ -3,6 +3,7 @@
 All texts, credentials and personal data here are made up for the tests.
 """
 
+import itertools
 import random
 import re
 
@@ -61,6 +62,18 @@ def test_packed_pieces_cover_every_document_once(docs):
     assert packing.pack(docs.limit(0), tokenizer.default_file()).count() == 0
 
 
+def test_pieces_join_to_the_ids_of_their_documents(docs):
+    file = tokenizer.default_file()
+    plain = Tokenizer.from_file(file)
+    expected = {r["doc_id"]: plain.encode(r["text"] or "", add_special_tokens=False).ids + [0] for r in docs.collect() if r["doc_id"] is not None}
+    unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    joined = {}
+    for p in sorted(packing.pack(unique, file, window=64).collect(), key=lambda p: (p["doc_id"], p["start"])):
+        assert p["start"] == len(joined.setdefault(p["doc_id"], [])) and p["doc_tokens"] == len(expected[p["doc_id"]])
+        joined[p["doc_id"]] += np.frombuffer(p["token_ids"], "<u4").tolist()
+    assert joined == expected
+
+
 def test_fitted_counts_use_what_is_there():
     histogram = np.zeros(65, np.int64)
     histogram[[10, 54, 20, 24, 64]] = [100, 90, 40, 20, 7]
@@ -87,6 +100,15 @@ def test_two_languages_win_over_a_third_that_is_best_overall():
     assert language_id.label_words(scores, np.array([0, 2]), 20.0)[0].tolist() == [0, 1]
 
 
+def test_word_labels_are_the_best_of_all():
+    chosen = np.random.default_rng(8)
+    for words in [1, 2, 3, 5, 6] * 12:
+        scores = chosen.normal(0, 10, (words, 3))
+        value = lambda path: scores[np.arange(words), path].sum() - 12.0 * np.count_nonzero(np.diff(path))
+        best = max(value(np.array(path)) for path in itertools.product(range(3), repeat=words))
+        assert value(language_id.label_words(scores, np.array([0, words]), 12.0)[0]) == pytest.approx(best)
+
+
 def grams(text, n=5):
     words = re.findall(r"[^\t-\r ]+", text or "")
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
@@ -125,6 +147,30 @@ def test_one_of_similar_lines_stays(spark):
     assert line_dedup.deduplicate(found.limit(0)).count() == 0
 
 
+def test_dropped_lines_like_all_pairs(spark):
+    chosen = random.Random(12)
+    kinds = [prose(i, 12) for i in range(300, 330)]
+    vary = lambda line: line if chosen.random() < 0.4 else line + chosen.choice(["!", "?", " x"])
+    texts = ["\n".join(vary(chosen.choice(kinds)) for _ in range(6)) for _ in range(25)]
+    at = [(i, k) for i, text in enumerate(texts) for k in range(len(text.split("\n")))]
+    lines = [texts[i].split("\n")[k] for i, k in at]
+    sets = [{line[j:j + 8] for j in range(len(line) - 7)} for line in lines]
+    _, root = classes(sets)
+    expected = {i: [k for (j, k), r, own in zip(at, root, range(len(at))) if j == i and r != own] for i in range(len(texts))}
+    found = line_dedup.deduplicate(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["dropped_lines"] for r in found} == expected
+
+
+def test_suffixes_are_chosen_like_one_by_one():
+    words = np.random.default_rng(4).integers(0, 9, 400).astype(np.uint64)  # few different words: many equal runs
+    first = np.array([0, 3, 180, 400])
+    last = np.repeat(first[1:], np.diff(first))
+    order = passage_dedup.hash_ranges(words, np.arange(400), np.minimum(np.arange(400) + passage_dedup.CHOOSING, last))
+    starts, chosen = passage_dedup.choose_suffixes(words, first, 50)
+    assert starts.tolist() == [i for i in range(400) if i + 50 <= last[i]]
+    assert chosen.tolist() == [min(range(i, i + passage_dedup.SPREAD), key=lambda k: (order[k], k)) for i in starts]
+
+
 def test_short_lines_that_differ_near_the_end_are_found(spark):
     ends = [("Posted by admin on %d March 2024 at 10:31", "Posted by admin on %d March 2024 at 10:32"),
             ("Number of comments on article %d: 5", "Number of comments on article %d: 7")]
