@@ -55,10 +55,11 @@ def running_category_stream(messages: DataFrame, output_path: str, checkpoint: s
     weeks = batch_daily_sums(spark, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch.persist(), f"{checkpoint}/amounts", batch_id, "week")
+        # by ranges, a task writes few weeks, and a week with many messages still gets many tasks
+        write_batch_partition(batch.persist().repartitionByRange("week", *ARRIVAL_ORDER), f"{checkpoint}/amounts", batch_id, "week")
         slices = batch.groupBy("category", "slice", "week").agg(F.sum(cents("total_amount")).cast("decimal(38,2)").alias("amount")).persist()
         try:
-            write_batch_partition(slices, f"{checkpoint}/slices", batch_id, "week")
+            write_batch_partition(slices.repartitionByRange("week", "slice", "category"), f"{checkpoint}/slices", batch_id, "week")
             add_once(slices.groupBy(F.date_from_unix_date("week").alias("transaction_date"), "category").agg(F.sum("amount").alias("_delta")), weeks, batch_id)
             since = slices.groupBy("category").agg(F.min("slice").alias("since"), F.min("week").alias("since_week"))
             first_week = since.agg(F.min("since_week")).first()[0]

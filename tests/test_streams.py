@@ -1,6 +1,8 @@
 """Streaming queries: any split into micro-batches, restarts and replays give
 the batch result."""
 
+import datetime as dt
+import glob
 import os
 
 import pytest
@@ -141,6 +143,17 @@ def test_running_totals_of_a_topic_landed_out_of_order(spark, scratch_dir):
         as_set(expected, "partition", "offset", "category", "running_total")
 
 
+def test_a_batch_of_many_weeks_writes_few_files(spark, scratch_dir):
+    ensure_utc(spark)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [record(payload(), i, ts=start + dt.timedelta(weeks=i % 20, seconds=i)) for i in range(400)]
+    records_df(spark, rows).repartition(4).write.parquet(f"{scratch_dir}/landing")
+    messages = topic_file_stream(spark, f"{scratch_dir}/landing")
+    run(running_category_stream(messages, f"{scratch_dir}/emitted", f"{scratch_dir}/ckpt"))
+    for state in ["amounts", "slices"]:
+        assert len(glob.glob(f"{scratch_dir}/ckpt/{state}/week=*/*/*.parquet")) <= 20 + 4  # weeks, and tasks of a shuffle
+
+
 def test_complete_job_goes_on_where_it_stopped(spark, scratch_dir):
     folder, output = f"{scratch_dir}/landing", f"{scratch_dir}/output"
     taken = []
