@@ -4,22 +4,27 @@ Lines are compared by their sets of character shingles, and a line's signature c
 from the whole set.  Each of 64 ranges of hash values gives its smallest value,
 empty ranges borrow from the next, and bands of these values make candidates; a
 band takes its values from distant ranges, which rarely borrow the same one.
-Every candidate is verified exactly, on all shingles of both lines, against the
-first and the last line of its bucket, so the work grows with a bucket's size and
-not with its square.  Verified links are joined to components, and one line of each
-stays.  Everything is built from DataFrame expressions.
+Candidates are verified exactly, on all shingles of both lines: first against the
+first and the last line of their bucket, which connects most of it at a cost that grows
+with its size, then against all others of the bucket that aren't connected with them
+yet.  Verified links are joined to components, and one line of each stays.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import components
+from shopstream.llm.ngram_join import BLOCK_GRAMS, count_links
 from shopstream.llm.stored import stored
 
 SHINGLE = 8
 BANDS, ROWS = 12, 4
+#: Lines of a band that are compared in one task with as many others.
+BLOCK_LINES = 1024
 
 
 def _range(value: Column) -> Column:
@@ -57,6 +62,40 @@ def alike(left: Column, right: Column, similarity: float) -> Column:
                     >= similarity * F.size(F.array_union(s["left"], s["right"])) - 1e-9)
 
 
+def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) of line hashes whose lines are alike."""
+    return pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("left")), "a") \
+        .join(texts.select(F.col("line_hash").alias("b"), F.col("line").alias("right")), "b") \
+        .where(alike(F.col("left"), F.col("right"), similarity)).select("a", "b")
+
+
+def remaining_links(members: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all alike lines of each band whose lines aren't in one component yet.
+
+    All pairs of such a band are compared.  A large band is dealt out as pairs of blocks
+    of bounded size, so no task holds it whole.
+    """
+    known = members.join(groups, members["line_hash"] == groups["id"], "left").select(
+        "band", "line_hash", F.coalesce("component", "line_hash").alias("kind"))
+    apart = known.groupBy("band").agg(F.min("kind").alias("least"), F.max("kind").alias("most")).where("least < most")
+    known = stored(known.join(apart, "band").select("band", "line_hash"), "line-apart")
+    sets = stored(texts.join(known.select("line_hash").distinct(), "line_hash", "left_semi")
+                  .select("line_hash", F.array_distinct(shingles(F.col("line"))).alias("shingles")), "line-sets")
+    blocks = known.join(sets.select("line_hash", F.size("shingles").alias("size")), "line_hash").groupBy("band") \
+        .agg(F.ceil(F.greatest(F.sum("size") / BLOCK_GRAMS, F.count("*") / BLOCK_LINES)).cast("int").alias("blocks"))
+    dealt = known.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("line_hash"), "blocks").cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(sets, "line_hash")
+
+    def compare(table: pa.Table) -> pa.Table:
+        grams = pa.array([np.asarray(x).tobytes() for x in table.column("shingles").to_numpy()], pa.binary())
+        found = count_links(pa.table({"text_hash": table.column("line_hash"), "copies": np.ones(len(table), np.int64),
+                                      "block": table.column("block"), "grams": grams}), similarity)
+        return found.select(["text_hash", "root"]).rename_columns(["a", "b"])
+
+    return dealt.groupBy("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")) \
+        .applyInArrow(compare, "a long, b long").where("a <> b")
+
+
 def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """Add ``n_lines`` and ``dropped_lines`` (positions from 0) to ``docs``.
 
@@ -74,17 +113,18 @@ def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", simila
 
     banded = lines.select("line_hash", F.explode("bands").alias("band")).repartition("band")  # one shuffle for both uses
     ends = banded.groupBy("band").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high")).where("low < high")
-    pairs = stored(banded.join(ends, "band").select(F.col("line_hash").alias("a"), F.explode(F.array("low", "high")).alias("b"))
+    buckets = stored(banded.join(ends, "band").distinct(), "line-buckets")
+    pairs = stored(buckets.select(F.col("line_hash").alias("a"), F.explode(F.array("low", "high")).alias("b"))
                    .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     # written, so that Spark knows its size and chooses the join by it
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct(), "line-wanted")
     texts = stored(split.select("line_hash", "line").join(wanted, "line_hash", "left_semi").groupBy("line_hash")
                    .agg(F.min("line").alias("line")), "line-texts")
-    sides = pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("left")), "a") \
-        .join(texts.select(F.col("line_hash").alias("b"), F.col("line").alias("right")), "b") \
-        .where(alike(F.col("left"), F.col("right"), similarity))
-    links = sides.select("a", "b")
-    groups = components(links)
+    links = stored(verified(pairs, texts, similarity), "line-links")
+    # the first and last line of each bucket have been compared with all others
+    inner = buckets.where("line_hash <> low AND line_hash <> high").select("band", "line_hash")
+    further = stored(remaining_links(inner, components(links), texts, similarity), "line-links")
+    groups = components(links.union(further))
 
     # only lines that occur again or have links can be dropped
     again = lines.groupBy("line_hash").count().where("count > 1").select("line_hash").union(groups.select("id")).distinct()

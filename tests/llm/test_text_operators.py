@@ -147,7 +147,11 @@ def test_one_of_similar_lines_stays(spark):
     assert line_dedup.deduplicate(found.limit(0)).count() == 0
 
 
-def test_dropped_lines_like_all_pairs(spark):
+@pytest.mark.parametrize("one_band", [False, True])
+def test_dropped_lines_like_all_pairs(spark, monkeypatch, one_band):
+    if one_band:  # every line shares a band with all others, most of which aren't like its first or last
+        monkeypatch.setattr(line_dedup, "band_values", lambda lines: lines.withColumn("bands", F.array(F.lit(1).cast("long"))))
+        monkeypatch.setattr(line_dedup, "BLOCK_LINES", 8)
     chosen = random.Random(12)
     kinds = [prose(i, 12) for i in range(300, 330)]
     vary = lambda line: line if chosen.random() < 0.4 else line + chosen.choice(["!", "?", " x"])
