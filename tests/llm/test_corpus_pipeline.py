@@ -6,6 +6,7 @@ All texts and addresses are made up for the tests.
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -48,6 +49,15 @@ def test_repeated_lines_go_and_the_first_stays(spark, docs):
     assert all(r["n_chars"] == len(r["text"]) for r in kept.collect() if r["text"] is not None)
 
 
+def test_lines_alike_within_a_mixed_bucket_go(spark, monkeypatch):
+    one_band = lambda lines: lines.withColumn("bands", F.array(F.lit(1).cast("long")))
+    monkeypatch.setattr(pipeline.line_dedup, "band_values", one_band)
+    subjects = ["gardens in spring", "rivers after rain", "a long bridge", "winter nights", "old machines", "the first train"]
+    rows = [(2 * i + k, f"{subject}: {subject} were all they wrote about{end}") for i, subject in enumerate(subjects) for k, end in enumerate([".", "!"])]
+    kept = pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 4, 6, 8, 10]
+
+
 def test_one_of_near_duplicates_stays(spark, docs):
     kept = texts(pipeline.keep_one_of_near_duplicates(spark, docs, ""))
     assert kept == sorted({x for x in texts(docs) if x[0] not in (20, 21)}, key=str)
