@@ -98,9 +98,9 @@ def revealing_words(docs: DataFrame, text: str, doubt: float, confidence: float)
 
     z2 = NormalDist().inv_cdf(confidence) ** 2
     texts = stored(independent_texts(holders), "pii-texts")
-    # identifiers of the same texts have the same words: one stands for all
+    # identifiers that have the same texts with the same weights reveal the same words: one stands for all
     known = texts.groupBy("identifier").agg(F.sum("weight").alias("weight"), F.sum("copies").alias("held"),
-                                            F.sum(F.xxhash64("text_hash").cast("decimal(20,0)")).alias("where")) \
+                                            F.sum(F.xxhash64("text_hash", "weight").cast("decimal(20,0)")).alias("where")) \
         .where(F.col("weight") / (F.col("weight") + z2) >= 2**-doubt) \
         .groupBy("where", "held").agg(F.max(F.struct("weight", "identifier"))["identifier"].alias("identifier"))
     judged = texts.join(known, "identifier").select("text_hash", "identifier", "held", (F.col("weight") / F.col("copies")).alias("part"))

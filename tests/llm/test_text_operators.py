@@ -287,3 +287,14 @@ def test_two_independent_texts_are_enough_to_reveal(spark):
     found = pii.sanitise(spark.createDataFrame([(t,) for t in far + near + near + once + others], "text string")).collect()
     assert [r["text"] for r in found[:2]] == [t.replace("Bluebeard", "").replace("x@y.org", "<email>") for t in far]
     assert [r["text"] for r in found[2:]] == [t.replace("z@y.org", "<email>").replace("v@y.org", "<email>") for t in near + near + once + others]
+
+
+def test_each_identifier_of_the_same_texts_is_judged(spark):
+    def mention(address, i, alike):  # mentions with the same surroundings count as one
+        return f"correspondence department {address} answers throughout weekdays" if alike else f"{prose(i, 9)} {address} {prose(i + 50, 9)}"
+
+    both = [f"{prose(i + 300, 30)} {mention('zed@y.org', i, i < 3)} {prose(i + 400, 30)} {mention('abe@y.org', i + 20, i > 1)}" for i in range(6)]
+    both[:2] = [f"Bluebeard {t}" for t in both[:2]]  # independent for abe@y.org only, which is rarer on the whole
+    others = [prose(i + 500, 60) for i in range(800)]
+    found = pii.sanitise(spark.createDataFrame([(t,) for t in both + others], "text string")).collect()
+    assert not any("Bluebeard" in r["text"] for r in found)
