@@ -45,8 +45,16 @@ TYPED_STRINGS = ["transactionId", "productCategory"]
 MAX_AMOUNT = 1e16
 
 
-def _raw(fields: Column, name: str) -> Column:
-    return F.try_element_at(fields, F.lit(name))
+def with_field_texts(df: DataFrame, fields: str) -> DataFrame:
+    """Add the raw text of each transaction field in the map ``fields`` as a column.
+
+    A map is searched from its start at each look, so every field is looked up once.
+    """
+    return df.withColumns({_text_column(name): F.try_element_at(fields, F.lit(name)) for name in JSON_NAMES})
+
+
+def _text_column(name: str) -> str:
+    return f"_text_{name}"
 
 
 def epoch_millis(raw: Column) -> Column:
@@ -79,12 +87,12 @@ def _quantity(raw: Column) -> tuple[Column, Column]:
 
 
 def parse_transaction_fields(fields: Column) -> tuple[dict[str, Column], list[tuple[Column, str]]]:
-    """Typed columns and failed-check conditions for a map of raw field texts.
+    """Typed columns and failed-check conditions for a map of raw field texts, in rows of ``with_field_texts``.
 
     Returns ``(columns, checks)``: ``columns`` maps each snake_case column to
     its typed value; ``checks`` lists ``(condition, reason)`` in check order.
     """
-    raw = {j: _raw(fields, j) for j in JSON_NAMES}
+    raw = {j: F.col(_text_column(j)) for j in JSON_NAMES}
     columns: dict[str, Column] = {}
     numeric_checks: list[tuple[Column, str]] = []
     for json_name, column, kind in TRANSACTION_FIELDS:
@@ -103,8 +111,10 @@ def parse_transaction_fields(fields: Column) -> tuple[dict[str, Column], list[tu
             columns[column] = value
             numeric_checks.append((raw[json_name].isNotNull() & value.isNull(),
                                    f"bad {json_name}"))
+    # as many texts as fields leave no room for an unknown one; only where some are null, names are looked up
+    texts = sum(text.isNotNull().cast("int") for text in raw.values())
     known = sum(F.map_contains_key(fields, F.lit(n)).cast("int") for n in JSON_NAMES)
-    unknown = F.size(fields) > known
+    unknown = F.when(F.size(fields) > texts, F.size(fields) > known).otherwise(False)
     too_long = F.greatest(*[F.coalesce(F.length(raw[j]), F.lit(0))
                             for j, _ in STRING_FIELDS]) > MAX_STRING_LENGTH
     checks = [
@@ -141,11 +151,12 @@ def parse_once(df: DataFrame, json_col: str, alias: str, values: str = "string",
     # json_array_length is fast but gives null for the number NaN, which has a check of its own
     count = F.coalesce(F.json_array_length(listed), F.size(F.from_json(listed, "array<map<string,string>>")))
     # braces at both ends and nowhere else can't hold more than one object
-    count = F.when(text.startswith("{") & (F.locate("{", text, 2) == 0) & (F.locate("}", text) == F.length(text)), 1).otherwise(count)
+    count = F.when(text.rlike(r"^\{[^{}]*\}\z"), 1).otherwise(count)
     found = F.struct(parsed.alias("in"), count.alias("values"),
                      *(column.alias(name) for name, column in beside.items()))
     fields = F.when((F.col("_parsed.in.end") == 1) & (F.col("_parsed.values") == 1), F.col("_parsed.in.v"))
-    return df.select("*", F.explode(F.array(found)).alias("_parsed")).select(
+    # computed before the explode, which would interpret the expressions instead of compiling them
+    return df.select("*", found.alias("_found")).select(*df.columns, F.explode(F.array("_found")).alias("_parsed")).select(
         *df.columns, fields.alias(alias), *(F.col(f"_parsed.{name}").alias(name) for name in beside))
 
 
@@ -189,6 +200,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 def classify_fields(parsed: DataFrame) -> DataFrame:
     """``classify_messages`` for messages with their raw field texts in ``_fields`` and
     the first field that isn't a string but must be in ``_untyped``."""
+    parsed = with_field_texts(parsed, "_fields")
     columns, checks = parse_transaction_fields(F.col("_fields"))
     is_null_literal = F.col("value_text").rlike(r"^\s*null\s*$")
     reason = (F.when(F.col("value_text").isNull(), F.lit("null payload"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.codec import document_json
 from shopstream.functions.dates import iso_second_text, readable_date_text
 from shopstream.functions.money import cents, to_money
-from shopstream.operators.decode import MAX_AMOUNT, epoch_millis, parse_once, parse_transaction, parse_transaction_fields
+from shopstream.operators.decode import MAX_AMOUNT, epoch_millis, parse_once, parse_transaction, parse_transaction_fields, with_field_texts
 from shopstream.schema import COLUMNS, JSON_NAMES, TRANSACTION_FIELDS
 
 DATE_FIELD = "transactionDate"
@@ -67,7 +67,7 @@ def documents_to_transactions(docs: DataFrame) -> DataFrame:
     fields and passing the message checks, with ``transactionDate`` as epoch
     milliseconds or null; other documents are left out.
     """
-    parsed = parse_transaction(docs.select("doc_id", "source"), "source", "_f")
+    parsed = with_field_texts(parse_transaction(docs.select("doc_id", "source"), "source", "_f"), "_f")
     columns, checks = parse_transaction_fields(F.col("_f"))
     raw_date = F.try_element_at(F.col("_f"), F.lit(DATE_FIELD))
     all_fields = F.size(F.array_except(F.array(*[F.lit(n) for n in JSON_NAMES]),
@@ -76,7 +76,7 @@ def documents_to_transactions(docs: DataFrame) -> DataFrame:
     for condition, _ in [*checks, (F.col("_untyped").isNotNull(), "")]:
         ok = ok & ~F.coalesce(condition, F.lit(False))
     row = F.struct(F.col("doc_id"), *[columns[c].alias(c) for c in COLUMNS], ok.alias("_ok"))
-    typed = parsed.select(F.explode(F.array(row)).alias("_r")).select("_r.*")
+    typed = parsed.select(row.alias("_row")).select(F.explode(F.array("_row")).alias("_r")).select("_r.*")
     return typed.where(F.col("_ok")).drop("_ok")
 
 

@@ -176,3 +176,9 @@ def test_repeated_and_escaped_names_are_accepted(spark, value, changed):
     assert (row["status"], status) == ("accepted", "accepted")
     assert {name: row[name] for name in expected} == expected
     assert {name: row[name] for name in changed} == changed
+
+
+def test_messages_are_parsed_in_compiled_steps(spark):
+    plan = classify_messages(messages_df(spark, [record(payload(), 0)]))._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert steps and not any("from_json" in line for line in steps)
