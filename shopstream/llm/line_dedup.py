@@ -12,19 +12,16 @@ yet.  Verified links are joined to components, and one line of each stays.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import components
-from shopstream.llm.ngram_join import BLOCK_GRAMS, count_links
 from shopstream.llm.stored import stored
 
 SHINGLE = 8
 BANDS, ROWS = 12, 4
-#: Lines of a band that are compared in one task with as many others.
-BLOCK_LINES = 1024
+#: Bounds of a block, whose lines are compared in one task with those of another: lines, and shingles of all its lines.
+BLOCK_LINES, BLOCK_SHINGLES = 1024, 1 << 20
 
 
 def _range(value: Column) -> Column:
@@ -70,30 +67,33 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 
 
 def remaining_links(members: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that connect all alike lines of each band whose lines aren't in one component yet.
+    """Links (a, b) between components that hold alike lines of one band.
 
-    All pairs of such a band are compared.  A large band is dealt out as pairs of blocks
-    of bounded size, so no task holds it whole.
+    All pairs of lines of a band that aren't in one component yet are compared.  A large
+    band is dealt out as pairs of blocks of bounded size, so no task holds it whole.
     """
     known = members.join(groups, members["line_hash"] == groups["id"], "left").select(
         "band", "line_hash", F.coalesce("component", "line_hash").alias("kind"))
     apart = known.groupBy("band").agg(F.min("kind").alias("least"), F.max("kind").alias("most")).where("least < most")
-    known = stored(known.join(apart, "band").select("band", "line_hash"), "line-apart")
+    known = stored(known.join(apart, "band").select("band", "line_hash", "kind"), "line-apart")
     sets = stored(texts.join(known.select("line_hash").distinct(), "line_hash", "left_semi")
-                  .select("line_hash", F.array_distinct(shingles(F.col("line"))).alias("shingles")), "line-sets")
-    blocks = known.join(sets.select("line_hash", F.size("shingles").alias("size")), "line_hash").groupBy("band") \
-        .agg(F.ceil(F.greatest(F.sum("size") / BLOCK_GRAMS, F.count("*") / BLOCK_LINES)).cast("int").alias("blocks"))
+                  .select("line_hash", F.array_distinct(shingles(F.col("line"))).alias("shingles"))
+                  .withColumn("size", F.size("shingles")), "line-sets")
+    blocks = known.join(sets.select("line_hash", "size"), "line_hash").groupBy("band") \
+        .agg(F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_LINES)).cast("int").alias("blocks"))
     dealt = known.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("line_hash"), "blocks").cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(sets, "line_hash")
-
-    def compare(table: pa.Table) -> pa.Table:
-        grams = pa.array([np.asarray(x).tobytes() for x in table.column("shingles").to_numpy()], pa.binary())
-        found = count_links(pa.table({"text_hash": table.column("line_hash"), "copies": np.ones(len(table), np.int64),
-                                      "block": table.column("block"), "grams": grams}), similarity)
-        return found.select(["text_hash", "root"]).rename_columns(["a", "b"])
-
-    return dealt.groupBy("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")) \
-        .applyInArrow(compare, "a long, b long").where("a <> b")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(sets, "line_hash") \
+        .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "line_hash", "kind", "size", "shingles")
+
+    # each pair once: between two blocks, or within one
+    once = "(l.block < r.block OR l.i = l.j AND l.line_hash < r.line_hash) AND l.kind <> r.kind"
+    # sets of very different sizes can't be alike, which spares the comparison
+    near = F.least("l.size", "r.size") >= similarity * F.greatest("l.size", "r.size") - 1e-9
+    common = F.size(F.array_intersect("l.shingles", "r.shingles"))
+    enough = common * (1 + similarity) >= similarity * (F.col("l.size") + F.col("r.size")) - 1e-9
+    same_task = F.expr("l.band = r.band AND l.i = r.i AND l.j = r.j")
+    return dealt.alias("l").join(dealt.alias("r"), same_task & F.expr(once) & near & enough) \
+        .select(F.greatest("l.kind", "r.kind").alias("a"), F.least("l.kind", "r.kind").alias("b")).distinct()
 
 
 def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:

@@ -165,6 +165,18 @@ def test_dropped_lines_like_all_pairs(spark, monkeypatch, one_band):
     assert {r["doc_id"]: r["dropped_lines"] for r in found} == expected
 
 
+def test_lines_of_a_bucket_are_compared_without_python(spark, capsys):
+    line = prose(13, 12)
+    texts = spark.createDataFrame([(1, line), (2, line + "!"), (3, line + "?"), (4, prose(14, 12))], "line_hash long, line string")
+    members = texts.select(F.lit(7).alias("band"), "line_hash")
+    groups = spark.createDataFrame([(1, 1), (2, 1)], "id long, component long")
+    found = line_dedup.remaining_links(members, groups, texts, 0.8)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Arrow" not in plan and "Python" not in plan
+    assert [tuple(r) for r in found.collect()] == [(3, 1)]
+
+
 def test_suffixes_are_chosen_like_one_by_one():
     words = np.random.default_rng(4).integers(0, 9, 400).astype(np.uint64)  # few different words: many equal runs
     first = np.array([0, 3, 180, 400])
