@@ -16,7 +16,7 @@ epoch milliseconds, ISO-8601 date-time (optional fraction and zone, none
 meaning UTC), ``yyyy-MM-dd HH:mm:ss`` (UTC) or a bare date (midnight UTC),
 cut to milliseconds; missing or null gives null.
 
-The JSON is parsed once per message, on the JVM, into a map of raw field
+The fields are parsed once per message, on the JVM, into a struct of raw field
 texts; all checks are column expressions, so decoding stays in whole-stage
 code generation and scales with the number of input splits.
 """
@@ -39,22 +39,27 @@ EPOCH_MILLIS = r"^-?\d{1,19}$"
 # A timestamp counts microseconds in 64 bits.
 MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+# One object without others inside and without escapes.
+PLAIN_OBJECT = r"^\{[^{}\\]*\}\z"
 # Fields that must be JSON strings, not only text.
 TYPED_STRINGS = ["transactionId", "productCategory"]
 # Magnitude limit of price and amount.
 MAX_AMOUNT = 1e16
 
 
-def with_field_texts(df: DataFrame, fields: str) -> DataFrame:
-    """Add the raw text of each transaction field in the map ``fields`` as a column.
+def with_field_values(df: DataFrame, fields: str) -> DataFrame:
+    """Add the typed value of each number and date in the struct ``fields`` of raw field texts
+    as a column, null where the text can't be read.
 
-    A map is searched from its start at each look, so every field is looked up once.
+    Both the transaction and its checks use the values; as parts of those expressions they
+    would be converted again for each.
     """
-    return df.withColumns({_text_column(name): F.try_element_at(fields, F.lit(name)) for name in JSON_NAMES})
+    return df.withColumns({_value_column(name): _READERS[kind](F.col(fields)[name])
+                           for name, _, kind in TRANSACTION_FIELDS if kind != "string"})
 
 
-def _text_column(name: str) -> str:
-    return f"_text_{name}"
+def _value_column(name: str) -> str:
+    return f"_value_{name}"
 
 
 def epoch_millis(raw: Column) -> Column:
@@ -74,47 +79,37 @@ def parse_event_time(raw: Column) -> Column:
     return F.date_trunc("millisecond", F.coalesce(from_millis, from_text)).cast("timestamp")
 
 
-def _finite_amount(raw: Column) -> tuple[Column, Column]:
-    value = F.when(raw.rlike(NUMBER), raw).try_cast("double")
-    bad = raw.isNotNull() & (value.isNull() | F.isnan(value) | (F.abs(value) >= MAX_AMOUNT))
-    return F.coalesce(value, F.lit(0.0)), bad
+def _number(raw: Column) -> Column:
+    return F.when(raw.rlike(NUMBER), raw).try_cast("double")
 
 
-def _quantity(raw: Column) -> tuple[Column, Column]:
-    value = F.when(raw.rlike(NUMBER), raw).try_cast("double").try_cast("int")
-    bad = raw.isNotNull() & value.isNull()
-    return F.coalesce(value, F.lit(0)), bad
+_READERS = {"double": _number, "int": lambda raw: _number(raw).try_cast("int"), "timestamp": parse_event_time}
 
 
-def parse_transaction_fields(fields: Column) -> tuple[dict[str, Column], list[tuple[Column, str]]]:
-    """Typed columns and failed-check conditions for a map of raw field texts, in rows of ``with_field_texts``.
+def parse_transaction_fields(fields: str) -> tuple[dict[str, Column], list[tuple[Column, str]]]:
+    """Typed columns and failed-check conditions for the struct ``fields`` of raw field texts, in rows
+    of ``with_field_values`` with the names of all fields of the object in ``_names``.
 
     Returns ``(columns, checks)``: ``columns`` maps each snake_case column to
     its typed value; ``checks`` lists ``(condition, reason)`` in check order.
     """
-    raw = {j: F.col(_text_column(j)) for j in JSON_NAMES}
+    raw = {j: F.col(fields)[j] for j in JSON_NAMES}
     columns: dict[str, Column] = {}
     numeric_checks: list[tuple[Column, str]] = []
     for json_name, column, kind in TRANSACTION_FIELDS:
         if kind == "string":
             columns[column] = raw[json_name]
-        elif kind == "double":
-            value, bad = _finite_amount(raw[json_name])
-            columns[column] = value
-            numeric_checks.append((bad, f"bad {json_name}"))
-        elif kind == "int":
-            value, bad = _quantity(raw[json_name])
-            columns[column] = value
-            numeric_checks.append((bad, f"bad {json_name}"))
-        else:
-            value = parse_event_time(raw[json_name])
-            columns[column] = value
-            numeric_checks.append((raw[json_name].isNotNull() & value.isNull(),
-                                   f"bad {json_name}"))
+            continue
+        value = F.col(_value_column(json_name))
+        bad = value.isNull()
+        if kind == "double":
+            bad = bad | F.isnan(value) | (F.abs(value) >= MAX_AMOUNT)
+        columns[column] = value if kind == "timestamp" else F.coalesce(value, F.lit(0).cast(kind))
+        numeric_checks.append((raw[json_name].isNotNull() & bad, f"bad {json_name}"))
     # as many texts as fields leave no room for an unknown one; only where some are null, names are looked up
     texts = sum(text.isNotNull().cast("int") for text in raw.values())
-    known = sum(F.map_contains_key(fields, F.lit(n)).cast("int") for n in JSON_NAMES)
-    unknown = F.when(F.size(fields) > texts, F.size(fields) > known).otherwise(False)
+    others = F.array_except("_names", F.array(*map(F.lit, JSON_NAMES)))
+    unknown = F.when(F.size("_names") > texts, F.size(others) > 0).otherwise(False)
     too_long = F.greatest(*[F.coalesce(F.length(raw[j]), F.lit(0))
                             for j, _ in STRING_FIELDS]) > MAX_STRING_LENGTH
     checks = [
@@ -126,19 +121,13 @@ def parse_transaction_fields(fields: Column) -> tuple[dict[str, Column], list[tu
     return columns, checks
 
 
-def _last_values(text: Column) -> Column:
-    """The twelve fields of an object that gives some twice; a struct keeps the last value."""
-    fields = F.from_json(text, ", ".join(f"{name} string" for name in JSON_NAMES))
-    return F.create_map(*(part for name in JSON_NAMES for part in (F.lit(name), fields[name])))
-
-
-def parse_once(df: DataFrame, json_col: str, alias: str, values: str = "string", **beside: Column) -> DataFrame:
+def parse_once(df: DataFrame, json_col: str, alias: str, shape: str = "map<string,string>", **beside: Column) -> DataFrame:
     """Add ``alias``: the JSON text in ``json_col`` parsed once into a map of
-    raw field texts, or of other ``values``; null unless it is exactly one JSON object.
+    raw field texts, or into another ``shape``; null unless it is exactly one JSON object.
 
     Columns ``beside`` it are computed in the same step.
 
-    The map comes out of a one-element ``explode``.  A filter on columns
+    The fields come out of a one-element ``explode``.  A filter on columns
     derived from it then stays above the generator instead of being pushed
     below it, where Catalyst would inline the parse into every reference.
     """
@@ -146,12 +135,12 @@ def parse_once(df: DataFrame, json_col: str, alias: str, values: str = "string",
     # inside an array, further fields are an error and further values are counted.
     text = F.col(json_col)
     whole = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
-    parsed = F.from_json(whole, f"v map<string,{values}>, end int", {"allowSingleQuotes": "false"})
+    parsed = F.from_json(whole, f"v {shape}, end int", {"allowSingleQuotes": "false"})
     listed = F.concat(F.lit("["), text, F.lit("]"))
     # json_array_length is fast but gives null for the number NaN, which has a check of its own
     count = F.coalesce(F.json_array_length(listed), F.size(F.from_json(listed, "array<map<string,string>>")))
     # braces at both ends and nowhere else can't hold more than one object
-    count = F.when(text.rlike(r"^\{[^{}]*\}\z"), 1).otherwise(count)
+    count = F.when(text.rlike(PLAIN_OBJECT), 1).otherwise(count)
     found = F.struct(parsed.alias("in"), count.alias("values"),
                      *(column.alias(name) for name, column in beside.items()))
     fields = F.when((F.col("_parsed.in.end") == 1) & (F.col("_parsed.values") == 1), F.col("_parsed.in.v"))
@@ -161,15 +150,17 @@ def parse_once(df: DataFrame, json_col: str, alias: str, values: str = "string",
 
 
 def parse_transaction(df: DataFrame, json_col: str, alias: str) -> DataFrame:
-    """``parse_once`` for transactions: of a field given more than once the last value counts.
+    """``parse_once`` for transactions, into a struct of the twelve raw field texts: of a field
+    given more than once the last value counts.
 
-    Adds ``_untyped`` too: the first field that must be a JSON string and isn't.
+    Adds ``_names`` too, the names of all fields of the object, and ``_untyped``: the first
+    field that must be a JSON string and isn't.
     """
-    names = F.map_keys("_once")
-    repeated = F.size(names) > F.size(F.array_distinct(names))
-    all_known = F.size(F.array_except(names, F.array(*map(F.lit, JSON_NAMES)))) == 0
-    return parse_once(df, json_col, "_once", _untyped=_untyped(F.col(json_col))).withColumn(
-        alias, F.when(repeated & all_known, _last_values(F.col(json_col))).otherwise(F.col("_once"))).drop("_once")
+    text = F.col(json_col)
+    # like json_array_length, json_object_keys is fast but gives null for the number NaN
+    names = F.coalesce(F.json_object_keys(text), F.map_keys(F.from_json(text, "map<string,string>")))
+    shape = f"struct<{', '.join(f'{name}: string' for name in JSON_NAMES)}>"
+    return parse_once(df, json_col, alias, shape, _names=names, _untyped=_untyped(text))
 
 
 def _untyped(text: Column) -> Column:
@@ -178,7 +169,8 @@ def _untyped(text: Column) -> Column:
     Where no mention of such a field is followed by anything but a string, and nothing is
     escaped, all are strings; only other objects are parsed again with their types.
     """
-    doubtful = text.contains("\\") | text.rlike(rf'"({"|".join(TYPED_STRINGS)})"\s*:\s*[^"\s]')
+    escaped = F.when(text.rlike(PLAIN_OBJECT), False).otherwise(text.contains("\\"))
+    doubtful = escaped | text.rlike(rf'"({"|".join(TYPED_STRINGS)})"\s*:\s*[^"\s]')
     typed = F.from_json(text, ", ".join(f"{name} variant" for name in TYPED_STRINGS))
     found = F.lit(None).cast("string")
     for name in reversed(TYPED_STRINGS):
@@ -198,11 +190,13 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 
 def classify_fields(parsed: DataFrame) -> DataFrame:
-    """``classify_messages`` for messages with their raw field texts in ``_fields`` and
-    the first field that isn't a string but must be in ``_untyped``."""
-    parsed = with_field_texts(parsed, "_fields")
-    columns, checks = parse_transaction_fields(F.col("_fields"))
-    is_null_literal = F.col("value_text").rlike(r"^\s*null\s*$")
+    """``classify_messages`` for messages with their raw field texts in the struct
+    ``_fields``, the names of all their fields in ``_names`` and the first field that isn't
+    a string but must be in ``_untyped``."""
+    parsed = with_field_values(parsed, "_fields")
+    columns, checks = parse_transaction_fields("_fields")
+    # the pattern is tried at every character, so objects are told apart first
+    is_null_literal = ~F.col("value_text").startswith("{") & F.col("value_text").rlike(r"^\s*null\s*$")
     reason = (F.when(F.col("value_text").isNull(), F.lit("null payload"))
               .when(is_null_literal, F.lit(None))
               .when(F.col("_fields").isNull(), F.lit("not a JSON object")))
@@ -210,15 +204,15 @@ def classify_fields(parsed: DataFrame) -> DataFrame:
         reason = reason.when(condition, F.lit(text))
     reason = reason.when(F.col("_untyped").isNotNull(), F.concat("_untyped", F.lit(" is not a string")))
     status = (F.when(F.col("value_text").isNotNull() & is_null_literal, F.lit(SKIPPED))
-              .when(reason.isNull(), F.lit(ACCEPTED))
+              .when(F.col("_reason").isNull(), F.lit(ACCEPTED))
               .otherwise(F.lit(REJECTED)))
-    # Typed values and the failed check are computed in one code-generated
-    # projection (shared parts evaluated once), then unpacked through a
-    # one-element explode so the status filter cannot be pushed below it.
+    # The failed check is a column before the status refers to it, so it is found
+    # once.  The row is unpacked through a one-element explode so the status
+    # filter cannot be pushed below it.
     row = F.struct(*[c.alias(name) for name, c in columns.items()],
                    "partition", "offset", "message_ts", "value_text",
-                   status.alias("status"), reason.cast("string").alias("reason"))
-    checked = parsed.select(row.alias("_row"))
+                   status.alias("status"), F.col("_reason").alias("reason"))
+    checked = parsed.withColumn("_reason", reason.cast("string")).select(row.alias("_row"))
     return checked.select(F.explode(F.array("_row")).alias("_r")).select("_r.*")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.codec import document_json
 from shopstream.functions.dates import iso_second_text, readable_date_text
 from shopstream.functions.money import cents, to_money
-from shopstream.operators.decode import MAX_AMOUNT, epoch_millis, parse_once, parse_transaction, parse_transaction_fields, with_field_texts
+from shopstream.operators.decode import MAX_AMOUNT, epoch_millis, parse_once, parse_transaction, parse_transaction_fields, with_field_values
 from shopstream.schema import COLUMNS, JSON_NAMES, TRANSACTION_FIELDS
 
 DATE_FIELD = "transactionDate"
@@ -42,7 +42,7 @@ def index_changes(facts: DataFrame, docs: DataFrame) -> DataFrame:
     """
     finite = {c: F.when(F.abs(c) < float("inf"), F.col(c)) for _, c, kind in TRANSACTION_FIELDS if kind == "double"}
     wanted = export_documents(facts.withColumns(finite), COLUMNS).withColumnRenamed("source", "wanted")
-    stored = parse_once(docs.select("doc_id", "source"), "source", "parsed", "variant").select("doc_id", F.lit(True).alias("stored"), "parsed")
+    stored = parse_once(docs.select("doc_id", "source"), "source", "parsed", "map<string,variant>").select("doc_id", F.lit(True).alias("stored"), "parsed")
 
     same = F.size("parsed") == len(COLUMNS)
     for json_name, column, kind in TRANSACTION_FIELDS:
@@ -67,11 +67,10 @@ def documents_to_transactions(docs: DataFrame) -> DataFrame:
     fields and passing the message checks, with ``transactionDate`` as epoch
     milliseconds or null; other documents are left out.
     """
-    parsed = with_field_texts(parse_transaction(docs.select("doc_id", "source"), "source", "_f"), "_f")
-    columns, checks = parse_transaction_fields(F.col("_f"))
-    raw_date = F.try_element_at(F.col("_f"), F.lit(DATE_FIELD))
-    all_fields = F.size(F.array_except(F.array(*[F.lit(n) for n in JSON_NAMES]),
-                                       F.map_keys(F.col("_f")))) == 0
+    parsed = with_field_values(parse_transaction(docs.select("doc_id", "source"), "source", "_f"), "_f")
+    columns, checks = parse_transaction_fields("_f")
+    raw_date = F.col("_f")[DATE_FIELD]
+    all_fields = F.size(F.array_except(F.array(*[F.lit(n) for n in JSON_NAMES]), "_names")) == 0
     ok = F.col("_f").isNotNull() & all_fields & (raw_date.isNull() | raw_date.rlike(r"^-?\d+$"))
     for condition, _ in [*checks, (F.col("_untyped").isNotNull(), "")]:
         ok = ok & ~F.coalesce(condition, F.lit(False))
@@ -91,7 +90,7 @@ def document_schema(docs: DataFrame) -> DataFrame:
     Each document is parsed once, and its fields are reduced to their types before
     they are counted, so only a few rows for each field are shuffled.
     """
-    typed = parse_once(docs.select("source"), "source", "_fields", "variant").select(F.explode("_fields").alias("field", "value"))
+    typed = parse_once(docs.select("source"), "source", "_fields", "map<string,variant>").select(F.explode("_fields").alias("field", "value"))
     pairs = typed.select("field", F.schema_of_variant("value").alias("kind"))
     kind = F.col("kind")
     is_number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")

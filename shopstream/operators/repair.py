@@ -45,7 +45,9 @@ def repair_messages(rejected: DataFrame) -> DataFrame:
         return F.struct(name.alias("name"), F.when(name == "transactionDate", date).otherwise(entry["value"]).alias("value"))
 
     known = F.filter(F.transform(F.map_entries("_raw"), mended), lambda e: e["name"].isNotNull())
-    fields = parsed.withColumn("_fields", F.when(F.col("_raw").isNotNull() & once, F.map_from_entries(known)))
+    fields = parsed.withColumn("_known", F.when(F.col("_raw").isNotNull() & once, F.map_from_entries(known)))
+    texts = F.struct(*(F.try_element_at("_known", F.lit(name)).alias(name) for name in JSON_NAMES))
+    fields = fields.withColumn("_fields", F.when(F.col("_known").isNotNull(), texts)).withColumn("_names", F.map_keys("_known"))
     strings = F.transform(F.filter("_typed", lambda e: e["type"] == "STRING"), lambda e: e["name"])
     untyped = F.get(F.array_except(F.array(*map(F.lit, TYPED_STRINGS)), strings), F.lit(0))
     recovered = F.col("status") == ACCEPTED

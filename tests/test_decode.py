@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from messages import BASE, messages_df, payload, record
 from plain_decoder import decode as plain_decode
-from shopstream.operators.decode import (accepted_transactions, classify_messages,
+from shopstream.operators.decode import (NUMBER, READABLE_DATE, accepted_transactions, classify_messages,
                                          rejected_messages)
 from shopstream.session import ensure_utc
 from shopstream.sources.topic import read_topic_table
@@ -182,3 +182,9 @@ def test_messages_are_parsed_in_compiled_steps(spark):
     plan = classify_messages(messages_df(spark, [record(payload(), 0)]))._jdf.queryExecution().optimizedPlan().toString()
     steps = [line for line in plan.splitlines() if "Generate explode" in line]
     assert steps and not any("from_json" in line for line in steps)
+
+
+def test_each_value_is_read_once(spark):
+    plan = classify_messages(messages_df(spark, [record(payload(), 0)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(f", {NUMBER})") == 3  # price, quantity and amount
+    assert plan.count(f", {READABLE_DATE})") == 1
