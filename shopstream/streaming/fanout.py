@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.operators.decode import accepted_transactions, classify_messages, rejected_messages
+from shopstream.operators.decode import REJECTED, accepted_transactions, classify_messages, rejected_messages
 from shopstream.operators.documents import export_documents
 from shopstream.operators.latest import latest_transactions
 from shopstream.schema import ARRIVAL_ORDER
@@ -39,12 +39,19 @@ def processed_messages(spark: SparkSession, checkpoint: str) -> int:
     return batches(spark, checkpoint).read().agg(F.sum("messages")).first()[0] or 0
 
 
+def classify_for_outputs(messages: DataFrame) -> DataFrame:
+    """``classify_messages`` with the text of rejected messages only: no output takes that of
+    others, which would fill most of the memory that a persisted micro-batch needs."""
+    classified = classify_messages(messages)
+    return classified.withColumn("value_text", F.when(F.col("status") == REJECTED, F.col("value_text")))
+
+
 def fanout_stream(messages: DataFrame, checkpoint: str, quarantine_path: str, facts: KeyedTable | None = None,
                   index: KeyedTable | None = None, category: KeyedTable | None = None,
                   day: KeyedTable | None = None, month: KeyedTable | None = None,
                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Run the job over ``messages`` with its progress in ``checkpoint``, for the tables given."""
-    classified = classify_messages(messages)
+    classified = classify_for_outputs(messages)
     spark = messages.sparkSession
     daily, counts = batch_daily_sums(spark, checkpoint), batches(spark, checkpoint)
 

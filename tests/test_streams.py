@@ -206,6 +206,15 @@ def test_daily_sums_add_each_batch_once(spark, scratch_dir):
         as_set(expected, "transaction_date", "category", "day_sum")
 
 
+def test_micro_batches_keep_the_text_of_rejected_messages_only(spark):
+    from shopstream.streaming.fanout import classify_for_outputs
+    ensure_utc(spark)
+    messages = messages_from_records(records_df(spark, [record(payload(), 1), *BAD]))
+    rows = classify_for_outputs(messages).select("offset", "value_text").collect()
+    assert {row["offset"] for row in rows if row["value_text"] is not None} == {9, 10}
+    assert len(rows) == 4
+
+
 def test_fanout_over_micro_batches_and_replay(spark, scratch_dir, landing):
     from shopstream.streaming.fanout import fanout_stream
     folder, records = landing
